@@ -10,6 +10,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
+from pyspark.sql import functions as F
+
 from swapyard.operators import live, meter, packs, slots
 
 
@@ -50,6 +52,26 @@ def archive_explorer(history: DataFrame, slot_analytics: DataFrame, day, bms_id:
     return Page(meter.production_history(history, day), sides)
 
 
+def control_room_live(live_state: DataFrame, stations: DataFrame) -> Page:
+    """The second dashboard's live tab from a live-state snapshot
+    (``station_id, entity, dcu_id, slot_id, seq, received_at, topic,
+    payload``): station status, phase readings of the newest meter packet
+    and the current-rule slot grid."""
+    entity = F.col("entity")
+    newest = live_state.groupBy("station_id").agg(
+        F.max(F.when(entity == "meter", F.col("payload"))).alias("meter_payload"),
+        F.max(F.when(entity == "heartbeat", F.col("payload"))).alias("heartbeat_payload"),
+    )
+    status = live.station_status(newest, stations, with_seconds=True).select(
+        "station_id", "load_kw", "sw_kwh", "hw_kwh", "system", "uptime_s", "uptime_text"
+    )
+    phases = live.phases_of(
+        live_state.filter(entity == "meter").select("station_id", "payload")
+    )
+    grid = slots.slot_grid_by_current_from_latest(live_state.filter(entity == "slot"), stations)
+    return Page(status, {"phase_readings": phases, "slot_grid": grid})
+
+
 def write_side_outputs(page: Page, folder: str) -> None:
     for name, df in page.sides.items():
         df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{name}")
