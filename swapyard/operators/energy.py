@@ -244,18 +244,23 @@ def uptime_state(history: DataFrame) -> DataFrame:
     )
 
 
-def uptime_energy(history: DataFrame, ts: str = "created_at", bucket_s: int = DEFAULT_BUCKET_S) -> DataFrame:
+def uptime_energy(
+    history: DataFrame, ts: str = "created_at", bucket_s: int = DEFAULT_BUCKET_S, landing_order: bool = False
+) -> DataFrame:
     """Per meter row: the uptime in force (latest heartbeat before it, 0 at
-    first) and ``kwh = round4(p_total/1000 * uptime/3600)``.  Not cumulative."""
+    first) and ``kwh = round4(p_total/1000 * uptime/3600)``.  Not cumulative.
+
+    Rows are taken in ``(ts, seq)`` order, or in ``seq`` (arrival) order with
+    ``landing_order``, as a stream sees them."""
+    from swapyard.operators.sequence import seq_bucket_of
+
     rows = uptime_state(history)
-    x = ordered_scan(
-        rows,
-        ["station_id"],
-        [ts, "seq"],
-        time_bucket_of(ts, bucket_s),
-        carry_forward={"_uptime": F.col("set_uptime")},
-    )
-    uptime = F.coalesce(F.col("_uptime"), F.lit(0).cast("bigint"))
+    if landing_order:
+        order, bucket = ["seq"], seq_bucket_of("seq")
+    else:
+        order, bucket = [ts, "seq"], time_bucket_of(ts, bucket_s)
+    x = ordered_scan(rows, ["station_id"], order, bucket, carry_forward={"uptime_in_force": F.col("set_uptime")})
+    uptime = F.coalesce(F.col("uptime_in_force"), F.lit(0).cast("bigint"))
     kwh = F.col("power_w") / F.lit(1000.0) * (uptime.cast("double") / F.lit(3600.0))
     return x.filter(F.col("_meter")).select(
         "station_id",
@@ -264,3 +269,32 @@ def uptime_energy(history: DataFrame, ts: str = "created_at", bucket_s: int = DE
         uptime.alias("uptime_s"),
         round_half_up(kwh, 4).alias("kwh"),
     )
+
+
+def gated_energy_in_landing_order(
+    meter_packets: DataFrame, max_gap_s: float = DEFAULT_MAX_GAP_S, bucket_s: int = DEFAULT_BUCKET_S
+) -> DataFrame:
+    """Gated energy as a stream computes it, over a batch of accepted meter
+    packets (one row per packet, with ``payload``).
+
+    In landing (``seq``) order a packet is *late* when its receipt time is
+    below the newest receipt time of the station's earlier meter packets;
+    late packets get NULL results and do not move the state.  The other
+    packets arrive in receipt-time order, so integrating them by
+    ``(received_at, seq)`` follows landing order.  Output:
+    ``station_id, seq, received_at, late, sw_kwh, energy_difference``.
+    """
+    from swapyard.operators.sequence import seq_bucket_of
+
+    flagged = ordered_scan(
+        meter_packets, ["station_id"], ["seq"], seq_bucket_of("seq"), running_max_before={"_high": F.col("received_at")}
+    ).withColumn("late", F.coalesce(F.col("received_at") < F.col("_high"), F.lit(False)))
+    v = J.parse(F.col("payload"), ("p_total", "energy"))
+    rows = (
+        flagged.withColumn("_v", v)
+        .withColumn("power_w", F.when(~F.col("late"), J.number_or(F.col("_v"), "p_total", 0.0)))
+        .withColumn("energy_wh", J.number_or(F.col("_v"), "energy", 0.0))
+        .drop("_v", "_high")
+    )
+    out = energy_fields(integrate_power(rows, max_gap_s, ts="received_at", bucket_s=bucket_s))
+    return out.select("station_id", "seq", "received_at", "late", "sw_kwh", "energy_difference")
