@@ -66,6 +66,11 @@ KNOWN_KEYS = (
 )
 
 
+METER_KEYS = KNOWN_KEYS[:17]
+HEARTBEAT_KEYS = ("uptime", "system")
+SLOT_KEYS = ("bms_id", "soc", "bms_v", "bms_i", "bms_temp", "status")
+
+
 def _ddl_name(key: str) -> str:
     return "`" + key.replace("`", "``") + "`"
 
@@ -197,15 +202,19 @@ def number_literal_variant(value: Column) -> Column:
 def _object_entries(payload: Column, drop: Sequence[str] = ()) -> Column:
     """Entries ``(key, value VARIANT)`` of a JSON object in text order, a
     repeated key keeping only its last occurrence, without the ``drop``
-    keys."""
-    entries = F.map_entries(F.from_json(payload, "map<string,variant>"))
-    last = F.filter(
+    keys.  Objects without repeated keys (nearly all) skip the quadratic
+    last-occurrence filter."""
+    m = F.from_json(payload, "map<string,variant>")
+    entries = F.map_entries(m)
+    keys = F.map_keys(m)
+    last_only = F.filter(
         entries,
         lambda e, i: ~F.exists(F.slice(entries, i + 2, F.greatest(F.size(entries), F.lit(1))), lambda o: o["key"] == e["key"]),
     )
+    unique = F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last_only)
     if drop:
-        last = F.filter(last, lambda e: ~e["key"].isin(*sorted(set(drop))))
-    return last
+        unique = F.filter(unique, lambda e: ~e["key"].isin(*sorted(set(drop))))
+    return unique
 
 
 def set_keys(payload: Column, values: dict[str, Column], remove: Sequence[str] = ()) -> Column:
@@ -226,10 +235,9 @@ def set_keys(payload: Column, values: dict[str, Column], remove: Sequence[str] =
 
 
 def canonical_object(payload: Column, drop: Sequence[str] = ()) -> Column:
-    """Text of a JSON object with keys sorted and white space removed, for
+    """Text of a JSON object with keys sorted and values re-serialised, for
     comparing objects whatever their key order and spacing."""
-    entries = F.array_sort(
-        _object_entries(payload, drop),
-        lambda a, b: F.when(a["key"] < b["key"], F.lit(-1)).when(a["key"] > b["key"], F.lit(1)).otherwise(F.lit(0)),
+    pairs = F.transform(
+        _object_entries(payload, drop), lambda e: F.struct(e["key"].alias("k"), F.to_json(e["value"]).alias("v"))
     )
-    return F.to_json(F.map_from_entries(entries))
+    return F.to_json(F.array_sort(pairs))

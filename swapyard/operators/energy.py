@@ -39,7 +39,7 @@ def meter_readings(history: DataFrame, ts: str = "created_at") -> DataFrame:
     """Meter rows (topic exactly ``SMN/EDU``) with the fields the energy
     operators read: ``power_w`` (0 when missing, NULL when unusable) and
     ``energy_wh`` (0 when missing, NULL when null or non-numeric)."""
-    v = J.parse(F.col("payload"))
+    v = J.parse(F.col("payload"), ("p_total", "energy"))
     return (
         history.filter(is_meter(F.col("topic")))
         .withColumn("_v", v)
@@ -78,8 +78,12 @@ def integrate_power(
 
     usable = F.col("power_w").isNotNull()
     t_us = F.unix_micros(F.col(ts))
+    # Keys are never NULL; saying so up front keeps both uses of ``d`` below
+    # identical, so the summary reuses the data's shuffle instead of reading
+    # and parsing the input a second time.
     d = (
-        meter.withColumn("_t", t_us)
+        meter.filter(F.col("station_id").isNotNull() & F.col(ts).isNotNull())
+        .withColumn("_t", t_us)
         .withColumn(_B, time_bucket_of(ts, bucket_s))
         .repartition(*[F.col(c) for c in part])
     )
@@ -172,7 +176,7 @@ def daily_energy_balance(
     """Per station and UTC day: gated energy added that day, its closing total,
     the hardware register's opening, closing and change, and the stored
     software figure on the day's last meter row."""
-    v = J.parse(F.col("payload"))
+    v = J.parse(F.col("payload"), ("p_total", "energy", "hw_energy", "hw", "sw_calculated_energy"))
     meter = (
         history.filter(is_meter(F.col("topic")))
         .withColumn("_v", v)
@@ -200,7 +204,7 @@ def stored_energy_audit(
     """Stored ``sw_calculated_energy`` against the recomputed gated value, per
     station and day: rows, rows with a stored value, rows agreeing within
     ``tolerance`` and the largest absolute difference."""
-    v = J.parse(F.col("payload"))
+    v = J.parse(F.col("payload"), ("p_total", "sw_calculated_energy"))
     meter = (
         history.filter(is_meter(F.col("topic")))
         .withColumn("_v", v)
@@ -224,7 +228,7 @@ def uptime_state(history: DataFrame) -> DataFrame:
     ``power_w`` on meter rows, ``set_uptime`` on heartbeats (0 when the key is
     missing, the whole number when valid, NULL when the heartbeat leaves the
     state unchanged)."""
-    v = J.parse(F.col("payload"))
+    v = J.parse(F.col("payload"), ("p_total", "uptime"))
     topic = F.col("topic")
     return (
         history.filter(is_meter(topic) | is_heartbeat(topic))

@@ -15,7 +15,7 @@ def heartbeat_reboots(history: DataFrame, bucket_s: int = DEFAULT_BUCKET_S) -> D
     with the boot time they imply."""
     hb = (
         history.filter(is_heartbeat(F.col("topic")))
-        .withColumn("uptime_s", J.whole_number(J.parse(F.col("payload")), "uptime"))
+        .withColumn("uptime_s", J.whole_number(J.parse(F.col("payload"), ("uptime",)), "uptime"))
         .filter(F.col("uptime_s").isNotNull())
         .select("station_id", "seq", "created_at", "uptime_s")
     )
@@ -37,7 +37,7 @@ def heartbeat_status_changes(history: DataFrame, bucket_s: int = DEFAULT_BUCKET_
         "station_id",
         "seq",
         "created_at",
-        F.coalesce(J.string(J.parse(F.col("payload")), "system"), F.lit("OFFLINE")).alias("status"),
+        F.coalesce(J.string(J.parse(F.col("payload"), ("system",)), "system"), F.lit("OFFLINE")).alias("status"),
     )
     x = ordered_scan(hb, ["station_id"], ["created_at", "seq"], time_bucket_of("created_at", bucket_s), lags=["status", "seq"])
     return x.filter(F.col("prev_seq").isNull() | (F.col("prev_status") != F.col("status"))).select(

@@ -41,8 +41,8 @@ def station_status(newest: DataFrame, stations: DataFrame, with_seconds: bool =
     Software energy is current kW times uptime hours, unrounded.
     """
     s = stations.select("station_id").join(newest, "station_id", "left")
-    mv = J.parse(F.col("meter_payload"))
-    hv = J.parse(F.col("heartbeat_payload"))
+    mv = J.parse(F.col("meter_payload"), ("p_total", "energy", "gen1_mask", "gen2_mask"))
+    hv = J.parse(F.col("heartbeat_payload"), ("uptime", "system"))
     s = s.withColumn("_m", mv).withColumn("_h", hv)
     load_kw = J.number_or(F.col("_m"), "p_total", 0.0) / F.lit(1000.0)
     hw_wh = J.number_or(F.col("_m"), "energy", 0.0)
@@ -70,7 +70,7 @@ def phases_of(newest_meter: DataFrame) -> DataFrame:
     """Three rows per station from its newest meter payload
     (``station_id, payload``); none when the payload is ``{}``."""
     m = newest_meter.filter(F.col("payload").isNotNull() & (F.regexp_replace(F.col("payload"), r"\s", "") != "{}"))
-    m = m.withColumn("_v", J.parse(F.col("payload")))
+    m = m.withColumn("_v", J.parse(F.col("payload"), ("v1", "v2", "v3", "i1", "i2", "i3")))
 
     def num(key):
         return J.number_or(F.col("_v"), key, 0.0)

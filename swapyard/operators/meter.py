@@ -25,8 +25,8 @@ from swapyard.sources.tables import on_day
 SERIES_ORDER = ("station_id", "created_at", "seq")
 
 
-def _meter_rows(history: DataFrame, day=None) -> DataFrame:
-    return on_day(history, day).filter(is_meter(F.col("topic"))).withColumn("_v", J.parse(F.col("payload")))
+def _meter_rows(history: DataFrame, day=None, keys=J.METER_KEYS) -> DataFrame:
+    return on_day(history, day).filter(is_meter(F.col("topic"))).withColumn("_v", J.parse(F.col("payload"), keys))
 
 
 def load_kw(v: Column) -> Column:
@@ -37,7 +37,8 @@ def station_history(history: DataFrame, day=None, software: bool = False, sort:
     """Meter series ``station_id, seq, created_at, p_total_kw, raw_energy_kwh``
     (plus ``sw_energy_kwh`` from ``sw_calculated_energy``, ``sw_energy``, ``sw``
     when ``software``), in time order."""
-    m = _meter_rows(history, day)
+    keys = ("p_total", "active_load", "energy", "hw_energy", "hw") + (("sw_calculated_energy", "sw_energy", "sw") if software else ())
+    m = _meter_rows(history, day, keys)
     cols = [
         "station_id",
         "seq",
@@ -55,7 +56,7 @@ def station_history(history: DataFrame, day=None, software: bool = False, sort:
 
 def production_history(history: DataFrame, day=None, sort: bool = True) -> DataFrame:
     """Raw meter series with stored software energy, no fallbacks or defaults."""
-    m = _meter_rows(history, day)
+    m = _meter_rows(history, day, ("p_total", "energy", "sw_calculated_energy"))
     raw_wh = J.number(F.col("_v"), "energy")
     out = m.select(
         "station_id",
@@ -71,7 +72,7 @@ def production_history(history: DataFrame, day=None, sort: bool = True) -> DataF
 
 def closing_energy(history: DataFrame, day=None) -> DataFrame:
     """Hardware reading of each station-day's last meter row (not its maximum)."""
-    m = _meter_rows(history, day).withColumn("_kwh", raw_energy_kwh(F.col("_v")))
+    m = _meter_rows(history, day, ("energy", "hw_energy", "hw")).withColumn("_kwh", raw_energy_kwh(F.col("_v")))
     return m.groupBy("station_id", "event_date").agg(
         F.max_by("_kwh", F.struct("created_at", "seq")).alias("closing_kwh")
     )
@@ -81,7 +82,7 @@ def meter_sag(history: DataFrame, day=None, tolerance_kwh: float = 5.0) -> DataF
     """Station-days whose stored software energy exceeds the hardware register
     by more than ``tolerance_kwh`` at the day's last meter row (one-sided)."""
     m = (
-        _meter_rows(history, day)
+        _meter_rows(history, day, ("energy", "hw_energy", "hw", "sw_calculated_energy", "sw_energy", "sw"))
         .withColumn("_hw", raw_energy_kwh(F.col("_v")))
         .withColumn("_sw", J.first_present_number(F.col("_v"), ["sw_calculated_energy", "sw_energy", "sw"], 0.0))
     )
@@ -106,7 +107,7 @@ def power_source(v: Column) -> Column:
 
 
 def power_source_history(history: DataFrame, day=None) -> DataFrame:
-    return _meter_rows(history, day).select("station_id", "seq", "created_at", power_source(F.col("_v")).alias("power_source"))
+    return _meter_rows(history, day, ("gen1_mask", "gen2_mask")).select("station_id", "seq", "created_at", power_source(F.col("_v")).alias("power_source"))
 
 
 def meter_outages(history: DataFrame, min_gap_s: float = 5.0, bucket_s: int = DEFAULT_BUCKET_S) -> DataFrame:
@@ -129,7 +130,7 @@ def meter_register_drops(history: DataFrame, bucket_s: int = DEFAULT_BUCKET_S) -
     """Meter rows whose hardware reading is below the previous reading of the
     station (register reset or meter swap).  Rows without any register key,
     whose reading would only be the default 0, are left out."""
-    m = _meter_rows(history)
+    m = _meter_rows(history, keys=("energy", "hw_energy", "hw"))
     has_key = J.is_present(F.col("_v"), "energy") | J.is_present(F.col("_v"), "hw_energy") | J.is_present(F.col("_v"), "hw")
     m = m.withColumn("kwh", raw_energy_kwh(F.col("_v"))).filter(has_key & F.col("kwh").isNotNull())
     m = m.select("station_id", "seq", "created_at", "kwh")
@@ -146,7 +147,7 @@ def meter_register_drops(history: DataFrame, bucket_s: int = DEFAULT_BUCKET_S) -
 
 def hourly_load_profile(history: DataFrame) -> DataFrame:
     """Readings, mean and peak load per station and UTC hour."""
-    m = _meter_rows(history).select("station_id", utc_hour(F.col("created_at")).alias("hour"), load_kw(F.col("_v")).alias("kw"))
+    m = _meter_rows(history, keys=("p_total", "active_load")).select("station_id", utc_hour(F.col("created_at")).alias("hour"), load_kw(F.col("_v")).alias("kw"))
     return m.groupBy("station_id", "hour").agg(
         F.count(F.lit(1)).alias("readings"),
         F.avg("kw").alias("mean_kw"),
@@ -158,7 +159,7 @@ def approx_load_quantiles_daily(history: DataFrame, accuracy: int = 10_000) -> D
     """Approximate median and 95th percentile of load per station-day.  The
     quantile sketch is mergeable, so it aggregates partially before the
     shuffle; its rank error is about ``1/accuracy``."""
-    m = _meter_rows(history).select("station_id", "event_date", load_kw(F.col("_v")).alias("kw")).filter(F.col("kw").isNotNull())
+    m = _meter_rows(history, keys=("p_total", "active_load")).select("station_id", "event_date", load_kw(F.col("_v")).alias("kw")).filter(F.col("kw").isNotNull())
     return m.groupBy("station_id", "event_date").agg(
         F.count(F.lit(1)).alias("readings"),
         F.percentile_approx("kw", 0.5, accuracy).alias("p50_kw"),

@@ -49,7 +49,7 @@ def not_nan(c: Column) -> Column:
 
 def battery_trace(history: DataFrame, bms_id: str, day=None) -> DataFrame:
     """One pack's readings on strict slot topics, across slots and stations."""
-    rows = on_day(history, day).filter(is_strict_slot(F.col("topic"))).withColumn("_v", J.parse(F.col("payload")))
+    rows = on_day(history, day).filter(is_strict_slot(F.col("topic"))).withColumn("_v", J.parse(F.col("payload"), ("bms_id", "soc", "bms_v", "bms_i")))
     rows = rows.filter(J.string(F.col("_v"), "bms_id") == F.lit(bms_id))
     return rows.select(
         "station_id",
@@ -65,7 +65,7 @@ def battery_trace(history: DataFrame, bms_id: str, day=None) -> DataFrame:
 def distinct_battery_ids(history: DataFrame, day=None) -> DataFrame:
     """Distinct ids seen on strict slot topics per day, placeholders kept."""
     rows = on_day(history, day).filter(is_strict_slot(F.col("topic")))
-    ids = rows.select("event_date", J.text(J.parse(F.col("payload")), "bms_id").alias("bms_id"))
+    ids = rows.select("event_date", J.text(J.parse(F.col("payload"), ("bms_id",)), "bms_id").alias("bms_id"))
     return ids.filter(F.col("bms_id").isNotNull()).distinct()
 
 
@@ -109,7 +109,7 @@ def pack_summary(slot_analytics: DataFrame, day=None, bms_id: str | None = None)
 
 def _history_pack_readings(history: DataFrame) -> DataFrame:
     """Slot rows whose ``bms_id`` is text other than ``""`` and ``Unknown``."""
-    rows = history.filter(is_loose_slot(F.col("topic"))).withColumn("_v", J.parse(F.col("payload")))
+    rows = history.filter(is_loose_slot(F.col("topic"))).withColumn("_v", J.parse(F.col("payload"), ("bms_id", "soc")))
     rack, slot = slot_address(F.col("topic"))
     bms = J.string(F.col("_v"), "bms_id")
     return rows.select(

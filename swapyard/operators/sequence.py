@@ -75,7 +75,9 @@ def ordered_scan(
     part = keys + [BUCKET]
     order_cols = [F.col(c) for c in order]
 
-    d = df.withColumn(BUCKET, bucket)
+    # Key columns are never NULL; filtering here keeps the two uses of ``d``
+    # identical, so both read the same shuffle.
+    d = df.filter(F.col(keys[0]).isNotNull()).withColumn(BUCKET, bucket)
     for name, expr in {**running_sums, **running_max_before, **carry_forward}.items():
         d = d.withColumn("_in_" + name, expr)
     d = d.repartition(*[F.col(c) for c in part])

@@ -56,7 +56,7 @@ def parse_slot_address(history: DataFrame) -> DataFrame:
 
 def slot_state_history(history: DataFrame) -> DataFrame:
     """Both slot-state rules for every stored slot reading."""
-    s = history.filter(is_loose_slot(F.col("topic"))).withColumn("_v", J.parse(F.col("payload")))
+    s = history.filter(is_loose_slot(F.col("topic"))).withColumn("_v", J.parse(F.col("payload"), ("bms_i", "status")))
     bms_i = J.number_or(F.col("_v"), "bms_i", 0.0)
     return s.select(
         "station_id",
@@ -106,7 +106,7 @@ def slot_grid_by_status(history: DataFrame, stations: DataFrame) -> DataFrame:
     rows = rows.filter(F.col("rack").isNotNull())
     newest = _newest_payload_per_position(rows)
     g = station_grid(stations).join(newest, ["station_id", "rack", "slot"], "left")
-    v = J.parse(F.col("_newest.payload"))
+    v = J.parse(F.col("_newest.payload"), J.SLOT_KEYS)
     g = g.withColumn("_v", v)
     matched = F.col("_newest").isNotNull()
     bms_id = J.text(F.col("_v"), "bms_id")
@@ -136,7 +136,7 @@ def slot_grid_by_current_from_latest(latest: DataFrame, stations: DataFrame) ->
         "station_id", F.col("dcu_id").alias("rack"), F.col("slot_id").alias("slot"), F.struct("payload").alias("_newest")
     )
     g = station_grid(stations).join(newest, ["station_id", "rack", "slot"], "left")
-    g = g.withColumn("_v", J.parse(F.col("_newest.payload")))
+    g = g.withColumn("_v", J.parse(F.col("_newest.payload"), J.SLOT_KEYS))
     matched = F.col("_newest").isNotNull()
     bms_i = J.number_or(F.col("_v"), "bms_i", 0.0)
     bms_id = J.text(F.col("_v"), "bms_id")
@@ -190,7 +190,7 @@ def slot_activity_daily(history: DataFrame, stations: DataFrame) -> DataFrame:
         & (F.col("slot_id") >= 1)
         & (F.col("slot_id") <= F.col("slots_per_rack"))
     )
-    bms = J.text(J.parse(F.col("payload")), "bms_id")
+    bms = J.text(J.parse(F.col("payload"), ("bms_id",)), "bms_id")
     rows = rows.select("station_id", "event_date", "dcu_id", "slot_id", F.when(valid_pack_id(bms), bms).alias("pack"))
     return rows.groupBy("station_id", "event_date").agg(
         F.count(F.lit(1)).alias("readings"),

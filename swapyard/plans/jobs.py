@@ -50,7 +50,7 @@ def newest_meter_day(history: DataFrame):
 
 def busiest_history_pack(history: DataFrame) -> str | None:
     """The pack with the most readings on strict slot topics."""
-    ids = history.filter(is_strict_slot(F.col("topic"))).select(J.string(J.parse(F.col("payload")), "bms_id").alias("b"))
+    ids = history.filter(is_strict_slot(F.col("topic"))).select(J.string(J.parse(F.col("payload"), ("bms_id",)), "bms_id").alias("b"))
     row = ids.filter(slots.valid_pack_id(F.col("b"))).groupBy("b").count().orderBy(F.desc("count"), "b").first()
     return row[0] if row else None
 
