@@ -71,7 +71,15 @@ def mismatches(spark_pdf: pd.DataFrame, ref_pdf: pd.DataFrame, keys, rel=1e-9, a
     assert list(spark_pdf.columns) == list(ref_pdf.columns), (list(spark_pdf.columns), list(ref_pdf.columns))
     if len(spark_pdf) != len(ref_pdf):
         problems.append(f"row count {len(spark_pdf)} != {len(ref_pdf)}")
-    key_of = lambda r: tuple(str(_norm(r[k])) for k in keys)
+    def key_of(r):
+        out = []
+        for k in keys:
+            v = _norm(r[k])
+            if isinstance(v, float) and v.is_integer():
+                v = int(v)
+            out.append(str(v))
+        return tuple(out)
+
     ref = {}
     for r in ref_pdf.to_dict("records"):
         ref.setdefault(key_of(r), []).append(r)

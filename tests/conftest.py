@@ -8,18 +8,15 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import sys
 import tempfile
 
 import pytest
+from pyspark.sql import SparkSession
 
+# Python workers started by Spark import the package from the repository.
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-if REPO not in sys.path:
-    sys.path.insert(0, REPO)
 os.environ["PYTHONPATH"] = os.pathsep.join([REPO] + [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p])
 
-from pyspark.sql import SparkSession  # noqa: E402
-
 HISTORY_DDL = "station_id string, seq bigint, created_at timestamp, topic string, payload string, event_date date"
 PACKETS_DDL = "station_id string, seq bigint, received_at timestamp, topic string, value binary"
 T0 = dt.datetime(2024, 1, 1, 23, 59, 50, tzinfo=dt.timezone.utc)
