@@ -165,3 +165,27 @@ def approx_load_quantiles_daily(history: DataFrame, accuracy: int = 10_000) -> D
         F.percentile_approx("kw", 0.5, accuracy).alias("p50_kw"),
         F.percentile_approx("kw", 0.95, accuracy).alias("p95_kw"),
     )
+
+
+def generator_runtime_daily(history: DataFrame, max_gap_s: float = 5.0, bucket_s: int = DEFAULT_BUCKET_S) -> DataFrame:
+    """Per station and UTC day: meter rows, rows reporting a generator, and
+    seconds run on generator power.
+
+    A gap between consecutive meter rows counts as generator time when the
+    earlier row reports a generator and the gap is shorter than ``max_gap_s``
+    (longer gaps are outages whose source is unknown, as for gated energy).
+    A gap belongs to the later row's day.
+    """
+    m = _meter_rows(history, keys=("gen1_mask", "gen2_mask")).select(
+        "station_id", "seq", "created_at", "event_date", (power_source(F.col("_v")) == "GENERATOR ON").alias("on_generator")
+    )
+    x = ordered_scan(
+        m, ["station_id"], ["created_at", "seq"], time_bucket_of("created_at", bucket_s), lags=["created_at", "on_generator"]
+    )
+    gap = seconds_between(F.col("prev_created_at"), F.col("created_at"))
+    counted = F.when(F.col("prev_on_generator") & (gap > 0) & (gap < F.lit(max_gap_s)), gap).otherwise(F.lit(0.0))
+    return x.groupBy("station_id", "event_date").agg(
+        F.count(F.lit(1)).alias("meter_rows"),
+        F.count_if(F.col("on_generator")).alias("generator_rows"),
+        F.sum(counted).alias("generator_seconds"),
+    )

@@ -96,3 +96,27 @@ r AS (
 SELECT station_id, seq, created_at, prev AS previous_kwh, kwh AS current_kwh, prev - kwh AS drop_kwh
 FROM r WHERE kwh < prev
 """
+
+_NEWEST_METER_DAY = "(SELECT max(event_date) FROM telemetry_history WHERE topic = 'SMN/EDU')"
+
+STATION_DASHBOARD_HISTORY = STATION_HISTORY.replace(
+    "WHERE topic = 'SMN/EDU'", f"WHERE topic = 'SMN/EDU' AND event_date = {_NEWEST_METER_DAY}"
+)
+
+ARCHIVE_EXPLORER = PRODUCTION_HISTORY.replace(
+    "WHERE topic = 'SMN/EDU'", f"WHERE topic = 'SMN/EDU' AND event_date = {_NEWEST_METER_DAY}"
+)
+
+GENERATOR_RUNTIME_DAILY = f"""
+WITH m AS (
+  SELECT station_id, seq, created_at, event_date, ({is_one(P, 'gen1_mask')} OR {is_one(P, 'gen2_mask')}) AS g,
+         lag(created_at) OVER w AS prev_at,
+         lag({is_one(P, 'gen1_mask')} OR {is_one(P, 'gen2_mask')}) OVER w AS prev_g
+  FROM telemetry_history WHERE topic = 'SMN/EDU'
+  WINDOW w AS (PARTITION BY station_id ORDER BY created_at, seq))
+SELECT station_id, event_date, count(*) AS meter_rows, count(*) FILTER (WHERE g) AS generator_rows,
+       sum(CASE WHEN prev_g AND epoch_us(created_at) - epoch_us(prev_at) > 0
+                 AND epoch_us(created_at) - epoch_us(prev_at) < 5000000
+            THEN (epoch_us(created_at) - epoch_us(prev_at)) / 1e6 ELSE 0 END) AS generator_seconds
+FROM m GROUP BY station_id, event_date
+"""

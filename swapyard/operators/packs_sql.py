@@ -69,3 +69,26 @@ SELECT bms_id, arg_max(station_id, (created_at, seq, station_id)) AS station_id,
        count(*) AS readings
 FROM s WHERE {VALID} GROUP BY bms_id
 """
+
+# The pack a trace opens on: the one with most readings (ties by id).
+_BUSIEST_HISTORY_PACK = f"""
+  SELECT b FROM (
+    SELECT {string('payload', 'bms_id')} AS b, count(*) AS n FROM telemetry_history
+    WHERE topic LIKE 'SMN/DCU/%/SLOT/%' GROUP BY b)
+  WHERE b IS NOT NULL AND b <> '' AND b <> 'Unknown' ORDER BY n DESC, b LIMIT 1
+"""
+
+BATTERY_TRACE = f"""
+SELECT station_id, seq, created_at, topic, {number('payload', 'soc')} AS soc,
+       {number('payload', 'bms_v')} AS voltage, {number('payload', 'bms_i')} AS current
+FROM telemetry_history
+WHERE topic LIKE 'SMN/DCU/%/SLOT/%' AND {string('payload', 'bms_id')} = ({_BUSIEST_HISTORY_PACK})
+ORDER BY station_id, created_at, seq
+"""
+
+PACK_TIMELINE = f"""
+SELECT station_id, seq, created_at, dcu_id, slot_id, soc, bms_v, bms_i, soh, instantaneous_slot_efficiency
+FROM slot_analytics
+WHERE bms_id = (SELECT bms_id FROM slot_analytics WHERE {VALID} GROUP BY bms_id ORDER BY count(*) DESC, bms_id LIMIT 1)
+ORDER BY created_at, seq
+"""

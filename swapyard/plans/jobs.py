@@ -347,3 +347,7 @@ def logger_watchdog(spark, tables_dir):
 def stalled_stations(spark, tables_dir):
     p = _packets_raw(spark, tables_dir)
     return health.stalled_stations(p, _stations(spark, tables_dir), newest_packet_time(p))
+
+
+def generator_runtime_daily(spark, tables_dir):
+    return meter.generator_runtime_daily(_history(spark, tables_dir))
