@@ -29,12 +29,13 @@ def fit_efficiency_model(readings: DataFrame, prior_rows: float = 20.0) -> DataF
     for positions never observed.  ``readings`` must have the efficiency
     column; rows where it is NULL or NaN are ignored."""
     train = readings.filter(_known(F.col(EFFICIENCY)))
-    fleet = train.agg(F.avg(EFFICIENCY).alias("fleet_mean"))
+    # The fleet mean is one number; it is computed once and used as a literal.
+    fleet_mean = train.agg(F.avg(EFFICIENCY)).first()[0]
+    fleet = F.lit(fleet_mean).cast("double")
     station = train.groupBy("station_id").agg(F.sum(EFFICIENCY).alias("s_sum"), F.count(F.lit(1)).alias("s_n"))
-    station = station.crossJoin(fleet).select(
+    station = station.select(
         "station_id",
-        ((F.col("s_sum") + F.lit(prior_rows) * F.col("fleet_mean")) / (F.col("s_n") + F.lit(prior_rows))).alias("station_est"),
-        "fleet_mean",
+        ((F.col("s_sum") + F.lit(prior_rows) * fleet) / (F.col("s_n") + F.lit(prior_rows))).alias("station_est"),
     )
     slot = train.groupBy("station_id", "dcu_id", "slot_id").agg(F.sum(EFFICIENCY).alias("p_sum"), F.count(F.lit(1)).alias("p_n"))
     slot = slot.join(station, "station_id").select(
@@ -53,7 +54,7 @@ def fit_efficiency_model(readings: DataFrame, prior_rows: float = 20.0) -> DataF
         F.col("station_est").alias("predicted_efficiency"),
         F.lit("station").alias("level"),
     )
-    return slot.unionByName(station_rows).crossJoin(fleet)
+    return slot.unionByName(station_rows).withColumn("fleet_mean", fleet)
 
 
 def apply_efficiency_model(readings: DataFrame, model: DataFrame) -> DataFrame:
@@ -63,13 +64,9 @@ def apply_efficiency_model(readings: DataFrame, model: DataFrame) -> DataFrame:
         "station_id", "dcu_id", "slot_id", F.col("predicted_efficiency").alias("_p_slot")
     )
     station_m = model.filter(F.col("level") == "station").select("station_id", F.col("predicted_efficiency").alias("_p_station"))
-    fleet_m = model.select("fleet_mean").limit(1)
-    x = (
-        readings.join(slot_m, ["station_id", "dcu_id", "slot_id"], "left")
-        .join(station_m, "station_id", "left")
-        .crossJoin(fleet_m)
-    )
-    pred = F.coalesce(F.col("_p_slot"), F.col("_p_station"), F.col("fleet_mean"))
+    fleet_mean = model.agg(F.first("fleet_mean", ignorenulls=True)).first()[0]
+    x = readings.join(slot_m, ["station_id", "dcu_id", "slot_id"], "left").join(station_m, "station_id", "left")
+    pred = F.coalesce(F.col("_p_slot"), F.col("_p_station"), F.lit(fleet_mean).cast("double"))
     known = _known(F.col(EFFICIENCY))
     return x.select(
         "station_id",

@@ -54,6 +54,7 @@ def ordered_scan(
     running_sums: Mapping[str, Column] | None = None,
     running_max_before: Mapping[str, Column] | None = None,
     carry_forward: Mapping[str, Column] | None = None,
+    distinct_on: Sequence[str] = (),
 ) -> DataFrame:
     """Add scan columns to ``df``.
 
@@ -67,6 +68,10 @@ def ordered_scan(
       the earlier rows of the key (NULL on the first row).
     * ``carry_forward``: ``name`` is the expression's last non-null value at or
       before this row (NULL until the first one).
+
+    ``distinct_on`` keeps one row per key and these columns, which must
+    determine the bucket (copies of a row): the de-duplication runs inside
+    the scan's own shuffle instead of needing one of its own.
     """
     running_sums = dict(running_sums or {})
     running_max_before = dict(running_max_before or {})
@@ -81,6 +86,8 @@ def ordered_scan(
     for name, expr in {**running_sums, **running_max_before, **carry_forward}.items():
         d = d.withColumn("_in_" + name, expr)
     d = d.repartition(*[F.col(c) for c in part])
+    if distinct_on:
+        d = d.dropDuplicates(part + list(distinct_on))
 
     w = Window.partitionBy(*part).orderBy(*order_cols)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
