@@ -235,9 +235,15 @@ def set_keys(payload: Column, values: dict[str, Column], remove: Sequence[str] =
 
 
 def canonical_object(payload: Column, drop: Sequence[str] = ()) -> Column:
-    """Text of a JSON object with keys sorted and values re-serialised, for
-    comparing objects whatever their key order and spacing."""
+    """Text of a JSON object with keys sorted, numbers compared by value and
+    other values re-serialised, for comparing objects whatever their key
+    order, spacing and number formatting."""
+    def value_text(v):
+        t = F.schema_of_variant(v)
+        number = F.try_variant_get(v, "$", "double").cast("string")
+        return F.when(_is_numeric_kind(t), F.concat(F.lit("n:"), number)).otherwise(F.to_json(v))
+
     pairs = F.transform(
-        _object_entries(payload, drop), lambda e: F.struct(e["key"].alias("k"), F.to_json(e["value"]).alias("v"))
+        _object_entries(payload, drop), lambda e: F.struct(e["key"].alias("k"), value_text(e["value"]).alias("v"))
     )
     return F.to_json(F.array_sort(pairs))
