@@ -117,3 +117,37 @@ def test_ingest_counters_equal_batch(spark, landed):
     empty_history = spark.createDataFrame([], schemas.HISTORY)
     want = {r.station_id: (r.received, r.accepted, r.rejected) for r in ingest_health(raw, empty_history).collect()}
     assert got == want
+
+
+def test_combined_ingest_uptime_energy_on_meter_payloads(spark, landed):
+    _land_rest(spark, landed)
+    folders = _restart_run(spark, landed, services.combined_ingest, "combined")
+    hist = spark.read.parquet(folders.out("history"))
+    decoded = decode_packets(_batch_packets(spark))
+    assert hist.count() == decoded.filter("accepted").count()
+    accepted = decoded.filter("accepted").select("station_id", "seq", F.col("received_at").alias("created_at"), "topic", "payload")
+    want = {r.seq: r.kwh for r in energy.uptime_energy(accepted, landing_order=True).collect()}
+    for r in hist.filter("topic = 'SMN/EDU'").collect():
+        doc = json.loads(r.payload)
+        assert "energy_difference" not in doc or doc["energy_difference"] is not None
+        stored = doc.get("sw_calculated_energy")
+        assert (stored is None) == (want[r.seq] is None)
+        if stored is not None:
+            assert abs(stored - want[r.seq]) < 1e-9
+    assert spark.read.parquet(folders.out("live_state")).count() > 0
+
+
+def test_replay_matches_gated_energy_of_its_own_history(spark):
+    from swapyard.plans import ingest
+
+    history, quarantine = ingest.replay_ingest_batch(_batch_packets(spark))
+    decoded = decode_packets(_batch_packets(spark))
+    assert history.count() == decoded.filter("accepted").count()
+    assert quarantine.count() == decoded.filter("not accepted").count()
+    plain = ingest.history_rows(decoded.filter("accepted"))
+    want = {r.seq: r.sw_kwh for r in energy.gated_energy(plain).collect()}
+    for r in history.filter("topic = 'SMN/EDU'").collect():
+        stored = json.loads(r.payload).get("sw_calculated_energy")
+        assert (stored is None) == (want[r.seq] is None)
+        if stored is not None:
+            assert abs(stored - want[r.seq]) < 1e-9
