@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from swapyard.functions import json as J
 from swapyard.functions.topics import is_heartbeat
-from swapyard.operators.sequence import DEFAULT_BUCKET_S, ordered_scan, time_bucket_of
+from swapyard.operators.sequence import by_time, ordered_scan
 
+DEFAULT_BUCKET_S = None  # buckets sized from the data
 
-def heartbeat_reboots(history: DataFrame, bucket_s: int = DEFAULT_BUCKET_S) -> DataFrame:
+
+def heartbeat_reboots(history: DataFrame, bucket_s: int | None = DEFAULT_BUCKET_S) -> DataFrame:
     """Heartbeats whose uptime is below the previous valid heartbeat's uptime,
     with the boot time they imply."""
     hb = (
@@ -19,7 +21,7 @@ def heartbeat_reboots(history: DataFrame, bucket_s: int = DEFAULT_BUCKET_S) -> D
         .filter(F.col("uptime_s").isNotNull())
         .select("station_id", "seq", "created_at", "uptime_s")
     )
-    x = ordered_scan(hb, ["station_id"], ["created_at", "seq"], time_bucket_of("created_at", bucket_s), lags=["uptime_s"])
+    x = ordered_scan(hb, ["station_id"], ["created_at", "seq"], by_time("created_at", bucket_s), lags=["uptime_s"])
     return x.filter(F.col("uptime_s") < F.col("prev_uptime_s")).select(
         "station_id",
         "seq",
@@ -30,7 +32,7 @@ def heartbeat_reboots(history: DataFrame, bucket_s: int = DEFAULT_BUCKET_S) -> D
     )
 
 
-def heartbeat_status_changes(history: DataFrame, bucket_s: int = DEFAULT_BUCKET_S) -> DataFrame:
+def heartbeat_status_changes(history: DataFrame, bucket_s: int | None = DEFAULT_BUCKET_S) -> DataFrame:
     """Each station's first heartbeat and every change of its system status
     (``OFFLINE`` when the key is missing or not text)."""
     hb = history.filter(is_heartbeat(F.col("topic"))).select(
@@ -39,7 +41,7 @@ def heartbeat_status_changes(history: DataFrame, bucket_s: int = DEFAULT_BUCKET_
         "created_at",
         F.coalesce(J.string(J.parse(F.col("payload"), ("system",)), "system"), F.lit("OFFLINE")).alias("status"),
     )
-    x = ordered_scan(hb, ["station_id"], ["created_at", "seq"], time_bucket_of("created_at", bucket_s), lags=["status", "seq"])
+    x = ordered_scan(hb, ["station_id"], ["created_at", "seq"], by_time("created_at", bucket_s), lags=["status", "seq"])
     return x.filter(F.col("prev_seq").isNull() | (F.col("prev_status") != F.col("status"))).select(
         "station_id", "seq", "created_at", F.col("prev_status").alias("previous_status"), "status"
     )

@@ -19,7 +19,9 @@ from swapyard.functions import json as J
 from swapyard.functions.time import seconds_between, utc_hour
 from swapyard.functions.topics import is_meter
 from swapyard.operators.energy import raw_energy_kwh
-from swapyard.operators.sequence import DEFAULT_BUCKET_S, ordered_scan, time_bucket_of
+from swapyard.operators.sequence import by_time, ordered_scan
+
+DEFAULT_BUCKET_S = None  # buckets sized from the data
 from swapyard.sources.tables import on_day
 
 SERIES_ORDER = ("station_id", "created_at", "seq")
@@ -110,11 +112,11 @@ def power_source_history(history: DataFrame, day=None) -> DataFrame:
     return _meter_rows(history, day, ("gen1_mask", "gen2_mask")).select("station_id", "seq", "created_at", power_source(F.col("_v")).alias("power_source"))
 
 
-def meter_outages(history: DataFrame, min_gap_s: float = 5.0, bucket_s: int = DEFAULT_BUCKET_S) -> DataFrame:
+def meter_outages(history: DataFrame, min_gap_s: float = 5.0, bucket_s: int | None = DEFAULT_BUCKET_S) -> DataFrame:
     """Every gap of at least ``min_gap_s`` seconds between consecutive meter
     rows of a station, whatever their payloads."""
     m = history.filter(is_meter(F.col("topic"))).select("station_id", "seq", "created_at")
-    x = ordered_scan(m, ["station_id"], ["created_at", "seq"], time_bucket_of("created_at", bucket_s), lags=["created_at", "seq"])
+    x = ordered_scan(m, ["station_id"], ["created_at", "seq"], by_time("created_at", bucket_s), lags=["created_at", "seq"])
     gap = seconds_between(F.col("prev_created_at"), F.col("created_at"))
     return x.filter(F.col("prev_seq").isNotNull() & (gap >= F.lit(min_gap_s))).select(
         "station_id",
@@ -126,7 +128,7 @@ def meter_outages(history: DataFrame, min_gap_s: float = 5.0, bucket_s: int = DE
     )
 
 
-def meter_register_drops(history: DataFrame, bucket_s: int = DEFAULT_BUCKET_S) -> DataFrame:
+def meter_register_drops(history: DataFrame, bucket_s: int | None = DEFAULT_BUCKET_S) -> DataFrame:
     """Meter rows whose hardware reading is below the previous reading of the
     station (register reset or meter swap).  Rows without any register key,
     whose reading would only be the default 0, are left out."""
@@ -134,7 +136,7 @@ def meter_register_drops(history: DataFrame, bucket_s: int = DEFAULT_BUCKET_S) -
     has_key = J.is_present(F.col("_v"), "energy") | J.is_present(F.col("_v"), "hw_energy") | J.is_present(F.col("_v"), "hw")
     m = m.withColumn("kwh", raw_energy_kwh(F.col("_v"))).filter(has_key & F.col("kwh").isNotNull())
     m = m.select("station_id", "seq", "created_at", "kwh")
-    x = ordered_scan(m, ["station_id"], ["created_at", "seq"], time_bucket_of("created_at", bucket_s), lags=["kwh"])
+    x = ordered_scan(m, ["station_id"], ["created_at", "seq"], by_time("created_at", bucket_s), lags=["kwh"])
     return x.filter(F.col("kwh") < F.col("prev_kwh")).select(
         "station_id",
         "seq",
@@ -167,7 +169,7 @@ def approx_load_quantiles_daily(history: DataFrame, accuracy: int = 10_000) -> D
     )
 
 
-def generator_runtime_daily(history: DataFrame, max_gap_s: float = 5.0, bucket_s: int = DEFAULT_BUCKET_S) -> DataFrame:
+def generator_runtime_daily(history: DataFrame, max_gap_s: float = 5.0, bucket_s: int | None = DEFAULT_BUCKET_S) -> DataFrame:
     """Per station and UTC day: meter rows, rows reporting a generator, and
     seconds run on generator power.
 
@@ -180,7 +182,7 @@ def generator_runtime_daily(history: DataFrame, max_gap_s: float = 5.0, bucket_s
         "station_id", "seq", "created_at", "event_date", (power_source(F.col("_v")) == "GENERATOR ON").alias("on_generator")
     )
     x = ordered_scan(
-        m, ["station_id"], ["created_at", "seq"], time_bucket_of("created_at", bucket_s), lags=["created_at", "on_generator"]
+        m, ["station_id"], ["created_at", "seq"], by_time("created_at", bucket_s), lags=["created_at", "on_generator"]
     )
     gap = seconds_between(F.col("prev_created_at"), F.col("created_at"))
     counted = F.when(F.col("prev_on_generator") & (gap > 0) & (gap < F.lit(max_gap_s)), gap).otherwise(F.lit(0.0))

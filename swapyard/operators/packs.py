@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from swapyard.functions import json as J
 from swapyard.functions.time import MICROS_PER_DAY, date_literal, utc_date
 from swapyard.functions.topics import is_loose_slot, is_strict_slot, slot_address
-from swapyard.operators.sequence import DEFAULT_BUCKET_S, ordered_scan, time_bucket_of
+from swapyard.operators.sequence import by_time, ordered_scan
+
+DEFAULT_BUCKET_S = None  # buckets sized from the data
 from swapyard.operators.slots import valid_pack_id
 from swapyard.sources.tables import distinct_copies, on_day
 
@@ -139,14 +141,14 @@ def pack_last_seen(history: DataFrame) -> DataFrame:
     )
 
 
-def pack_slot_stays(history: DataFrame, bucket_s: int = DEFAULT_BUCKET_S) -> DataFrame:
+def pack_slot_stays(history: DataFrame, bucket_s: int | None = DEFAULT_BUCKET_S) -> DataFrame:
     """Maximal runs of consecutive readings of a pack at one station, rack
     and slot.  A run starts where the location differs from the previous
     reading; each reading carries its run's first reading forward."""
     rows = _history_pack_readings(history).filter(F.col("dcu_id").isNotNull() & F.col("slot_id").isNotNull())
     rows = rows.withColumn("loc", F.struct("station_id", "dcu_id", "slot_id"))
     order = ["created_at", "seq", "station_id"]
-    bucket = time_bucket_of("created_at", bucket_s)
+    bucket = by_time("created_at", bucket_s)
     x = ordered_scan(rows, ["bms_id"], order, bucket, lags=["loc"])
     start = F.when(
         F.col("prev_loc").isNull() | (F.col("prev_loc") != F.col("loc")), F.struct(*[F.col(c) for c in order])

@@ -20,6 +20,7 @@ side moves.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,6 +37,82 @@ DEFAULT_BUCKET_S = 600
 DEFAULT_SEQ_BUCKET = 1 << 16
 
 
+# Rows a bucket should hold when buckets are sized from the data.
+DEFAULT_TARGET_ROWS = 1_000_000
+# Largest number of keys whose bucket widths are broadcast; beyond it the
+# fixed-width buckets are used.
+MAX_SIZED_KEYS = 100_000
+
+
+def sized_buckets(
+    df: DataFrame,
+    keys: Sequence[str],
+    position: Column,
+    target_rows: int = DEFAULT_TARGET_ROWS,
+    fallback: Column | None = None,
+    max_keys: int = MAX_SIZED_KEYS,
+) -> tuple[DataFrame, Column]:
+    """Bucket index per row, with each key's bucket width chosen so a bucket
+    holds about ``target_rows`` of that key's rows.
+
+    ``position`` is the ordering as a number (epoch microseconds, ``seq``).
+    A first pass counts rows and the position span per key; it reads only the
+    key and ordering columns.  The per-key widths (one row per key, checked on
+    the driver against ``max_keys`` before being broadcast) are joined to the
+    rows without a shuffle.  A sparse key gets one bucket for its whole
+    history; a key holding a third of all rows is cut into as many buckets as
+    it needs.  With more than ``max_keys`` keys, ``fallback`` (fixed widths)
+    is used.  Returns the rows with a ``_width`` column and the bucket
+    expression.
+    """
+    keys = list(keys)
+    stats = (
+        df.select(*keys, position.alias("_pos"))
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("n"), F.min("_pos").alias("lo"), F.max("_pos").alias("hi"))
+    )
+    rows = stats.limit(max_keys + 1).collect()
+    if len(rows) > max_keys:
+        if fallback is None:
+            raise ValueError("too many keys to size buckets and no fallback given")
+        return df.withColumn("_width", F.lit(None).cast("bigint")), fallback
+    widths = []
+    for r in rows:
+        span = int(r["hi"] - r["lo"]) + 1 if r["hi"] is not None else 1
+        parts = max(1, -(-int(r["n"]) // target_rows))
+        widths.append(tuple(r[k] for k in keys) + (max(1, -(-span // parts)),))
+    schema = ", ".join(f"`{k}` {dict(df.dtypes)[k]}" for k in keys) + ", _width bigint"
+    table = df.sparkSession.createDataFrame(widths, schema)
+    sized = df.join(F.broadcast(table), keys, "left")
+    return sized, F.floor(position / F.coalesce(F.col("_width"), F.lit(1)))
+
+
+@dataclass
+class Sized:
+    """Buckets sized from the data (see ``sized_buckets``): ``position`` is the
+    ordering as a number, ``fallback`` the fixed-width bucket used when there
+    are too many keys."""
+
+    position: Column
+    fallback: Column
+    target_rows: int = DEFAULT_TARGET_ROWS
+
+
+def by_time(col: str, bucket_s: int | None = None, target_rows: int = DEFAULT_TARGET_ROWS):
+    """Time buckets of ``col``: fixed ``bucket_s`` seconds wide, or sized from
+    the data when ``bucket_s`` is None."""
+    if bucket_s:
+        return time_bucket_of(col, bucket_s)
+    return Sized(F.unix_micros(F.col(col)), time_bucket_of(col, DEFAULT_BUCKET_S), target_rows)
+
+
+def by_seq(col: str = "seq", width: int | None = None, target_rows: int = DEFAULT_TARGET_ROWS):
+    """Ranges of ``seq``: fixed ``width``, or sized from the data when None."""
+    if width:
+        return seq_bucket_of(col, width)
+    return Sized(F.col(col), seq_bucket_of(col), target_rows)
+
+
 def time_bucket_of(col: str, bucket_s: int = DEFAULT_BUCKET_S) -> Column:
     return F.floor(F.unix_micros(F.col(col)) / F.lit(bucket_s * MICROS_PER_SECOND))
 
@@ -48,7 +125,7 @@ def ordered_scan(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    bucket: Column,
+    bucket,
     *,
     lags: Sequence[str] = (),
     running_sums: Mapping[str, Column] | None = None,
@@ -58,7 +135,8 @@ def ordered_scan(
 ) -> DataFrame:
     """Add scan columns to ``df``.
 
-    ``bucket`` must not decrease along ``order`` within a key.
+    ``bucket`` (a Column, or ``Sized`` from ``by_time``/``by_seq``) must not
+    decrease along ``order`` within a key.
 
     * ``lags``: for each column ``c``, ``prev_c`` is its value on the previous
       row of the key (NULL on the first row).
@@ -73,6 +151,9 @@ def ordered_scan(
     determine the bucket (copies of a row): the de-duplication runs inside
     the scan's own shuffle instead of needing one of its own.
     """
+    original = set(df.columns)
+    if isinstance(bucket, Sized):
+        df, bucket = sized_buckets(df, keys, bucket.position, bucket.target_rows, bucket.fallback)
     running_sums = dict(running_sums or {})
     running_max_before = dict(running_max_before or {})
     carry_forward = dict(carry_forward or {})
@@ -141,5 +222,5 @@ def ordered_scan(
     for name in carry_forward:
         x = x.withColumn(name, F.coalesce(F.col("_loc_" + name), F.col("_carry_" + name)))
     outputs = {"prev_" + c for c in lags} | set(running_sums) | set(running_max_before) | set(carry_forward)
-    internal = [c for c in x.columns if c.startswith("_") and c not in df.columns and c not in outputs]
+    internal = [c for c in x.columns if c.startswith("_") and c not in original and c not in outputs]
     return x.drop(*internal)

@@ -17,13 +17,12 @@ from swapyard.functions import json as J
 from swapyard.functions.time import utc_date
 from swapyard.functions.topics import is_heartbeat, is_meter
 from swapyard.operators.energy import (
+    DEFAULT_BUCKET_S,
     DEFAULT_MAX_GAP_S,
     energy_fields,
     integrate_power,
     uptime_energy,
 )
-from swapyard.operators.sequence import DEFAULT_BUCKET_S
-from swapyard.sources import schemas
 from swapyard.sources.packets import decode_packets, quarantine_rows, split_decoded
 from swapyard.sources.tables import read_history
 
@@ -45,7 +44,7 @@ def history_rows(accepted: DataFrame) -> DataFrame:
 
 
 def with_gated_energy_keys(
-    history: DataFrame, max_gap_s: float = DEFAULT_MAX_GAP_S, bucket_s: int = DEFAULT_BUCKET_S
+    history: DataFrame, max_gap_s: float = DEFAULT_MAX_GAP_S, bucket_s: int | None = DEFAULT_BUCKET_S
 ) -> DataFrame:
     """Set ``sw_calculated_energy`` and ``energy_difference`` on every meter
     payload to the gated values recomputed over each station's history; a
@@ -156,5 +155,4 @@ __all__ = [
     "recompute_history_in_place",
     "checkpoint_root",
     "run_folder",
-    "schemas",
 ]
