@@ -16,6 +16,9 @@ from swapyard.functions.topics import is_loose_slot, is_strict_slot, slot_addres
 from swapyard.operators.sequence import by_time, ordered_scan
 
 DEFAULT_BUCKET_S = None  # buckets sized from the data
+# A pack reports from one slot at a time, so no pack is a hot key: fixed
+# ten-minute buckets bound every task without a sizing pass over parsed rows.
+PACK_BUCKET_S = 600
 from swapyard.operators.slots import valid_pack_id
 from swapyard.sources.tables import distinct_copies, on_day
 
@@ -141,7 +144,7 @@ def pack_last_seen(history: DataFrame) -> DataFrame:
     )
 
 
-def pack_slot_stays(history: DataFrame, bucket_s: int | None = DEFAULT_BUCKET_S) -> DataFrame:
+def pack_slot_stays(history: DataFrame, bucket_s: int | None = PACK_BUCKET_S) -> DataFrame:
     """Maximal runs of consecutive readings of a pack at one station, rack
     and slot.  A run starts where the location differs from the previous
     reading; each reading carries its run's first reading forward."""

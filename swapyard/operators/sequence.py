@@ -42,6 +42,9 @@ DEFAULT_TARGET_ROWS = 1_000_000
 # Largest number of keys whose bucket widths are broadcast; beyond it the
 # fixed-width buckets are used.
 MAX_SIZED_KEYS = 100_000
+# Up to this many keys the widths are passed as a map literal in the plan
+# (looked up by a linear scan, so only for a handful of keys).
+MAX_LITERAL_KEYS = 64
 
 
 def sized_buckets(
@@ -81,6 +84,14 @@ def sized_buckets(
         span = int(r["hi"] - r["lo"]) + 1 if r["hi"] is not None else 1
         parts = max(1, -(-int(r["n"]) // target_rows))
         widths.append(tuple(r[k] for k in keys) + (max(1, -(-span // parts)),))
+    if len(keys) == 1 and len(widths) <= MAX_LITERAL_KEYS:
+        # Few keys: the widths travel inside the plan as one map literal.
+        lookup = F.map_from_arrays(
+            F.lit([w[0] for w in widths]).cast(f"array<{dict(df.dtypes)[keys[0]]}>"),
+            F.lit([w[1] for w in widths]).cast("array<bigint>"),
+        )
+        width = F.try_element_at(lookup, F.col(keys[0]))
+        return df.withColumn("_width", width), F.floor(position / F.coalesce(F.col("_width"), F.lit(1)))
     schema = ", ".join(f"`{k}` {dict(df.dtypes)[k]}" for k in keys) + ", _width bigint"
     table = df.sparkSession.createDataFrame(widths, schema)
     sized = df.join(F.broadcast(table), keys, "left")
