@@ -2,38 +2,20 @@
 
 from __future__ import annotations
 
-import io
-import os
-import tempfile
-import zipfile
-
 from pyspark.sql import SparkSession
 
-_SHIPPED_FLAG = "spark.swapyard.shipped"
-
 
 def ship_to_executors(spark: SparkSession) -> None:
-    """Make this package importable by Python workers, as ``--py-files``
-    would: the package is zipped on the driver and handed to Spark's file
-    server, which copies it to every executor.  Needed by the streaming jobs,
-    whose per-station folds run in Python workers.  Done once per session."""
-    if spark.conf.get(_SHIPPED_FLAG, "false") == "true":
-        return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
-        for base, _dirs, files in os.walk(pkg_dir):
-            for f in files:
-                if f.endswith(".py"):
-                    full = os.path.join(base, f)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    # The archive is read by the driver's file server only; executors fetch it
-    # from there, never from this machine's disk.
-    fd, path = tempfile.mkstemp(prefix="swapyard-", suffix=".zip")
-    with os.fdopen(fd, "wb") as out:
-        out.write(buf.getvalue())
-    spark.sparkContext.addPyFile(path)
-    spark.conf.set(_SHIPPED_FLAG, "true")
+    """Let Python workers run the streaming folds without this package being
+    installed on the executors: the streaming modules are pickled by value
+    with the functions Spark sends to the workers, which then need only
+    pandas and numpy.  Nothing is written to disk."""
+    from pyspark import cloudpickle
+
+    from swapyard.streaming import folds, jobs
+
+    for module in (folds, jobs):
+        cloudpickle.register_pickle_by_value(module)
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "swapyard") -> SparkSession:
