@@ -66,6 +66,7 @@ def integrate_power(
     keys: tuple[str, ...] = ("station_id",),
     bucket_s: int | None = DEFAULT_BUCKET_S,
     target_rows: int = DEFAULT_TARGET_ROWS,
+    sizing_rows: DataFrame | None = None,
 ) -> DataFrame:
     """Running integral of ``power_w`` per station in ``(ts, seq)`` order.
 
@@ -98,7 +99,9 @@ def integrate_power(
     if bucket_s:
         bucket = time_bucket_of(ts, bucket_s)
     else:
-        base, bucket = sized_buckets(base, keys, t_us, target_rows, fallback=time_bucket_of(ts, FIXED_BUCKET_S))
+        base, bucket = sized_buckets(
+            base, keys, t_us, target_rows, fallback=time_bucket_of(ts, FIXED_BUCKET_S), sizing_rows=sizing_rows
+        )
     d = base.withColumn("_t", t_us).withColumn(_B, bucket).repartition(*[F.col(c) for c in part])
     w = Window.partitionBy(*part).orderBy(F.col(ts), F.col("seq"))
     before = w.rowsBetween(Window.unboundedPreceding, -1)

@@ -54,6 +54,7 @@ def sized_buckets(
     target_rows: int = DEFAULT_TARGET_ROWS,
     fallback: Column | None = None,
     max_keys: int = MAX_SIZED_KEYS,
+    sizing_rows: DataFrame | None = None,
 ) -> tuple[DataFrame, Column]:
     """Bucket index per row, with each key's bucket width chosen so a bucket
     holds about ``target_rows`` of that key's rows.
@@ -65,12 +66,14 @@ def sized_buckets(
     rows without a shuffle.  A sparse key gets one bucket for its whole
     history; a key holding a third of all rows is cut into as many buckets as
     it needs.  With more than ``max_keys`` keys, ``fallback`` (fixed widths)
-    is used.  Returns the rows with a ``_width`` column and the bucket
-    expression.
+    is used.  ``sizing_rows``, when given, is counted instead of ``df``: a
+    cheaper superset of its rows with the same key and ordering columns
+    (raw packets before decoding, say).  Returns the rows with a ``_width``
+    column and the bucket expression.
     """
     keys = list(keys)
     stats = (
-        df.select(*keys, position.alias("_pos"))
+        (df if sizing_rows is None else sizing_rows).select(*keys, position.alias("_pos"))
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("n"), F.min("_pos").alias("lo"), F.max("_pos").alias("hi"))
     )

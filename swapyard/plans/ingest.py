@@ -44,7 +44,10 @@ def history_rows(accepted: DataFrame) -> DataFrame:
 
 
 def with_gated_energy_keys(
-    history: DataFrame, max_gap_s: float = DEFAULT_MAX_GAP_S, bucket_s: int | None = DEFAULT_BUCKET_S
+    history: DataFrame,
+    max_gap_s: float = DEFAULT_MAX_GAP_S,
+    bucket_s: int | None = DEFAULT_BUCKET_S,
+    sizing_rows: DataFrame | None = None,
 ) -> DataFrame:
     """Set ``sw_calculated_energy`` and ``energy_difference`` on every meter
     payload to the gated values recomputed over each station's history; a
@@ -61,7 +64,7 @@ def with_gated_energy_keys(
         .withColumn("energy_wh", J.number_or(F.col("_v"), "energy", 0.0))
         .drop("_v")
     )
-    x = energy_fields(integrate_power(rows, max_gap_s, bucket_s=bucket_s))
+    x = energy_fields(integrate_power(rows, max_gap_s, bucket_s=bucket_s, sizing_rows=sizing_rows))
     rewritten = J.set_keys(
         F.col("payload"), {"sw_calculated_energy": F.col("sw_kwh"), "energy_difference": F.col("energy_difference")}
     )
@@ -104,7 +107,10 @@ def replay_ingest_batch(packets: DataFrame, max_gap_s: float = DEFAULT_MAX_GAP_S
     on landing order.
     """
     accepted, rejected = split_decoded(decode_packets(packets))
-    return with_gated_energy_keys(history_rows(accepted), max_gap_s), quarantine_rows(rejected)
+    # Bucket sizes come from the packets' station and receipt time alone, so
+    # sizing does not decode the payloads a second time.
+    sizing = packets.select("station_id", F.col("received_at").alias("created_at"))
+    return with_gated_energy_keys(history_rows(accepted), max_gap_s, sizing_rows=sizing), quarantine_rows(rejected)
 
 
 def write_history(history: DataFrame, path: str) -> None:
