@@ -6,9 +6,12 @@ running maximum.  ``Window.partitionBy(station)`` would put a station's whole
 history into one task, and the busiest station can hold a large share of all
 rows.
 
-Instead the rows are split into contiguous buckets of the ordering (fixed-width
-time buckets, or ranges of ``seq``).  One shuffle by ``(key, bucket)`` feeds a
-window inside each bucket, so no task holds more than one bucket of one key.
+Instead the rows are split into contiguous buckets of the ordering (time
+ranges, or ranges of ``seq``).  By default each key's bucket width is sized
+from its row count so a bucket holds about a million rows: a quiet station
+keeps one bucket, the busiest is cut into as many as it needs.  One shuffle by
+``(key, bucket)`` feeds a window inside each bucket, so no task holds more
+than one bucket of one key.
 Each bucket is reduced to a one-row summary (its last row, total, maximum,
 last non-null value); a second window over the summaries of a key, which is
 orders of magnitude smaller than the data, gives what every bucket inherits
@@ -29,14 +32,10 @@ from swapyard.functions.time import MICROS_PER_SECOND
 
 BUCKET = "_bucket"
 
-# Width of the time buckets, in seconds.  Ten minutes keeps a bucket of even
-# a very busy station well inside one task, while the summary table stays a
-# small fraction of the data.
+# Fixed bucket widths, used when buckets are not sized from the data: ten
+# minutes of time, or 65,536 consecutive ``seq`` numbers.
 DEFAULT_BUCKET_S = 600
-# Width of ``seq`` ranges for scans in landing order.
 DEFAULT_SEQ_BUCKET = 1 << 16
-
-
 # Rows a bucket should hold when buckets are sized from the data.
 DEFAULT_TARGET_ROWS = 1_000_000
 # Largest number of keys whose bucket widths are broadcast; beyond it the
@@ -175,12 +174,10 @@ def ordered_scan(
     part = keys + [BUCKET]
     order_cols = [F.col(c) for c in order]
 
-    # Key columns are never NULL; filtering here keeps the two uses of ``d``
-    # identical, so both read the same shuffle.
-    d = df.filter(F.col(keys[0]).isNotNull()).withColumn(BUCKET, bucket)
+    pre = df.filter(F.col(keys[0]).isNotNull()).withColumn(BUCKET, bucket)
     for name, expr in {**running_sums, **running_max_before, **carry_forward}.items():
-        d = d.withColumn("_in_" + name, expr)
-    d = d.repartition(*[F.col(c) for c in part])
+        pre = pre.withColumn("_in_" + name, expr)
+    d = pre.repartition(*[F.col(c) for c in part])
     if distinct_on:
         d = d.dropDuplicates(part + list(distinct_on))
 
@@ -209,7 +206,10 @@ def ordered_scan(
     for name in carry_forward:
         src = F.col("_in_" + name)
         aggs.append(F.max_by(src, F.when(src.isNotNull(), rank)).alias("_tot_" + name))
-    summary = d.groupBy(*part).agg(*aggs)
+    # The summary's aggregates are decomposable, so they are computed from the
+    # rows before the shuffle and combine partially on the map side; only a
+    # running sum over rows that still hold copies needs the de-duplicated rows.
+    summary = (d if distinct_on and running_sums else pre).groupBy(*part).agg(*aggs)
 
     wb = Window.partitionBy(*keys).orderBy(BUCKET)
     earlier = wb.rowsBetween(Window.unboundedPreceding, -1)
