@@ -9,6 +9,7 @@ from swapyard.functions import json as J
 from swapyard.functions.text import format_uptime
 from swapyard.functions.topics import HEARTBEAT_TOPIC, METER_TOPIC
 from swapyard.operators.meter import power_source
+from swapyard.operators.ordering import last_row
 
 NEWEST = ("created_at", "seq")
 
@@ -16,10 +17,7 @@ NEWEST = ("created_at", "seq")
 def latest_by_topic(history: DataFrame) -> DataFrame:
     """Newest whole payload per station and exact topic.  ``max_by`` reduces
     each task's rows to one per topic before the shuffle."""
-    newest = history.groupBy("station_id", "topic").agg(
-        F.max_by(F.struct("seq", "created_at", "payload"), F.struct(*NEWEST)).alias("_n")
-    )
-    return newest.select("station_id", "topic", "_n.seq", "_n.created_at", "_n.payload")
+    return last_row(history.select("station_id", "topic", "seq", "created_at", "payload"), ["station_id", "topic"], NEWEST)
 
 
 def newest_meter_and_heartbeat(history: DataFrame, order=NEWEST) -> DataFrame:
@@ -33,15 +31,22 @@ def newest_meter_and_heartbeat(history: DataFrame, order=NEWEST) -> DataFrame:
     )
 
 
-def station_status(newest: DataFrame, stations: DataFrame, with_seconds: bool = False) -> DataFrame:
+def station_status(
+    newest: DataFrame, stations: DataFrame, with_seconds: bool = False, stored_software: bool = False
+) -> DataFrame:
     """Station figures from the newest meter and heartbeat payloads.
 
     A missing payload or key gives 0 (``OFFLINE`` for the system text); a
     present null or non-numeric value gives NULL.  No fallback keys.
-    Software energy is current kW times uptime hours, unrounded.
+    Software energy is current kW times uptime hours, unrounded; with
+    ``stored_software`` it is instead the figure stored on the newest meter
+    payload (first of ``sw_calculated_energy``, ``sw_energy``, ``sw``, else 0),
+    as the older station page showed it.
     """
     s = stations.select("station_id").join(newest, "station_id", "left")
-    mv = J.parse(F.col("meter_payload"), ("p_total", "energy", "gen1_mask", "gen2_mask"))
+    mv = J.parse(
+        F.col("meter_payload"), ("p_total", "energy", "gen1_mask", "gen2_mask", "sw_calculated_energy", "sw_energy", "sw")
+    )
     hv = J.parse(F.col("heartbeat_payload"), ("uptime", "system"))
     s = s.withColumn("_m", mv).withColumn("_h", hv)
     load_kw = J.number_or(F.col("_m"), "p_total", 0.0) / F.lit(1000.0)
@@ -56,7 +61,11 @@ def station_status(newest: DataFrame, stations: DataFrame, with_seconds: bool =
         uptime.alias("uptime_s"),
         format_uptime(uptime, with_seconds).alias("uptime_text"),
         system.alias("system"),
-        (load_kw * (uptime.cast("double") / F.lit(3600.0))).alias("sw_kwh"),
+        (
+            J.first_present_number(F.col("_m"), ["sw_calculated_energy", "sw_energy", "sw"], 0.0)
+            if stored_software
+            else load_kw * (uptime.cast("double") / F.lit(3600.0))
+        ).alias("sw_kwh"),
         power_source(F.col("_m")).alias("power_source"),
     )
 

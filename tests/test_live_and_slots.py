@@ -80,3 +80,22 @@ def test_slot_states(spark):
     h = history_df(spark, [(0, "SMN/DCU/1/SLOT/1", '{"status":"charging","bms_i":"x"}'), (1, "SMN/DCU/1/SLOT/2", '{"status":5,"bms_i":0.51}')])
     got = sorted((r.status_state, r.current_state, r.bms_i) for r in slots.slot_state_history(h).collect())
     assert got == [("standby", "charging", 0.51), ("standby", "standby", None)]
+
+
+def test_stored_software_variant_and_last_row(spark):
+    from swapyard.operators.ordering import last_row
+
+    h = history_df(
+        spark,
+        [
+            (0, "SMN/EDU", '{"p_total":1000,"sw_energy":4.5}'),
+            (1, "SMN/HEARTBEAT", '{"uptime":3600}'),
+            (2, "SMN/EDU", '{"p_total":2000,"sw_calculated_energy":null,"sw":7.25}'),
+        ],
+    )
+    st = _stations(spark, ["S"])
+    live_kwh = live.station_status(live.newest_meter_and_heartbeat(h), st).first().sw_kwh
+    stored_kwh = live.station_status(live.newest_meter_and_heartbeat(h), st, stored_software=True).first().sw_kwh
+    assert (live_kwh, stored_kwh) == (2.0, 7.25)
+    newest = last_row(h, ["station_id", "topic"]).orderBy("topic").collect()
+    assert [(r.topic, r.seq) for r in newest] == [("SMN/EDU", 3), ("SMN/HEARTBEAT", 2)]
