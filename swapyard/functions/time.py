@@ -42,16 +42,22 @@ def time_bucket(ts: Column, bucket_s: int) -> Column:
 
 
 def to_utc_timestamp_literal(value) -> Column:
-    """A timestamp literal from a ``datetime`` (aware or UTC-naive) or ISO text."""
+    """A timestamp literal from a ``datetime`` or ISO text.
+
+    An aware value is taken as it is.  A naive value is read as local time of
+    this process, which is how PySpark hands back collected timestamps; ISO
+    text without an offset is read as UTC.
+    """
     import datetime as _dt
 
+    utc = _dt.timezone.utc
     if isinstance(value, str):
         value = _dt.datetime.fromisoformat(value.replace("Z", "+00:00"))
-    if isinstance(value, _dt.datetime):
         if value.tzinfo is None:
-            value = value.replace(tzinfo=_dt.timezone.utc)
-        epoch = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
-        us = (value - epoch) // _dt.timedelta(microseconds=1)
+            value = value.replace(tzinfo=utc)
+    if isinstance(value, _dt.datetime):
+        aware = value if value.tzinfo is not None else value.astimezone(utc)
+        us = (aware - _dt.datetime(1970, 1, 1, tzinfo=utc)) // _dt.timedelta(microseconds=1)
         return F.timestamp_micros(F.lit(us))
     raise TypeError(f"unsupported timestamp value: {value!r}")
 

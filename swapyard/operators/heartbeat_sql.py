@@ -10,7 +10,7 @@ v AS (
   SELECT *, lag(u) OVER (PARTITION BY station_id ORDER BY created_at, seq) AS prev
   FROM hb WHERE u IS NOT NULL)
 SELECT station_id, seq, created_at, prev AS previous_uptime_s, u AS uptime_s,
-       make_timestamp(epoch_us(created_at) - u * 1000000) AS boot_at
+       timezone('UTC', make_timestamp(epoch_us(created_at) - u * 1000000)) AS boot_at
 FROM v WHERE u < prev
 """
 

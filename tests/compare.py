@@ -54,11 +54,14 @@ def _same(a, b, rel: float, abs_tol: float) -> bool:
 
 
 def to_pandas_utc(df) -> pd.DataFrame:
+    """``toPandas`` gives naive timestamps in the session time zone; make them
+    UTC instants."""
+    zone = df.sparkSession.conf.get("spark.sql.session.timeZone")
     pdf = df.toPandas()
     for c in pdf.columns:
         if pd.api.types.is_datetime64_any_dtype(pdf[c]):
             s = pdf[c]
-            pdf[c] = s.dt.tz_localize("UTC") if s.dt.tz is None else s.dt.tz_convert("UTC")
+            pdf[c] = s.dt.tz_localize(zone).dt.tz_convert("UTC") if s.dt.tz is None else s.dt.tz_convert("UTC")
     return pdf
 
 
