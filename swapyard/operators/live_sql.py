@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the live views."""
 
-from swapyard.functions.sql_json import jtype, number, number_or, whole_number
+from swapyard.functions.sql_json import jtype, number_or, text_of, whole_number
 
 LATEST_BY_TOPIC = """
 SELECT station_id, topic, arg_max(seq, (created_at, seq)) AS seq, max((created_at, seq))[1] AS created_at,
@@ -33,8 +33,6 @@ def _load() -> str:
 
 def _mask_on(key: str) -> str:
     t = jtype(_M, key)
-    from swapyard.functions.sql_json import text_of
-
     s = text_of(_M, key)
     return f"coalesce(CASE WHEN {t} IN ('BIGINT','UBIGINT','DOUBLE') THEN CAST({s} AS DOUBLE) = 1 WHEN {t} = 'BOOLEAN' THEN {s} = 'true' END, false)"
 

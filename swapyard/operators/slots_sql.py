@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for topic routing, slot addresses, states and grids."""
 
-from swapyard.functions.sql_json import jtype, number, number_or, scalar_text, string
+from swapyard.functions.sql_json import number_or, scalar_text, string
 
 P = "payload"
 

@@ -30,7 +30,6 @@ from swapyard.functions.topics import (
     slot_address,
 )
 from swapyard.operators.energy import DEFAULT_MAX_GAP_S, WUS_PER_KWH
-from swapyard.plans.ingest import HISTORY_COLUMNS
 from swapyard.sources.packets import read_packets, rejection_reason
 from swapyard.streaming import folds
 
@@ -53,13 +52,6 @@ def packet_stream(
     )
 
 
-def _start(df: DataFrame, path: str, checkpoint: str, trigger: dict, partition_by=None) -> StreamingQuery:
-    w = df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint).outputMode("append")
-    if partition_by:
-        w = w.partitionBy(partition_by)
-    return w.trigger(**trigger).start()
-
-
 def _state_or(state: GroupState, names, initial: dict) -> dict:
     return dict(zip(names, state.get)) if state.exists else initial
 
@@ -376,11 +368,13 @@ def watchdog(
 
 def start_to_parquet(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, partition_by=None) -> StreamingQuery:
     """Start an append query into an exactly-once Parquet file sink."""
-    return _start(df, path, checkpoint, trigger or {"processingTime": "10 seconds"}, partition_by)
+    w = df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint).outputMode("append")
+    if partition_by:
+        w = w.partitionBy(partition_by)
+    return w.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
 
 
 __all__ = [
-    "HISTORY_COLUMNS",
     "packet_stream",
     "gated_energy_stream",
     "logger_history",

@@ -3,9 +3,6 @@ rewrite of the history table."""
 
 import json
 import math
-import os
-import shutil
-import tempfile
 
 import pytest
 from pyspark.sql import functions as F
