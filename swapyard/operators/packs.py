@@ -218,3 +218,55 @@ def approx_distinct_packs_daily(slot_analytics: DataFrame, lg_config_k: int = 14
         F.hll_sketch_agg(pack, lg_config_k).alias("_sketch")
     )
     return agg.select("station_id", "day", F.hll_sketch_estimate("_sketch").cast("bigint").alias("packs"))
+
+
+def pack_charge_sessions(history: DataFrame, bucket_s: int | None = PACK_BUCKET_S) -> DataFrame:
+    """Charging sessions of each pack: maximal runs of consecutive readings
+    of the pack at one station, rack and slot whose current is above 0.5 A
+    (the current rule; a missing current reads as 0).  A reading elsewhere or
+    below the threshold ends the session.  Per session: start and end time,
+    readings, SOC at start and end and its gain, and mean current."""
+    rows = history.filter(is_loose_slot(F.col("topic"))).withColumn(
+        "_v", J.parse(F.col("payload"), ("bms_id", "soc", "bms_i"))
+    )
+    rack, slot = slot_address(F.col("topic"))
+    rows = rows.select(
+        "station_id",
+        "seq",
+        "created_at",
+        rack.alias("dcu_id"),
+        slot.alias("slot_id"),
+        J.string(F.col("_v"), "bms_id").alias("bms_id"),
+        J.number(F.col("_v"), "soc").alias("soc"),
+        J.number_or(F.col("_v"), "bms_i", 0.0).alias("bms_i"),
+    ).filter(valid_pack_id(F.col("bms_id")) & F.col("dcu_id").isNotNull() & F.col("slot_id").isNotNull())
+    rows = rows.withColumn("state", F.struct("station_id", "dcu_id", "slot_id", (F.col("bms_i") > F.lit(0.5)).alias("charging")))
+    order = ["created_at", "seq", "station_id"]
+    bucket = by_time("created_at", bucket_s)
+    x = ordered_scan(rows, ["bms_id"], order, bucket, lags=["state"])
+    start = F.when(F.col("prev_state").isNull() | (F.col("prev_state") != F.col("state")), F.struct(*[F.col(c) for c in order]))
+    x = ordered_scan(x.withColumn("_start", start).drop("prev_state"), ["bms_id"], order, bucket, carry_forward={"run": F.col("_start")})
+    x = x.filter(F.col("state.charging"))
+    rank = F.struct(*[F.col(c) for c in order])
+    runs = x.groupBy("bms_id", "run").agg(
+        F.first("state").alias("state"),
+        F.min("created_at").alias("started_at"),
+        F.max("created_at").alias("ended_at"),
+        F.count(F.lit(1)).alias("readings"),
+        F.min_by("soc", rank).alias("soc_start"),
+        F.max_by("soc", rank).alias("soc_end"),
+        F.avg("bms_i").alias("mean_current_a"),
+    )
+    return runs.select(
+        "bms_id",
+        "state.station_id",
+        "state.dcu_id",
+        "state.slot_id",
+        "started_at",
+        "ended_at",
+        "readings",
+        "soc_start",
+        "soc_end",
+        (F.col("soc_end") - F.col("soc_start")).alias("soc_gained"),
+        "mean_current_a",
+    )

@@ -92,3 +92,27 @@ FROM slot_analytics
 WHERE bms_id = (SELECT bms_id FROM slot_analytics WHERE {VALID} GROUP BY bms_id ORDER BY count(*) DESC, bms_id LIMIT 1)
 ORDER BY created_at, seq
 """
+
+PACK_CHARGE_SESSIONS = f"""
+WITH s AS (
+  SELECT station_id, seq, created_at, {string('payload', 'bms_id')} AS bms_id,
+         CASE WHEN regexp_full_match(split_part(topic, '/', 3), '[+-]?[0-9]+') THEN TRY_CAST(split_part(topic, '/', 3) AS INTEGER) END AS dcu_id,
+         CASE WHEN regexp_full_match(split_part(topic, '/', 5), '[+-]?[0-9]+') THEN TRY_CAST(split_part(topic, '/', 5) AS INTEGER) END AS slot_id,
+         {number('payload', 'soc')} AS soc,
+         CASE WHEN json_type(list_reverse(json_extract(payload, '$.*'))[list_position(list_reverse(json_keys(payload)), 'bms_i')]) IS NULL
+              THEN 0.0 ELSE {number('payload', 'bms_i')} END AS bms_i
+  FROM telemetry_history
+  WHERE contains(topic, 'SLOT') AND topic <> 'SMN/EDU' AND topic <> 'SMN/HEARTBEAT'),
+v AS (SELECT *, coalesce(bms_i > 0.5, false) AS charging FROM s WHERE {VALID} AND dcu_id IS NOT NULL AND slot_id IS NOT NULL),
+f AS (
+  SELECT *, CASE WHEN lag(seq) OVER w IS NULL OR (lag(station_id) OVER w, lag(dcu_id) OVER w, lag(slot_id) OVER w, lag(charging) OVER w)
+                      IS DISTINCT FROM (station_id, dcu_id, slot_id, charging) THEN 1 ELSE 0 END AS new_run
+  FROM v WINDOW w AS (PARTITION BY bms_id ORDER BY created_at, seq, station_id)),
+r AS (SELECT *, sum(new_run) OVER (PARTITION BY bms_id ORDER BY created_at, seq, station_id ROWS UNBOUNDED PRECEDING) AS run FROM f)
+SELECT bms_id, any_value(station_id) AS station_id, any_value(dcu_id) AS dcu_id, any_value(slot_id) AS slot_id,
+       min(created_at) AS started_at, max(created_at) AS ended_at, count(*) AS readings,
+       arg_min_null(soc, (created_at, seq, station_id)) AS soc_start, arg_max_null(soc, (created_at, seq, station_id)) AS soc_end,
+       arg_max_null(soc, (created_at, seq, station_id)) - arg_min_null(soc, (created_at, seq, station_id)) AS soc_gained,
+       avg(bms_i) AS mean_current_a
+FROM r WHERE charging GROUP BY bms_id, run
+"""

@@ -351,3 +351,7 @@ def stalled_stations(spark, tables_dir):
 
 def generator_runtime_daily(spark, tables_dir):
     return meter.generator_runtime_daily(_history(spark, tables_dir))
+
+
+def pack_charge_sessions(spark, tables_dir):
+    return packs.pack_charge_sessions(_history(spark, tables_dir))

@@ -10,7 +10,7 @@ from tests.conftest import data_dir
 
 KEY_COLUMNS = (
     "station_id", "seq", "event_date", "topic", "hour", "day", "bms_id", "tick", "rack", "slot",
-    "dcu_id", "slot_id", "phase", "kind", "start_seq", "first_seq", "second_seq", "entity", "first_at",
+    "dcu_id", "slot_id", "phase", "kind", "start_seq", "first_seq", "second_seq", "entity", "first_at", "started_at",
 )
 # Rounded energy figures may differ by one unit in the last place at ties.
 ROUNDED = {c: 1.5e-4 for c in ("sw_kwh", "energy_difference", "kwh", "total_kwh", "sw_added_kwh", "sw_close_kwh")}
