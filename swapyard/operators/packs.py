@@ -224,7 +224,8 @@ def pack_charge_sessions(history: DataFrame, bucket_s: int | None = PACK_BUCKET_
     """Charging sessions of each pack: maximal runs of consecutive readings
     of the pack at one station, rack and slot whose current is above 0.5 A
     (the current rule; a missing current reads as 0).  A reading elsewhere or
-    below the threshold ends the session.  Per session: start and end time,
+    below the threshold ends the session.  Per session: start time and the
+    first reading's ``seq`` (readings can share a timestamp), end time,
     readings, SOC at start and end and its gain, and mean current."""
     rows = history.filter(is_loose_slot(F.col("topic"))).withColumn(
         "_v", J.parse(F.col("payload"), ("bms_id", "soc", "bms_i"))
@@ -251,6 +252,7 @@ def pack_charge_sessions(history: DataFrame, bucket_s: int | None = PACK_BUCKET_
     runs = x.groupBy("bms_id", "run").agg(
         F.first("state").alias("state"),
         F.min("created_at").alias("started_at"),
+        F.min_by("seq", rank).alias("first_seq"),
         F.max("created_at").alias("ended_at"),
         F.count(F.lit(1)).alias("readings"),
         F.min_by("soc", rank).alias("soc_start"),
@@ -263,6 +265,7 @@ def pack_charge_sessions(history: DataFrame, bucket_s: int | None = PACK_BUCKET_
         "state.dcu_id",
         "state.slot_id",
         "started_at",
+        "first_seq",
         "ended_at",
         "readings",
         "soc_start",

@@ -110,7 +110,8 @@ f AS (
   FROM v WINDOW w AS (PARTITION BY bms_id ORDER BY created_at, seq, station_id)),
 r AS (SELECT *, sum(new_run) OVER (PARTITION BY bms_id ORDER BY created_at, seq, station_id ROWS UNBOUNDED PRECEDING) AS run FROM f)
 SELECT bms_id, any_value(station_id) AS station_id, any_value(dcu_id) AS dcu_id, any_value(slot_id) AS slot_id,
-       min(created_at) AS started_at, max(created_at) AS ended_at, count(*) AS readings,
+       min(created_at) AS started_at, arg_min(seq, (created_at, seq, station_id)) AS first_seq,
+       max(created_at) AS ended_at, count(*) AS readings,
        arg_min_null(soc, (created_at, seq, station_id)) AS soc_start, arg_max_null(soc, (created_at, seq, station_id)) AS soc_end,
        arg_max_null(soc, (created_at, seq, station_id)) - arg_min_null(soc, (created_at, seq, station_id)) AS soc_gained,
        avg(bms_i) AS mean_current_a
