@@ -13,7 +13,7 @@ from swapyard.streaming import folds
 from tests.conftest import history_df
 
 # Meter packets of one station around midnight (seconds after 23:59:50).
-H1 = [
+MIDNIGHT_METER = [
     (0, '{"p_total":36000,"energy":0}'),
     (2, '{"p_total":72000,"energy":10}'),
     (7, '{"p_total":18000,"energy":50}'),
@@ -23,29 +23,29 @@ H1 = [
     (15, '{"p_total":-36000,"energy":80}'),
     (16, '{"p_total":0,"energy":80}'),
 ]
-H1_GATED = [0, 0.02, 0.02, 0.04, 0.04, 0.04, 0.07, 0.06]
-H1_DIFF = [0, 0.01, -0.03, -0.02, 0.04, -0.03, -0.01, -0.02]
-H1_UNGATED = [0, 0.02, 0.12, 0.14, 0.14, 0.14, 0.17, 0.16]
+MIDNIGHT_GATED = [0, 0.02, 0.02, 0.04, 0.04, 0.04, 0.07, 0.06]
+MIDNIGHT_DIFF = [0, 0.01, -0.03, -0.02, 0.04, -0.03, -0.01, -0.02]
+MIDNIGHT_UNGATED = [0, 0.02, 0.12, 0.14, 0.14, 0.14, 0.17, 0.16]
 
 
-def _h1(spark):
-    return history_df(spark, [(t, "SMN/EDU", p) for t, p in H1])
+def _midnight_meter(spark):
+    return history_df(spark, [(t, "SMN/EDU", p) for t, p in MIDNIGHT_METER])
 
 
 @pytest.mark.parametrize("bucket_s", [1, 3, 600, 86400])
 def test_gated_hand_case_any_bucket(spark, bucket_s):
-    rows = energy.gated_energy(_h1(spark), bucket_s=bucket_s).orderBy("seq").collect()
-    assert [r.sw_kwh for r in rows] == pytest.approx(H1_GATED)
-    assert [r.energy_difference for r in rows] == pytest.approx(H1_DIFF)
+    rows = energy.gated_energy(_midnight_meter(spark), bucket_s=bucket_s).orderBy("seq").collect()
+    assert [r.sw_kwh for r in rows] == pytest.approx(MIDNIGHT_GATED)
+    assert [r.energy_difference for r in rows] == pytest.approx(MIDNIGHT_DIFF)
 
 
 def test_ungated_hand_case(spark):
-    rows = energy.ungated_energy(_h1(spark), bucket_s=2).orderBy("seq").collect()
-    assert [r.sw_kwh for r in rows] == pytest.approx(H1_UNGATED)
+    rows = energy.ungated_energy(_midnight_meter(spark), bucket_s=2).orderBy("seq").collect()
+    assert [r.sw_kwh for r in rows] == pytest.approx(MIDNIGHT_UNGATED)
 
 
 def test_closing_and_daily_balance(spark):
-    rows = energy.daily_energy_balance(_h1(spark)).orderBy("event_date").collect()
+    rows = energy.daily_energy_balance(_midnight_meter(spark)).orderBy("event_date").collect()
     assert [r.hw_close_kwh for r in rows] == pytest.approx([0.05, 0.08])
     assert [r.sw_close_kwh for r in rows] == pytest.approx([0.02, 0.06])
     assert [r.sw_added_kwh for r in rows] == pytest.approx([0.02, 0.04])
@@ -155,9 +155,9 @@ def test_stream_batch_twin_flags_late(spark):
 def test_sized_buckets_split_a_hot_station(spark):
     from swapyard.operators.sequence import sized_buckets
 
-    h = _h1(spark)
+    h = _midnight_meter(spark)
     m = energy.meter_readings(h)
     sized, bucket = sized_buckets(m, ["station_id"], F.unix_micros(F.col("created_at")), target_rows=3)
     assert sized.select(bucket.alias("b")).distinct().count() >= 3
     rows = energy.integrate_power(m, target_rows=2).orderBy("seq").collect()
-    assert [round(r.total_kwh, 6) for r in rows] == pytest.approx(H1_GATED)
+    assert [round(r.total_kwh, 6) for r in rows] == pytest.approx(MIDNIGHT_GATED)

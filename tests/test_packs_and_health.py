@@ -18,11 +18,11 @@ def _analytics(spark, rows):
     return spark.createDataFrame(data, SA_DDL)
 
 
-H6 = [("B", 40.0, 99.0, 90.0), ("A", 10.0, 97.0, None), ("B", 80.0, 98.0, float("nan")), ("B", 70.0, None, 94.0), ("Unknown", 1.0, 1.0, 1.0), ("", 1.0, 1.0, 1.0), (None, 1.0, 1.0, 1.0)]
+PACK_READINGS = [("B", 40.0, 99.0, 90.0), ("A", 10.0, 97.0, None), ("B", 80.0, 98.0, float("nan")), ("B", 70.0, None, 94.0), ("Unknown", 1.0, 1.0, 1.0), ("", 1.0, 1.0, 1.0), (None, 1.0, 1.0, 1.0)]
 
 
 def test_valid_ids_and_summary(spark):
-    sa = _analytics(spark, H6)
+    sa = _analytics(spark, PACK_READINGS)
     assert [r.bms_id for r in packs.valid_pack_ids(sa).orderBy("rank").collect()] == ["B", "A"]
     got = {r.bms_id: (r.max_soc, r.last_soh, r.mean_efficiency) for r in packs.pack_summary(sa).collect()}
     assert got == {"B": (80.0, None, 92.0), "A": (10.0, 97.0, None)}
