@@ -99,6 +99,7 @@ def kind(v: Column, key: str) -> Column:
 
 
 def is_missing(v: Column, key: str) -> Column:
+    """The key is absent (JSON null counts as present)."""
     return field(v, key).isNull()
 
 

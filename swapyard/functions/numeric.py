@@ -23,4 +23,5 @@ def to_kilo(col: Column) -> Column:
 
 
 def seconds_to_hours(col: Column) -> Column:
+    """Seconds to hours."""
     return col / F.lit(3600.0)

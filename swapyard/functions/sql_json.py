@@ -24,10 +24,12 @@ def jtype(p: str, key: str) -> str:
 
 
 def text_of(p: str, key: str) -> str:
+    """Text of the value (strings unquoted, numbers as written)."""
     return f"json_extract_string({value(p, key)}, '$')"
 
 
 def number(p: str, key: str) -> str:
+    """Double of a JSON number or a string holding a finite decimal number; NULL otherwise."""
     t = jtype(p, key)
     s = text_of(p, key)
     raw = (
@@ -38,10 +40,13 @@ def number(p: str, key: str) -> str:
 
 
 def number_or(p: str, key: str, default: float) -> str:
+    """``number`` with ``default`` when the key is missing."""
     return f"(CASE WHEN {jtype(p, key)} IS NULL THEN {float(default)!r} ELSE {number(p, key)} END)"
 
 
 def first_present(p: str, keys, default: float) -> str:
+    """Number under the first key present and not null, else ``default``; a non-numeric
+    value stops the chain as NULL."""
     branches = " ".join(
         f"WHEN {jtype(p, k)} IS NOT NULL AND {jtype(p, k)} <> 'NULL' THEN {number(p, k)}" for k in keys
     )
@@ -49,6 +54,7 @@ def first_present(p: str, keys, default: float) -> str:
 
 
 def whole_number(p: str, key: str) -> str:
+    """Integer part of a JSON number, or a string of decimal digits; NULL otherwise."""
     t = jtype(p, key)
     s = text_of(p, key)
     return (
@@ -63,14 +69,17 @@ def present(p: str, key: str) -> str:
 
 
 def string(p: str, key: str) -> str:
+    """Value of a JSON string; NULL for other kinds."""
     return f"(CASE WHEN {jtype(p, key)} = 'VARCHAR' THEN {text_of(p, key)} END)"
 
 
 def scalar_text(p: str, key: str) -> str:
+    """Text of any value that is not JSON null."""
     return f"(CASE WHEN {jtype(p, key)} <> 'NULL' THEN {text_of(p, key)} END)"
 
 
 def is_one(p: str, key: str) -> str:
+    """The value is the JSON number 1 or JSON true."""
     t = jtype(p, key)
     s = text_of(p, key)
     return (
@@ -80,4 +89,5 @@ def is_one(p: str, key: str) -> str:
 
 
 def utc_date(ts: str) -> str:
+    """UTC calendar date of a timestamp."""
     return f"CAST(timezone('UTC', {ts}) AS DATE)"

@@ -61,10 +61,12 @@ def topic_kind(topic: Column) -> Column:
 
 
 def is_meter(topic: Column) -> Column:
+    """Topic is exactly the meter topic."""
     return topic == METER_TOPIC
 
 
 def is_heartbeat(topic: Column) -> Column:
+    """Topic is exactly the heartbeat topic."""
     return topic == HEARTBEAT_TOPIC
 
 
@@ -75,6 +77,7 @@ def is_loose_slot(topic: Column) -> Column:
 
 
 def is_strict_slot(topic: Column) -> Column:
+    """Topic matches ``SMN/DCU/%/SLOT/%``."""
     return topic.like(STRICT_SLOT_PATTERN)
 
 

@@ -32,6 +32,7 @@ def _meter_rows(history: DataFrame, day=None, keys=J.METER_KEYS) -> DataFrame:
 
 
 def load_kw(v: Column) -> Column:
+    """Load in kW by the station page's rule (``p_total``, else ``active_load``, else 0)."""
     return J.first_present_number(v, ["p_total", "active_load"], 0.0) / F.lit(1000.0)
 
 
@@ -109,6 +110,7 @@ def power_source(v: Column) -> Column:
 
 
 def power_source_history(history: DataFrame, day=None) -> DataFrame:
+    """Generator or grid for every meter row (of one day, or all)."""
     return _meter_rows(history, day, ("gen1_mask", "gen2_mask")).select("station_id", "seq", "created_at", power_source(F.col("_v")).alias("power_source"))
 
 

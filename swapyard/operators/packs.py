@@ -91,6 +91,7 @@ def valid_pack_ids(slot_analytics: DataFrame, day=None) -> DataFrame:
 
 
 def pack_timeline(slot_analytics: DataFrame, bms_id: str, day=None) -> DataFrame:
+    """One pack's slot analytics readings in time order, copies kept."""
     rows = on_utc_day_ts(slot_analytics, day).filter(F.col("bms_id") == F.lit(bms_id))
     return rows.select(
         "station_id", "seq", "created_at", "dcu_id", "slot_id", "soc", "bms_v", "bms_i", "soh", "instantaneous_slot_efficiency"

@@ -127,10 +127,12 @@ def by_seq(col: str = "seq", width: int | None = None, target_rows: int = DEFAUL
 
 
 def time_bucket_of(col: str, bucket_s: int = DEFAULT_BUCKET_S) -> Column:
+    """Fixed-width time bucket index of a timestamp column."""
     return F.floor(F.unix_micros(F.col(col)) / F.lit(bucket_s * MICROS_PER_SECOND))
 
 
 def seq_bucket_of(col: str = "seq", width: int = DEFAULT_SEQ_BUCKET) -> Column:
+    """Fixed-width range index of a ``seq`` column."""
     return F.floor(F.col(col) / F.lit(width))
 
 

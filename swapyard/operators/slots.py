@@ -27,6 +27,7 @@ NEWEST = ("created_at", "seq")
 
 
 def status_state(status: Column) -> Column:
+    """Slot state from the status text: fault, charging or standby."""
     return (
         F.when(status.contains("FAULT"), F.lit("fault"))
         .when(status.contains("CHARGING"), F.lit("charging"))
@@ -35,10 +36,12 @@ def status_state(status: Column) -> Column:
 
 
 def current_state(bms_i: Column, threshold: float = CHARGING_CURRENT_A) -> Column:
+    """Slot state from the current: charging above the threshold, else standby."""
     return F.when(bms_i > F.lit(threshold), F.lit("charging")).otherwise(F.lit("standby"))
 
 
 def route_topics(history: DataFrame) -> DataFrame:
+    """Topic kind and strict slot match of every stored row."""
     topic = F.col("topic")
     return history.select("station_id", "seq", "topic", topic_kind(topic).alias("kind"), is_strict_slot(topic).alias("strict_slot"))
 
@@ -51,6 +54,7 @@ def slot_rows(history: DataFrame) -> DataFrame:
 
 
 def parse_slot_address(history: DataFrame) -> DataFrame:
+    """Rack and slot numbers of every stored slot row."""
     return slot_rows(history).select("station_id", "seq", "topic", "dcu_id", "slot_id")
 
 
@@ -70,6 +74,7 @@ def slot_state_history(history: DataFrame) -> DataFrame:
 
 
 def slot_state_mix_daily(history: DataFrame) -> DataFrame:
+    """Slot readings per status-text state, and those charging by current, per station-day."""
     s = slot_state_history(history)
     return s.groupBy("station_id", "event_date").agg(
         F.count(F.lit(1)).alias("readings"),

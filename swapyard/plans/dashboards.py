@@ -73,5 +73,6 @@ def control_room_live(live_state: DataFrame, stations: DataFrame) -> Page:
 
 
 def write_side_outputs(page: Page, folder: str) -> None:
+    """Write each side table of a page under ``folder``."""
     for name, df in page.sides.items():
         df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{name}")

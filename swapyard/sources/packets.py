@@ -79,6 +79,7 @@ def decode_packets(packets: DataFrame) -> DataFrame:
 
 
 def decoded_columns(decoded: DataFrame) -> DataFrame:
+    """The decoded packet columns, without the raw bytes."""
     return decoded.select("station_id", "seq", "received_at", "topic", "accepted", "reason", "payload")
 
 

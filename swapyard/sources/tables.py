@@ -11,6 +11,7 @@ from swapyard.sources import schemas
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of table ``name`` in a tables folder."""
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
@@ -26,10 +27,12 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The station list."""
     return read_table(spark, tables_dir, "stations")
 
 
 def read_slot_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flat slot analytics readings."""
     return read_table(spark, tables_dir, "slot_analytics")
 
 

@@ -27,6 +27,7 @@ GATED_STATE = ("last_seq", "max_meter_t", "has_last", "last_t", "last_p", "total
 
 
 def gated_initial() -> dict:
+    """State of a station before its first packet."""
     return {"last_seq": None, "max_meter_t": NO_TIME, "has_last": False, "last_t": 0, "last_p": 0.0, "total_wus": 0.0}
 
 
@@ -74,6 +75,7 @@ UPTIME_STATE = ("last_seq", "uptime")
 
 
 def uptime_initial() -> dict:
+    """State of a station before its first packet: uptime 0."""
     return {"last_seq": None, "uptime": 0}
 
 
@@ -98,6 +100,7 @@ COUNTER_STATE = ("last_seq", "received", "accepted", "rejected", "last_t")
 
 
 def counters_initial() -> dict:
+    """Counters of a station before its first packet."""
     return {"last_seq": None, "received": 0, "accepted": 0, "rejected": 0, "last_t": NO_TIME}
 
 
@@ -130,6 +133,7 @@ WATCH_STATE = ("packets", "last_t", "reported")
 
 
 def watchdog_initial() -> dict:
+    """Watchdog state of a station before its first packet."""
     return {"packets": 0, "last_t": NO_TIME, "reported": 0}
 
 

@@ -75,6 +75,7 @@ def combined_ingest(
 
 
 def gated_energy_stream(spark, landing, folders: Folders, trigger, max_gap_s=DEFAULT_MAX_GAP_S, max_files_per_trigger=None):
+    """Gated energy per meter packet, appended to ``gated_energy``."""
     ship_to_executors(spark)
     packets = jobs.packet_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
     return [
@@ -85,6 +86,7 @@ def gated_energy_stream(spark, landing, folders: Folders, trigger, max_gap_s=DEF
 
 
 def uptime_energy_stream(spark, landing, folders: Folders, trigger, max_files_per_trigger=None):
+    """Uptime-based energy per meter packet, appended to ``uptime_energy``."""
     ship_to_executors(spark)
     packets = jobs.packet_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
     return [
@@ -95,18 +97,21 @@ def uptime_energy_stream(spark, landing, folders: Folders, trigger, max_files_pe
 
 
 def live_state_stream(spark, landing, folders: Folders, trigger=None, max_files_per_trigger=None):
+    """The live state snapshot ``live_state``, rewritten every 2 seconds by default."""
     ship_to_executors(spark)
     packets = jobs.packet_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
     return [jobs.start_live_state(packets, folders.out("live_state"), folders.checkpoint("live_state"), trigger)]
 
 
 def ingest_health_stream(spark, landing, folders: Folders, trigger, max_files_per_trigger=None):
+    """Per-station counter changes appended to ``ingest_counters``; the newest row per station is current."""
     ship_to_executors(spark)
     changes = jobs.ingest_counters(spark, landing, max_files_per_trigger=max_files_per_trigger)
     return [jobs.start_to_parquet(changes, folders.out("ingest_counters"), folders.checkpoint("ingest_counters"), trigger)]
 
 
 def watchdog_stream(spark, landing, folders: Folders, trigger=None, interval_s=jobs.WATCHDOG_INTERVAL_S, max_files_per_trigger=None):
+    """Watchdog reports appended to ``watchdog``, every 30 s of silence per station in service mode."""
     ship_to_executors(spark)
     catch_up = bool(trigger and (trigger.get("availableNow") or trigger.get("once")))
     reports = jobs.watchdog(spark, landing, interval_s, max_files_per_trigger=max_files_per_trigger, timeouts=not catch_up)
