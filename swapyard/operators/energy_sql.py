@@ -90,3 +90,14 @@ c AS (
 SELECT station_id, seq, created_at, uptime_s, round(p / 1000 * (uptime_s / 3600), 4) AS kwh
 FROM c WHERE is_meter
 """
+
+STORED_ENERGY_AUDIT = _integrated(True) + f"""
+, d AS (
+  SELECT s.station_id, s.event_date, round(s.total, 4) AS sw_kwh, {number('h.payload', 'sw_calculated_energy')} AS stored
+  FROM s JOIN telemetry_history h USING (station_id, seq))
+SELECT station_id, event_date, count(*) AS rows, count(stored) AS with_stored,
+       count(*) FILTER (WHERE abs(stored - sw_kwh) <= 0.0001 + 1e-9) AS matching,
+       max(abs(stored - sw_kwh)) AS max_abs_diff
+FROM d GROUP BY station_id, event_date
+"""
+
