@@ -4,6 +4,11 @@ landing folder.
 ``trigger`` is any ``DataStreamWriter.trigger`` keyword set:
 ``{"processingTime": "10 seconds"}`` for a service, ``{"availableNow": True}``
 to process what has landed and stop.
+
+Each micro-batch takes at most ``max_files_per_trigger`` landed files
+(``MAX_FILES_PER_TRIGGER`` by default), so catching up on a backlog runs as
+many bounded micro-batches rather than one that holds a busy station's whole
+backlog in one task.
 """
 
 from __future__ import annotations
@@ -17,6 +22,8 @@ from swapyard.operators.energy import DEFAULT_MAX_GAP_S
 from swapyard.session import ship_to_executors
 from swapyard.streaming import jobs
 
+MAX_FILES_PER_TRIGGER = 64
+
 
 @dataclass
 class Folders:
@@ -37,7 +44,7 @@ def logger_ingest(
     folders: Folders,
     trigger: dict,
     max_gap_s: float = DEFAULT_MAX_GAP_S,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
 ) -> list[StreamingQuery]:
     """The logger: accepted packets with gated energy on meter payloads are
     appended to ``history`` (partitioned by ``event_date``); rejected packets
@@ -55,7 +62,7 @@ def logger_ingest(
 
 
 def combined_ingest(
-    spark: SparkSession, landing: str, folders: Folders, trigger: dict, max_files_per_trigger: int | None = None
+    spark: SparkSession, landing: str, folders: Folders, trigger: dict, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
 ) -> list[StreamingQuery]:
     """The second dashboard's ingest: history with uptime-based energy on
     meter payloads, the rejected packets with their reason, and the raw
@@ -74,7 +81,7 @@ def combined_ingest(
     return [history, rejected, live]
 
 
-def gated_energy_stream(spark, landing, folders: Folders, trigger, max_gap_s=DEFAULT_MAX_GAP_S, max_files_per_trigger=None):
+def gated_energy_stream(spark, landing, folders: Folders, trigger, max_gap_s=DEFAULT_MAX_GAP_S, max_files_per_trigger=MAX_FILES_PER_TRIGGER):
     """Gated energy per meter packet, appended to ``gated_energy``."""
     ship_to_executors(spark)
     packets = jobs.packet_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
@@ -85,7 +92,7 @@ def gated_energy_stream(spark, landing, folders: Folders, trigger, max_gap_s=DEF
     ]
 
 
-def uptime_energy_stream(spark, landing, folders: Folders, trigger, max_files_per_trigger=None):
+def uptime_energy_stream(spark, landing, folders: Folders, trigger, max_files_per_trigger=MAX_FILES_PER_TRIGGER):
     """Uptime-based energy per meter packet, appended to ``uptime_energy``."""
     ship_to_executors(spark)
     packets = jobs.packet_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
@@ -96,21 +103,21 @@ def uptime_energy_stream(spark, landing, folders: Folders, trigger, max_files_pe
     ]
 
 
-def live_state_stream(spark, landing, folders: Folders, trigger=None, max_files_per_trigger=None):
+def live_state_stream(spark, landing, folders: Folders, trigger=None, max_files_per_trigger=MAX_FILES_PER_TRIGGER):
     """The live state snapshot ``live_state``, rewritten every 2 seconds by default."""
     ship_to_executors(spark)
     packets = jobs.packet_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
     return [jobs.start_live_state(packets, folders.out("live_state"), folders.checkpoint("live_state"), trigger)]
 
 
-def ingest_health_stream(spark, landing, folders: Folders, trigger, max_files_per_trigger=None):
+def ingest_health_stream(spark, landing, folders: Folders, trigger, max_files_per_trigger=MAX_FILES_PER_TRIGGER):
     """Per-station counter changes appended to ``ingest_counters``; the newest row per station is current."""
     ship_to_executors(spark)
     changes = jobs.ingest_counters(spark, landing, max_files_per_trigger=max_files_per_trigger)
     return [jobs.start_to_parquet(changes, folders.out("ingest_counters"), folders.checkpoint("ingest_counters"), trigger)]
 
 
-def watchdog_stream(spark, landing, folders: Folders, trigger=None, interval_s=jobs.WATCHDOG_INTERVAL_S, max_files_per_trigger=None):
+def watchdog_stream(spark, landing, folders: Folders, trigger=None, interval_s=jobs.WATCHDOG_INTERVAL_S, max_files_per_trigger=MAX_FILES_PER_TRIGGER):
     """Watchdog reports appended to ``watchdog``, every 30 s of silence per station in service mode."""
     ship_to_executors(spark)
     catch_up = bool(trigger and (trigger.get("availableNow") or trigger.get("once")))
