@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from swapyard.operators import live, slots
 from tests.conftest import history_df
@@ -99,3 +100,34 @@ def test_stored_software_variant_and_last_row(spark):
     assert (live_kwh, stored_kwh) == (2.0, 7.25)
     newest = last_row(h, ["station_id", "topic"]).orderBy("topic").collect()
     assert [(r.topic, r.seq) for r in newest] == [("SMN/EDU", 3), ("SMN/HEARTBEAT", 2)]
+
+
+def _python_address(topic):
+    """Rack and slot by the parsing rule, stated in plain Python."""
+    import re
+
+    parts = topic.split("/")
+
+    def part(i):
+        if i < len(parts) and re.fullmatch(r"[+-]?[0-9]+", parts[i]):
+            v = int(parts[i])
+            return v if -(2**31) <= v < 2**31 else None
+        return None
+
+    return part(2), part(4)
+
+
+def test_slot_address_matches_python_rule(spark):
+    import random
+
+    rnd = random.Random(5)
+    pieces = ["SMN", "DCU", "SLOT", "1", "01", "007", "12", "13", "-3", "+4", "R2", "", "x1", "99999999999", "ALARM", "0"]
+    topics = set()
+    while len(topics) < 400:
+        topics.add("/".join(rnd.choice(pieces) for _ in range(rnd.randrange(1, 7))) + ("SLOT" if rnd.random() < 0.3 else ""))
+    from swapyard.functions.topics import slot_address
+
+    df = spark.createDataFrame([(t,) for t in sorted(topics)], "topic string")
+    rack, slot = slot_address(F.col("topic"))
+    got = {r.topic: (r.rack, r.slot) for r in df.select("topic", rack.alias("rack"), slot.alias("slot")).collect()}
+    assert got == {t: _python_address(t) for t in topics}
