@@ -5,6 +5,7 @@ import os
 from collections import defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 
 from swapyard.plans import jobs
 from tests.conftest import data_dir
@@ -20,8 +21,9 @@ def _num(v):
     return None
 
 
-def test_pairs_match_brute_force(spark):
-    rows = pq.read_table(os.path.join(data_dir("sf0.01"), "telemetry_history.parquet")).to_pylist()
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_pairs_match_brute_force(spark, scale):
+    rows = pq.read_table(os.path.join(data_dir(scale), "telemetry_history.parquet")).to_pylist()
     by_station = defaultdict(list)
     for r in rows:
         if r["topic"] == "SMN/EDU":
@@ -38,5 +40,7 @@ def test_pairs_match_brute_force(spark):
                 if a[2] == b[2]:
                     first, second = (a, b) if a[1] < b[1] else (b, a)
                     want.add((station, first[1], second[1], first[3], second[3]))
-    got = {(r.station_id, r.first_seq, r.second_seq, r.first_sw, r.second_sw) for r in jobs.double_stored_packets(spark, data_dir("sf0.01")).collect()}
+    got = [(r.station_id, r.first_seq, r.second_seq, r.first_sw, r.second_sw) for r in jobs.double_stored_packets(spark, data_dir(scale)).collect()]
+    assert len(got) == len(set(got))
+    got = set(got)
     assert got == want
