@@ -91,3 +91,15 @@ def test_recompute_in_place_is_idempotent(spark, tmp_path):
             assert (got is None) == (want[k] is None)
             if got is not None:
                 assert abs(got - want[k]) < 1e-9
+
+
+def test_subscription_filter_reaches_the_scan(spark):
+    plan = _plan(jobs.read_packets(spark, data_dir("sf0.001")))
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
+    assert "StringStartsWith(topic,SMN/)" in scan and "EqualTo(topic,SMN)" in scan
+
+
+def test_payload_parse_reads_only_needed_keys(spark):
+    plan = _plan(jobs.station_history(spark, data_dir("sf0.001")))
+    parse = [line for line in plan.splitlines() if "from_json" in line][0]
+    assert "p_total" in parse and "hw_energy" in parse and "bms_id" not in parse and "uptime" not in parse
