@@ -69,3 +69,9 @@ def test_logger_health_hand_case(spark):
     # by coincidence of numbering, so the stored count is 3.
     r = health.logger_health(p, h, T0 + dt.timedelta(seconds=120)).first()
     assert (r.received, r.stored, r.backlog, r.age_s) == (4, 3, 0, 20.0)
+
+
+def test_approx_distinct_is_zero_without_valid_ids(spark):
+    # Made-up readings whose ids are all placeholders.
+    rows = [("Unknown", 1.0, 1.0, 1.0), ("", 1.0, 1.0, 1.0), (None, 1.0, 1.0, 1.0)]
+    assert packs.approx_distinct_packs_daily(_analytics(spark, rows)).first().packs == 0
