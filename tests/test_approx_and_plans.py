@@ -103,3 +103,21 @@ def test_payload_parse_reads_only_needed_keys(spark):
     plan = _plan(jobs.station_history(spark, data_dir("sf0.001")))
     parse = [line for line in plan.splitlines() if "from_json" in line][0]
     assert "p_total" in parse and "hw_energy" in parse and "bms_id" not in parse and "uptime" not in parse
+
+
+def test_no_cartesian_or_python_in_any_batch_job(spark):
+    import inspect
+
+    writers = {"decode_packets", "replay_ingest_batch", "station_dashboard_live", "station_dashboard_history", "archive_explorer"}
+    names = [
+        n
+        for n, f in inspect.getmembers(jobs, inspect.isfunction)
+        if not n.startswith("_") and f.__module__ == jobs.__name__ and list(inspect.signature(f).parameters) == ["spark", "tables_dir"]
+    ]
+    assert len(names) > 50
+    for n in names:
+        if n in writers:
+            continue
+        plan = _plan(getattr(jobs, n)(spark, data_dir("sf0.001")))
+        for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "ArrowEvalPython", "BatchEvalPython"):
+            assert bad not in plan, (n, bad)
