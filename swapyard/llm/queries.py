@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swapyard.llm import chat, decontaminate, exact_dedup, language, licenses, links, packing, quality, simhash
+from swapyard.llm import chat, decontaminate, exact_dedup, language, licenses, links, packing, passages, quality, simhash
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -86,3 +86,8 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices in all documents."""
     return licenses.licenses(table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of documents that stand in an earlier document too."""
+    return passages.shared_passages(table(spark, tables_dir, "documents"))
