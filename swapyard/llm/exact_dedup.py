@@ -14,6 +14,7 @@ SALTS = 16
 STATE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
 }
@@ -41,8 +42,8 @@ def run_stream(landing: str, arrivals: DataFrame, checkpoint: str, out: str) ->
     """Bring the state at ``checkpoint`` up to date with all files in
     ``landing`` and append the changed entries to ``out``.  A later run with
     the same folders goes on with the files that have landed since."""
-    spark = arrivals.sparkSession.newSession()
-    for key, value in STATE.items():
+    spark, partitions = arrivals.sparkSession.newSession(), "spark.sql.shuffle.partitions"
+    for key, value in (STATE | {partitions: arrivals.sparkSession.conf.get(partitions)}).items():
         spark.conf.set(key, value)
 
     def save(changed: DataFrame, batch: int) -> None:
