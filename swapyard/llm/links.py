@@ -82,7 +82,7 @@ def page_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def url_verdicts(
-    pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", threshold: float = 0.5
+    pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", threshold: float = 0.25
 ) -> DataFrame:
     """Allow or block every page: ``page_id``, ``host``, ``path``, ``rule``,
     ``verdict`` and the host's ``trust`` and ``distrust``.

@@ -80,7 +80,9 @@ def near_links(prints: DataFrame) -> DataFrame:
     """Links ``u``, ``v`` between distinct fingerprints such that two of them
     are connected if and only if a chain of steps of at most two differing
     bits leads from one to the other."""
-    variants = _variants(prints)
+    # 64 rows come from each fingerprint, so they are spread before they are made.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    variants = _variants(prints.repartition(tasks, "fingerprint"))
     shared = variants.groupBy("signature").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(variants.join(shared, "signature"), "signatures")
     small = members.where(F.col("n") <= PAIRED).select("signature", "fingerprint")
