@@ -18,7 +18,7 @@ TOKENIZER = "word_bpe_49k.json"
 #: any worker's memory.
 GROUP = 8192
 #: Distinct words whose ids a worker remembers (about 200 bytes each).
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 ID_BYTES = 4
 CLOSING = re.compile(r"(?<=[^\W_])([.,])(?=\s|$)")
 

@@ -82,7 +82,7 @@ def near_links(prints: DataFrame) -> DataFrame:
     bits leads from one to the other."""
     # 64 rows come from each fingerprint, so they are spread before they are made.
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    variants = _variants(prints.repartition(tasks, "fingerprint"))
+    variants = _variants(prints.repartition(tasks, F.hash("fingerprint")))
     shared = variants.groupBy("signature").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(variants.join(shared, "signature"), "signatures")
     small = members.where(F.col("n") <= PAIRED).select("signature", "fingerprint")
