@@ -83,7 +83,7 @@ def is_strict_slot(topic: Column) -> Column:
 
 def _signed_int_part(parts: Column, i: int) -> Column:
     p = F.get(parts, i)
-    return F.when(p.rlike(r"^[+-]?[0-9]+$"), p.try_cast("int"))
+    return F.when(p.rlike(r"^[+-]?[0-9]+\z"), p.try_cast("int"))
 
 
 def slot_address(topic: Column) -> tuple[Column, Column]:
@@ -105,8 +105,8 @@ def canonical_slot_address(topic: Column) -> tuple[Column, Column]:
         & (F.get(parts, 0) == "SMN")
         & (F.get(parts, 1) == "DCU")
         & (F.get(parts, 3) == "SLOT")
-        & F.get(parts, 2).rlike(r"^[1-9][0-9]*$")
-        & F.get(parts, 4).rlike(r"^[1-9][0-9]*$")
+        & F.get(parts, 2).rlike(r"^[1-9][0-9]*\z")
+        & F.get(parts, 4).rlike(r"^[1-9][0-9]*\z")
     )
     return (
         F.when(ok, F.get(parts, 2).try_cast("int")),

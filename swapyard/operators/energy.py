@@ -28,17 +28,13 @@ from swapyard.functions.numeric import round_half_up
 from swapyard.functions.time import MICROS_PER_SECOND
 from swapyard.functions.topics import is_heartbeat, is_meter
 from swapyard.operators.sequence import (
-    DEFAULT_BUCKET_S as FIXED_BUCKET_S,
-    DEFAULT_TARGET_ROWS,
+    DEFAULT_BUCKET_S,
     by_seq,
     by_time,
     ordered_scan,
-    sized_buckets,
     time_bucket_of,
 )
 
-DEFAULT_BUCKET_S = None  # buckets sized from the data
-
 WUS_PER_KWH = 3.6e12  # W x microseconds in one kWh
 DEFAULT_MAX_GAP_S = 5
 
@@ -64,9 +60,7 @@ def integrate_power(
     max_gap_s: float | None = DEFAULT_MAX_GAP_S,
     ts: str = "created_at",
     keys: tuple[str, ...] = ("station_id",),
-    bucket_s: int | None = DEFAULT_BUCKET_S,
-    target_rows: int = DEFAULT_TARGET_ROWS,
-    sizing_rows: DataFrame | None = None,
+    bucket_s: int = DEFAULT_BUCKET_S,
 ) -> DataFrame:
     """Running integral of ``power_w`` per station in ``(ts, seq)`` order.
 
@@ -79,8 +73,6 @@ def integrate_power(
     The scan runs inside time buckets of each station (see
     ``swapyard.operators.sequence``); what crosses a bucket boundary is the
     last usable sample and the total so far, carried by a per-bucket summary.
-    Buckets are ``bucket_s`` seconds wide, or sized per station to about
-    ``target_rows`` rows when ``bucket_s`` is None.
     """
     keys = list(keys)
     part = keys + [_B]
@@ -96,13 +88,7 @@ def integrate_power(
     # identical, so the summary reuses the data's shuffle instead of reading
     # and parsing the input a second time.
     base = meter.filter(F.col("station_id").isNotNull() & F.col(ts).isNotNull())
-    if bucket_s:
-        bucket = time_bucket_of(ts, bucket_s)
-    else:
-        base, bucket = sized_buckets(
-            base, keys, t_us, target_rows, fallback=time_bucket_of(ts, FIXED_BUCKET_S), sizing_rows=sizing_rows
-        )
-    d = base.withColumn("_t", t_us).withColumn(_B, bucket).repartition(*[F.col(c) for c in part])
+    d = base.withColumn("_t", t_us).withColumn(_B, time_bucket_of(ts, bucket_s)).repartition(*[F.col(c) for c in part])
     w = Window.partitionBy(*part).orderBy(F.col(ts), F.col("seq"))
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -151,21 +137,21 @@ def energy_fields(integrated: DataFrame) -> DataFrame:
     )
 
 
-def gated_energy(history: DataFrame, max_gap_s: float = DEFAULT_MAX_GAP_S, bucket_s: int | None = DEFAULT_BUCKET_S) -> DataFrame:
+def gated_energy(history: DataFrame, max_gap_s: float = DEFAULT_MAX_GAP_S, bucket_s: int = DEFAULT_BUCKET_S) -> DataFrame:
     """Gap-gated software energy of every meter row over each station's whole
     history: ``station_id, seq, created_at, sw_kwh, energy_difference``."""
     out = energy_fields(integrate_power(meter_readings(history), max_gap_s, bucket_s=bucket_s))
     return out.select("station_id", "seq", "created_at", "sw_kwh", "energy_difference")
 
 
-def ungated_energy(history: DataFrame, bucket_s: int | None = DEFAULT_BUCKET_S) -> DataFrame:
+def ungated_energy(history: DataFrame, bucket_s: int = DEFAULT_BUCKET_S) -> DataFrame:
     """Software energy with no gap limit: ``station_id, seq, created_at, sw_kwh``."""
     out = integrate_power(meter_readings(history), None, bucket_s=bucket_s)
     return out.select("station_id", "seq", "created_at", round_half_up(F.col("total_kwh"), 4).alias("sw_kwh"))
 
 
 def station_energy_totals(
-    history: DataFrame, max_gap_s: float = DEFAULT_MAX_GAP_S, bucket_s: int | None = DEFAULT_BUCKET_S
+    history: DataFrame, max_gap_s: float = DEFAULT_MAX_GAP_S, bucket_s: int = DEFAULT_BUCKET_S
 ) -> DataFrame:
     """Whole-history gated total per station with row and interval counts."""
     x = integrate_power(meter_readings(history), max_gap_s, bucket_s=bucket_s)
@@ -187,7 +173,7 @@ def raw_energy_kwh(v: Column) -> Column:
 
 
 def daily_energy_balance(
-    history: DataFrame, max_gap_s: float = DEFAULT_MAX_GAP_S, bucket_s: int | None = DEFAULT_BUCKET_S
+    history: DataFrame, max_gap_s: float = DEFAULT_MAX_GAP_S, bucket_s: int = DEFAULT_BUCKET_S
 ) -> DataFrame:
     """Per station and UTC day: gated energy added that day, its closing total,
     the hardware register's opening, closing and change, and the stored
@@ -215,7 +201,7 @@ def daily_energy_balance(
 
 
 def stored_energy_audit(
-    history: DataFrame, max_gap_s: float = DEFAULT_MAX_GAP_S, bucket_s: int | None = DEFAULT_BUCKET_S, tolerance: float = 1e-4
+    history: DataFrame, max_gap_s: float = DEFAULT_MAX_GAP_S, bucket_s: int = DEFAULT_BUCKET_S, tolerance: float = 1e-4
 ) -> DataFrame:
     """Stored ``sw_calculated_energy`` against the recomputed gated value, per
     station and day: rows, rows with a stored value, rows agreeing within
@@ -265,7 +251,7 @@ def uptime_state(history: DataFrame) -> DataFrame:
 
 
 def uptime_energy(
-    history: DataFrame, ts: str = "created_at", bucket_s: int | None = DEFAULT_BUCKET_S, landing_order: bool = False
+    history: DataFrame, ts: str = "created_at", bucket_s: int = DEFAULT_BUCKET_S, landing_order: bool = False
 ) -> DataFrame:
     """Per meter row: the uptime in force (latest heartbeat before it, 0 at
     first) and ``kwh = round4(p_total/1000 * uptime/3600)``.  Not cumulative.
@@ -290,7 +276,7 @@ def uptime_energy(
 
 
 def gated_energy_in_landing_order(
-    meter_packets: DataFrame, max_gap_s: float = DEFAULT_MAX_GAP_S, bucket_s: int | None = DEFAULT_BUCKET_S
+    meter_packets: DataFrame, max_gap_s: float = DEFAULT_MAX_GAP_S, bucket_s: int = DEFAULT_BUCKET_S
 ) -> DataFrame:
     """Gated energy as a stream computes it, over a batch of accepted meter
     packets (one row per packet, with ``payload``).

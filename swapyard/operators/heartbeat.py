@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from swapyard.functions import json as J
 from swapyard.functions.topics import is_heartbeat
-from swapyard.operators.sequence import by_time, ordered_scan
+from swapyard.operators.sequence import DEFAULT_BUCKET_S, by_time, ordered_scan
 
-DEFAULT_BUCKET_S = None  # buckets sized from the data
 
 
-def heartbeat_reboots(history: DataFrame, bucket_s: int | None = DEFAULT_BUCKET_S) -> DataFrame:
+def heartbeat_reboots(history: DataFrame, bucket_s: int = DEFAULT_BUCKET_S) -> DataFrame:
     """Heartbeats whose uptime is below the previous valid heartbeat's uptime,
     with the boot time they imply."""
     hb = (
@@ -28,11 +27,11 @@ def heartbeat_reboots(history: DataFrame, bucket_s: int | None = DEFAULT_BUCKET_
         "created_at",
         F.col("prev_uptime_s").alias("previous_uptime_s"),
         "uptime_s",
-        F.timestamp_micros(F.unix_micros(F.col("created_at")) - F.col("uptime_s") * F.lit(1_000_000)).alias("boot_at"),
+        F.timestamp_micros(F.try_subtract(F.unix_micros(F.col("created_at")), F.try_multiply(F.col("uptime_s"), F.lit(1_000_000)))).alias("boot_at"),
     )
 
 
-def heartbeat_status_changes(history: DataFrame, bucket_s: int | None = DEFAULT_BUCKET_S) -> DataFrame:
+def heartbeat_status_changes(history: DataFrame, bucket_s: int = DEFAULT_BUCKET_S) -> DataFrame:
     """Each station's first heartbeat and every change of its system status
     (``OFFLINE`` when the key is missing or not text)."""
     hb = history.filter(is_heartbeat(F.col("topic"))).select(

@@ -19,9 +19,8 @@ from swapyard.functions import json as J
 from swapyard.functions.time import seconds_between, utc_hour
 from swapyard.functions.topics import is_meter
 from swapyard.operators.energy import raw_energy_kwh
-from swapyard.operators.sequence import by_time, ordered_scan
+from swapyard.operators.sequence import DEFAULT_BUCKET_S, by_time, ordered_scan
 
-DEFAULT_BUCKET_S = None  # buckets sized from the data
 from swapyard.sources.tables import on_day
 
 SERIES_ORDER = ("station_id", "created_at", "seq")
@@ -114,7 +113,7 @@ def power_source_history(history: DataFrame, day=None) -> DataFrame:
     return _meter_rows(history, day, ("gen1_mask", "gen2_mask")).select("station_id", "seq", "created_at", power_source(F.col("_v")).alias("power_source"))
 
 
-def meter_outages(history: DataFrame, min_gap_s: float = 5.0, bucket_s: int | None = DEFAULT_BUCKET_S) -> DataFrame:
+def meter_outages(history: DataFrame, min_gap_s: float = 5.0, bucket_s: int = DEFAULT_BUCKET_S) -> DataFrame:
     """Every gap of at least ``min_gap_s`` seconds between consecutive meter
     rows of a station, whatever their payloads."""
     m = history.filter(is_meter(F.col("topic"))).select("station_id", "seq", "created_at")
@@ -130,7 +129,7 @@ def meter_outages(history: DataFrame, min_gap_s: float = 5.0, bucket_s: int | No
     )
 
 
-def meter_register_drops(history: DataFrame, bucket_s: int | None = DEFAULT_BUCKET_S) -> DataFrame:
+def meter_register_drops(history: DataFrame, bucket_s: int = DEFAULT_BUCKET_S) -> DataFrame:
     """Meter rows whose hardware reading is below the previous reading of the
     station (register reset or meter swap).  Rows without any register key,
     whose reading would only be the default 0, are left out."""
@@ -171,7 +170,7 @@ def approx_load_quantiles_daily(history: DataFrame, accuracy: int = 10_000) -> D
     )
 
 
-def generator_runtime_daily(history: DataFrame, max_gap_s: float = 5.0, bucket_s: int | None = DEFAULT_BUCKET_S) -> DataFrame:
+def generator_runtime_daily(history: DataFrame, max_gap_s: float = 5.0, bucket_s: int = DEFAULT_BUCKET_S) -> DataFrame:
     """Per station and UTC day: meter rows, rows reporting a generator, and
     seconds run on generator power.
 

@@ -15,7 +15,6 @@ from swapyard.functions.time import MICROS_PER_DAY, date_literal, utc_date
 from swapyard.functions.topics import is_loose_slot, is_strict_slot, slot_address
 from swapyard.operators.sequence import by_time, ordered_scan
 
-DEFAULT_BUCKET_S = None  # buckets sized from the data
 # A pack reports from one slot at a time, so no pack is a hot key: fixed
 # ten-minute buckets bound every task without a sizing pass over parsed rows.
 PACK_BUCKET_S = 600
@@ -145,7 +144,7 @@ def pack_last_seen(history: DataFrame) -> DataFrame:
     )
 
 
-def pack_slot_stays(history: DataFrame, bucket_s: int | None = PACK_BUCKET_S) -> DataFrame:
+def pack_slot_stays(history: DataFrame, bucket_s: int = PACK_BUCKET_S) -> DataFrame:
     """Maximal runs of consecutive readings of a pack at one station, rack
     and slot.  A run starts where the location differs from the previous
     reading; each reading carries its run's first reading forward."""
@@ -221,7 +220,7 @@ def approx_distinct_packs_daily(slot_analytics: DataFrame, lg_config_k: int = 14
     return agg.select("station_id", "day", F.hll_sketch_estimate("_sketch").cast("bigint").alias("packs"))
 
 
-def pack_charge_sessions(history: DataFrame, bucket_s: int | None = PACK_BUCKET_S) -> DataFrame:
+def pack_charge_sessions(history: DataFrame, bucket_s: int = PACK_BUCKET_S) -> DataFrame:
     """Charging sessions of each pack: maximal runs of consecutive readings
     of the pack at one station, rack and slot whose current is above 0.5 A
     (the current rule; a missing current reads as 0).  A reading elsewhere or

@@ -7,11 +7,11 @@ history into one task, and the busiest station can hold a large share of all
 rows.
 
 Instead the rows are split into contiguous buckets of the ordering (time
-ranges, or ranges of ``seq``).  By default each key's bucket width is sized
-from its row count so a bucket holds about a million rows: a quiet station
-keeps one bucket, the busiest is cut into as many as it needs.  One shuffle by
-``(key, bucket)`` feeds a window inside each bucket, so no task holds more
-than one bucket of one key.
+ranges, or ranges of ``seq``) of one fixed width: an hour, or 65,536
+consecutive ``seq`` numbers.  The rule is the same for every key and every
+amount of data.  One shuffle by ``(key, bucket)`` feeds a window inside each
+bucket, so no task needs more than one bucket of one key, however long or
+uneven a station's history is.
 Each bucket is reduced to a one-row summary (its last row, total, maximum,
 last non-null value); a second window over the summaries of a key, which is
 orders of magnitude smaller than the data, gives what every bucket inherits
@@ -23,7 +23,6 @@ side moves.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,98 +31,18 @@ from swapyard.functions.time import MICROS_PER_SECOND
 
 BUCKET = "_bucket"
 
-# Fixed bucket widths, used when buckets are not sized from the data: ten
-# minutes of time, or 65,536 consecutive ``seq`` numbers.
-DEFAULT_BUCKET_S = 600
+DEFAULT_BUCKET_S = 3600
 DEFAULT_SEQ_BUCKET = 1 << 16
-# Rows a bucket should hold when buckets are sized from the data.
-DEFAULT_TARGET_ROWS = 1_000_000
-# Largest number of keys whose bucket widths are broadcast; beyond it the
-# fixed-width buckets are used.
-MAX_SIZED_KEYS = 100_000
-# Up to this many keys the widths are passed as a map literal in the plan
-# (looked up by a linear scan, so only for a handful of keys).
-MAX_LITERAL_KEYS = 64
 
 
-def sized_buckets(
-    df: DataFrame,
-    keys: Sequence[str],
-    position: Column,
-    target_rows: int = DEFAULT_TARGET_ROWS,
-    fallback: Column | None = None,
-    max_keys: int = MAX_SIZED_KEYS,
-    sizing_rows: DataFrame | None = None,
-) -> tuple[DataFrame, Column]:
-    """Bucket index per row, with each key's bucket width chosen so a bucket
-    holds about ``target_rows`` of that key's rows.
-
-    ``position`` is the ordering as a number (epoch microseconds, ``seq``).
-    A first pass counts rows and the position span per key; it reads only the
-    key and ordering columns.  The per-key widths (one row per key, checked on
-    the driver against ``max_keys`` before being broadcast) are joined to the
-    rows without a shuffle.  A sparse key gets one bucket for its whole
-    history; a key holding a third of all rows is cut into as many buckets as
-    it needs.  With more than ``max_keys`` keys, ``fallback`` (fixed widths)
-    is used.  ``sizing_rows``, when given, is counted instead of ``df``: a
-    cheaper superset of its rows with the same key and ordering columns
-    (raw packets before decoding, say).  Returns the rows with a ``_width``
-    column and the bucket expression.
-    """
-    keys = list(keys)
-    stats = (
-        (df if sizing_rows is None else sizing_rows).select(*keys, position.alias("_pos"))
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("n"), F.min("_pos").alias("lo"), F.max("_pos").alias("hi"))
-    )
-    rows = stats.limit(max_keys + 1).collect()
-    if len(rows) > max_keys:
-        if fallback is None:
-            raise ValueError("too many keys to size buckets and no fallback given")
-        return df.withColumn("_width", F.lit(None).cast("bigint")), fallback
-    widths = []
-    for r in rows:
-        span = int(r["hi"] - r["lo"]) + 1 if r["hi"] is not None else 1
-        parts = max(1, -(-int(r["n"]) // target_rows))
-        widths.append(tuple(r[k] for k in keys) + (max(1, -(-span // parts)),))
-    if len(keys) == 1 and len(widths) <= MAX_LITERAL_KEYS:
-        # Few keys: the widths travel inside the plan as one map literal.
-        lookup = F.map_from_arrays(
-            F.lit([w[0] for w in widths]).cast(f"array<{dict(df.dtypes)[keys[0]]}>"),
-            F.lit([w[1] for w in widths]).cast("array<bigint>"),
-        )
-        width = F.try_element_at(lookup, F.col(keys[0]))
-        return df.withColumn("_width", width), F.floor(position / F.coalesce(F.col("_width"), F.lit(1)))
-    schema = ", ".join(f"`{k}` {dict(df.dtypes)[k]}" for k in keys) + ", _width bigint"
-    table = df.sparkSession.createDataFrame(widths, schema)
-    sized = df.join(F.broadcast(table), keys, "left")
-    return sized, F.floor(position / F.coalesce(F.col("_width"), F.lit(1)))
-
-
-@dataclass
-class Sized:
-    """Buckets sized from the data (see ``sized_buckets``): ``position`` is the
-    ordering as a number, ``fallback`` the fixed-width bucket used when there
-    are too many keys."""
-
-    position: Column
-    fallback: Column
-    target_rows: int = DEFAULT_TARGET_ROWS
-
-
-def by_time(col: str, bucket_s: int | None = None, target_rows: int = DEFAULT_TARGET_ROWS):
-    """Time buckets of ``col``: fixed ``bucket_s`` seconds wide, or sized from
-    the data when ``bucket_s`` is None."""
-    if bucket_s:
-        return time_bucket_of(col, bucket_s)
-    return Sized(F.unix_micros(F.col(col)), time_bucket_of(col, DEFAULT_BUCKET_S), target_rows)
+def by_time(col: str, bucket_s: int = DEFAULT_BUCKET_S) -> Column:
+    """Time buckets of ``col``, ``bucket_s`` seconds wide."""
+    return time_bucket_of(col, bucket_s)
 
 
-def by_seq(col: str = "seq", width: int | None = None, target_rows: int = DEFAULT_TARGET_ROWS):
-    """Ranges of ``seq``: fixed ``width``, or sized from the data when None."""
-    if width:
-        return seq_bucket_of(col, width)
-    return Sized(F.col(col), seq_bucket_of(col), target_rows)
+def by_seq(col: str = "seq", width: int = DEFAULT_SEQ_BUCKET) -> Column:
+    """Ranges of ``width`` consecutive ``seq`` numbers."""
+    return seq_bucket_of(col, width)
 
 
 def time_bucket_of(col: str, bucket_s: int = DEFAULT_BUCKET_S) -> Column:
@@ -150,8 +69,8 @@ def ordered_scan(
 ) -> DataFrame:
     """Add scan columns to ``df``.
 
-    ``bucket`` (a Column, or ``Sized`` from ``by_time``/``by_seq``) must not
-    decrease along ``order`` within a key.
+    ``bucket`` (see ``by_time`` and ``by_seq``) must not decrease along
+    ``order`` within a key.
 
     * ``lags``: for each column ``c``, ``prev_c`` is its value on the previous
       row of the key (NULL on the first row).
@@ -167,8 +86,6 @@ def ordered_scan(
     the scan's own shuffle instead of needing one of its own.
     """
     original = set(df.columns)
-    if isinstance(bucket, Sized):
-        df, bucket = sized_buckets(df, keys, bucket.position, bucket.target_rows, bucket.fallback)
     running_sums = dict(running_sums or {})
     running_max_before = dict(running_max_before or {})
     carry_forward = dict(carry_forward or {})

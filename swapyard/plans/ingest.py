@@ -21,6 +21,7 @@ from swapyard.operators.energy import (
     DEFAULT_MAX_GAP_S,
     energy_fields,
     integrate_power,
+    meter_readings,
     uptime_energy,
 )
 from swapyard.sources.packets import decode_packets, quarantine_rows, split_decoded
@@ -46,36 +47,20 @@ def history_rows(accepted: DataFrame) -> DataFrame:
 def with_gated_energy_keys(
     history: DataFrame,
     max_gap_s: float = DEFAULT_MAX_GAP_S,
-    bucket_s: int | None = DEFAULT_BUCKET_S,
-    sizing_rows: DataFrame | None = None,
+    bucket_s: int = DEFAULT_BUCKET_S,
 ) -> DataFrame:
     """Set ``sw_calculated_energy`` and ``energy_difference`` on every meter
     payload to the gated values recomputed over each station's history; a
     key whose value is NULL is removed.  Other rows and keys are unchanged.
 
-    All rows go through one scan: rows other than the meter's carry no power
-    and so never move the integration state.
+    Only meter rows are shuffled and sorted.
     """
-    meter = is_meter(F.col("topic"))
-    v = J.parse(F.col("payload"), ("p_total", "energy"))
-    rows = (
-        history.withColumn("_v", F.when(meter, v))
-        .withColumn("power_w", F.when(meter, J.number_or(F.col("_v"), "p_total", 0.0)))
-        .withColumn("energy_wh", J.number_or(F.col("_v"), "energy", 0.0))
-        .drop("_v")
-    )
-    x = energy_fields(integrate_power(rows, max_gap_s, bucket_s=bucket_s, sizing_rows=sizing_rows))
+    x = energy_fields(integrate_power(meter_readings(history), max_gap_s, bucket_s=bucket_s))
     rewritten = J.set_keys(
         F.col("payload"), {"sw_calculated_energy": F.col("sw_kwh"), "energy_difference": F.col("energy_difference")}
     )
-    return x.select(
-        "station_id",
-        "seq",
-        "created_at",
-        "topic",
-        F.when(meter, rewritten).otherwise(F.col("payload")).alias("payload"),
-        "event_date",
-    )
+    changed = x.select("station_id", "seq", "created_at", "topic", rewritten.alias("payload"), "event_date")
+    return changed.unionByName(history.filter(~is_meter(F.col("topic"))).select(*HISTORY_COLUMNS))
 
 
 def with_uptime_energy_key(history: DataFrame, ts: str = "created_at") -> DataFrame:
@@ -107,17 +92,16 @@ def replay_ingest_batch(packets: DataFrame, max_gap_s: float = DEFAULT_MAX_GAP_S
     on landing order.
     """
     accepted, rejected = split_decoded(decode_packets(packets))
-    # Bucket sizes come from the packets' station and receipt time alone, so
-    # sizing does not decode the payloads a second time.
-    sizing = packets.select("station_id", F.col("received_at").alias("created_at"))
-    return with_gated_energy_keys(history_rows(accepted), max_gap_s, sizing_rows=sizing), quarantine_rows(rejected)
+    return with_gated_energy_keys(history_rows(accepted), max_gap_s), quarantine_rows(rejected)
 
 
 def write_history(history: DataFrame, path: str) -> None:
     """Write history rows, replacing only the ``event_date`` partitions they
-    cover."""
+    cover.  Rows of a day are brought together first, and large days split, so
+    that a task does not open a file for every day it holds."""
     (
         history.select(*HISTORY_COLUMNS)
+        .hint("rebalance", "event_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date")

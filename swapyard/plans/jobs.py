@@ -21,7 +21,7 @@ from swapyard.operators.efficiency import slot_efficiency_model as _efficiency_m
 from swapyard.plans import dashboards
 from swapyard.plans import ingest as ingest_plan
 from swapyard.sources import packets as packet_source
-from swapyard.sources.tables import read_table, table_path
+from swapyard.sources.tables import on_day, read_history, read_table, table_path
 
 
 def _history(spark, d):
@@ -134,8 +134,12 @@ def stored_energy_audit(spark, tables_dir):
 
 
 def recompute_history_energy(spark, tables_dir):
-    """The whole history with recomputed gated energy keys on meter payloads."""
-    return ingest_plan.with_gated_energy_keys(_history(spark, tables_dir))
+    """Recompute the gated energy keys of meter payloads in place, in a copy of
+    the history partitioned by day; returns the rewritten table."""
+    folder = ingest_plan.run_folder(spark, "recompute_history_energy")
+    ingest_plan.write_history(_history(spark, tables_dir), folder)
+    ingest_plan.recompute_history_in_place(spark, folder)
+    return read_history(spark, folder)
 
 
 def replay_ingest_batch(spark, tables_dir):
@@ -283,7 +287,8 @@ def station_dashboard_history(spark, tables_dir):
     """The history page of the newest meter day; battery ids, closing readings and the
     busiest pack's trace are written beside it."""
     history = _history(spark, tables_dir)
-    page = dashboards.station_dashboard_history(history, newest_meter_day(history), busiest_history_pack(history))
+    day = newest_meter_day(history)
+    page = dashboards.station_dashboard_history(history, day, busiest_history_pack(on_day(history, day)))
     dashboards.write_side_outputs(page, ingest_plan.run_folder(spark, "station_dashboard_history"))
     return page.main
 
@@ -293,7 +298,8 @@ def archive_explorer(spark, tables_dir):
     busiest pack's timeline and summary are written beside it."""
     history = _history(spark, tables_dir)
     analytics = _analytics(spark, tables_dir)
-    page = dashboards.archive_explorer(history, analytics, newest_meter_day(history), busiest_analytics_pack(analytics))
+    day = newest_meter_day(history)
+    page = dashboards.archive_explorer(history, analytics, day, busiest_analytics_pack(packs.on_utc_day_ts(analytics, day)))
     dashboards.write_side_outputs(page, ingest_plan.run_folder(spark, "archive_explorer"))
     return page.main
 

@@ -14,13 +14,15 @@ import pandas as pd
 NO_TIME = np.iinfo(np.int64).min
 
 
-def new_rows(rows: pd.DataFrame, last_seq: int | None) -> pd.DataFrame:
-    """Rows in landing order without copies and without packets already
-    folded into the state (a copy keeps its ``seq``)."""
-    rows = rows.sort_values("seq", kind="stable").drop_duplicates("seq", keep="first")
-    if last_seq is not None:
-        rows = rows[rows["seq"].to_numpy() > last_seq]
-    return rows.reset_index(drop=True)
+def in_landing_order(rows: pd.DataFrame) -> pd.DataFrame:
+    """Rows by ``seq``, without copies of each other.  A packet that lands
+    behind those of an earlier call is kept."""
+    return rows.sort_values("seq", kind="stable").drop_duplicates("seq").reset_index(drop=True)
+
+
+def newest_seq(rows: pd.DataFrame, last_seq: int | None) -> int:
+    """The highest ``seq`` folded so far."""
+    return max(int(rows["seq"].iloc[-1]), NO_TIME if last_seq is None else last_seq)
 
 
 GATED_STATE = ("last_seq", "max_meter_t", "has_last", "last_t", "last_p", "total_wus")
@@ -36,11 +38,12 @@ def fold_gated(rows: pd.DataFrame, state: dict, max_gap_us: int) -> tuple[pd.Dat
 
     ``rows`` has ``seq``, ``t_us`` (receipt time), ``is_meter`` and
     ``power_w`` (NaN when unusable).  A meter packet is late when its time is
-    below the newest earlier meter packet's; late and unusable packets get
+    below the newest earlier meter packet's, or when it lands after packets
+    of a higher ``seq`` were folded; late and unusable packets get
     NULL results and leave the integration state alone.  Adds ``late`` and
     ``total_wus`` (running total in W x us, NaN where NULL).
     """
-    rows = new_rows(rows, state["last_seq"])
+    rows = in_landing_order(rows)
     n = len(rows)
     if n == 0:
         return rows.assign(late=pd.Series(dtype=bool), total_wus=pd.Series(dtype=float)), state
@@ -50,11 +53,12 @@ def fold_gated(rows: pd.DataFrame, state: dict, max_gap_us: int) -> tuple[pd.Dat
     tm = np.where(meter, t, NO_TIME)
     highs = np.maximum.accumulate(np.concatenate([[state["max_meter_t"]], tm]))
     before = highs[:-1]
-    late = meter & (t < before)
+    behind = np.zeros(n, bool) if state["last_seq"] is None else rows["seq"].to_numpy() < state["last_seq"]
+    late = meter & ((t < before) | behind)
     usable = meter & ~late & ~np.isnan(p)
     total = np.full(n, np.nan)
     new_state = dict(state)
-    new_state["last_seq"] = int(rows["seq"].iloc[-1])
+    new_state["last_seq"] = newest_seq(rows, state["last_seq"])
     new_state["max_meter_t"] = int(highs[-1])
     idx = np.flatnonzero(usable)
     if len(idx):
@@ -87,12 +91,15 @@ def fold_uptime(rows: pd.DataFrame, state: dict) -> tuple[pd.DataFrame, dict]:
     Adds ``uptime_s``, the uptime in force at each packet (the state's value
     until the first setting heartbeat).
     """
-    rows = new_rows(rows, state["last_seq"])
+    rows = in_landing_order(rows)
     if len(rows) == 0:
         return rows.assign(uptime_s=pd.Series(dtype="int64")), state
     sets = pd.Series(rows["set_uptime"].to_numpy(dtype=float))
+    if state["last_seq"] is not None:
+        # A heartbeat that lands behind later packets no longer sets the uptime.
+        sets = sets.mask(rows["seq"] < state["last_seq"])
     filled = sets.ffill().fillna(float(state["uptime"])).to_numpy()
-    new_state = {"last_seq": int(rows["seq"].iloc[-1]), "uptime": int(filled[-1])}
+    new_state = {"last_seq": newest_seq(rows, state["last_seq"]), "uptime": int(filled[-1])}
     return rows.assign(uptime_s=filled.astype(np.int64)), new_state
 
 
@@ -107,13 +114,13 @@ def counters_initial() -> dict:
 def fold_counters(rows: pd.DataFrame, state: dict) -> dict:
     """Ingest counters: ``rows`` has ``seq``, ``t_us``, ``inside`` (under the
     subscription) and ``accepted``."""
-    rows = new_rows(rows, state["last_seq"])
+    rows = in_landing_order(rows)
     if len(rows) == 0:
         return state
     inside = rows["inside"].to_numpy(dtype=bool)
     acc = rows["accepted"].to_numpy(dtype=bool)
     return {
-        "last_seq": int(rows["seq"].iloc[-1]),
+        "last_seq": newest_seq(rows, state["last_seq"]),
         "received": state["received"] + len(rows),
         "accepted": state["accepted"] + int((inside & acc).sum()),
         "rejected": state["rejected"] + int((inside & ~acc).sum()),
@@ -121,14 +128,6 @@ def fold_counters(rows: pd.DataFrame, state: dict) -> dict:
     }
 
 
-def fold_new(rows: pd.DataFrame, state: dict) -> tuple[pd.DataFrame, dict]:
-    """Only the packets not seen before, in landing order."""
-    rows = new_rows(rows, state["last_seq"])
-    if len(rows) == 0:
-        return rows, state
-    return rows, {"last_seq": int(rows["seq"].iloc[-1])}
-
-
 WATCH_STATE = ("packets", "last_t", "reported")
 
 

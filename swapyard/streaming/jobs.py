@@ -52,6 +52,21 @@ def packet_stream(
     )
 
 
+def once(packets: DataFrame) -> DataFrame:
+    """Drop copies of packets that have landed before, in any micro-batch and
+    any order.  The state keeps the keys of all packets, so that none is lost
+    and none stored twice however late its copy lands."""
+    return packets.dropDuplicates(["station_id", "seq"])
+
+
+def other_history(accepted: DataFrame) -> DataFrame:
+    """History rows of packets that no ingest changes.  They do not take part
+    in a per-station fold."""
+    return once(accepted).select(
+        "station_id", "seq", F.col("received_at").alias("created_at"), "topic", "payload", utc_date(F.col("received_at")).alias("event_date")
+    )
+
+
 def _state_or(state: GroupState, names, initial: dict) -> dict:
     return dict(zip(names, state.get)) if state.exists else initial
 
@@ -87,7 +102,7 @@ def with_gated_energy(accepted: DataFrame, max_gap_s: float = DEFAULT_MAX_GAP_S)
     meter = is_meter(F.col("topic"))
     v = J.parse(F.col("payload"), ("p_total", "energy"))
     rows = (
-        accepted.withColumn("_v", F.when(meter, v))
+        once(accepted).withColumn("_v", F.when(meter, v))
         .withColumn("is_meter", meter)
         .withColumn("power_w", J.number_or(F.col("_v"), "p_total", 0.0))
         .withColumn("energy_wh", J.number_or(F.col("_v"), "energy", 0.0))
@@ -115,7 +130,8 @@ def gated_energy_stream(packets: DataFrame, max_gap_s: float = DEFAULT_MAX_GAP_S
 def logger_history(packets: DataFrame, max_gap_s: float = DEFAULT_MAX_GAP_S) -> DataFrame:
     """History rows of accepted packets; meter payloads carry the gated
     ``sw_calculated_energy`` and ``energy_difference`` (absent where NULL)."""
-    out = with_gated_energy(packets.filter(F.col("accepted")), max_gap_s)
+    accepted, meter = packets.filter(F.col("accepted")), is_meter(F.col("topic"))
+    out = with_gated_energy(accepted.filter(meter), max_gap_s)
     rewritten = J.set_keys(
         F.col("payload"), {"sw_calculated_energy": F.col("sw_kwh"), "energy_difference": F.col("energy_difference")}
     )
@@ -126,44 +142,16 @@ def logger_history(packets: DataFrame, max_gap_s: float = DEFAULT_MAX_GAP_S) ->
         "topic",
         F.when(F.col("is_meter"), rewritten).otherwise(F.col("payload")).alias("payload"),
         utc_date(F.col("received_at")).alias("event_date"),
-    )
-
+    ).unionByName(other_history(accepted.filter(~meter)))
 
-# De-duplicated rejected packets -------------------------------------------------
 
-_NEW_STATE = "last_seq long"
-
-
-def _new_fn(out_cols):
-    def fn(key, pdfs, state: GroupState):
-        st = _state_or(state, ("last_seq",), {"last_seq": None})
-        out, st = folds.fold_new(_rows(pdfs), st)
-        state.update((st["last_seq"],))
-        if len(out):
-            yield out[out_cols]
-
-    return fn
+# Rejected packets ----------------------------------------------------------------
 
 
 def quarantine_stream(packets: DataFrame) -> DataFrame:
     """Rejected packets, each once, with reason and raw bytes."""
-    rej = packets.filter(~F.col("accepted")).select("station_id", "seq", "t_us", "topic", "reason", "value")
-    cols = ["station_id", "seq", "t_us", "topic", "reason", "value"]
-    out = rej.groupBy("station_id").applyInPandasWithState(
-        _new_fn(cols),
-        "station_id string, seq long, t_us long, topic string, reason string, value binary",
-        _NEW_STATE,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    return out.select(
-        "station_id",
-        "seq",
-        F.timestamp_micros(F.col("t_us")).alias("received_at"),
-        "topic",
-        "reason",
-        "value",
-        utc_date(F.timestamp_micros(F.col("t_us"))).alias("event_date"),
+    return once(packets.filter(~F.col("accepted"))).select(
+        "station_id", "seq", "received_at", "topic", "reason", "value", utc_date(F.col("received_at")).alias("event_date")
     )
 
 
@@ -187,7 +175,7 @@ def with_uptime_energy(accepted: DataFrame) -> DataFrame:
     meter = is_meter(topic)
     v = J.parse(F.col("payload"), ("p_total", "uptime"))
     rows = (
-        accepted.withColumn("_v", v)
+        once(accepted).withColumn("_v", v)
         .withColumn("is_meter", meter)
         .withColumn("power_w", F.when(meter, J.number_or(F.col("_v"), "p_total", 0.0)))
         .withColumn(
@@ -217,7 +205,8 @@ def uptime_energy_stream(packets: DataFrame) -> DataFrame:
 def combined_history(packets: DataFrame) -> DataFrame:
     """History rows of the second dashboard's ingest: meter payloads carry
     ``sw_calculated_energy`` = kW x uptime hours; other rows unchanged."""
-    enriched = with_uptime_energy(packets.filter(F.col("accepted")))
+    accepted, folded = packets.filter(F.col("accepted")), is_meter(F.col("topic")) | is_heartbeat(F.col("topic"))
+    enriched = with_uptime_energy(accepted.filter(folded))
     rewritten = J.set_keys(F.col("payload"), {"sw_calculated_energy": F.col("kwh")})
     return enriched.select(
         "station_id",
@@ -226,7 +215,7 @@ def combined_history(packets: DataFrame) -> DataFrame:
         "topic",
         F.when(F.col("is_meter"), rewritten).otherwise(F.col("payload")).alias("payload"),
         utc_date(F.col("received_at")).alias("event_date"),
-    )
+    ).unionByName(other_history(accepted.filter(~folded)))
 
 
 # Live state ----------------------------------------------------------------------
@@ -284,10 +273,10 @@ def _counters_fn(key, pdfs, state: GroupState):
 
 def ingest_counters(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Cumulative per-station counters, one row each time a station's
-    counters change; the newest row per station (highest ``last_seq``) is
+    counters change; the row with the most packets received is
     current.  All topics count as received."""
     s = packet_stream(spark, landing, topic_filter=None, max_files_per_trigger=max_files_per_trigger)
-    rows = s.select(
+    rows = once(s).select(
         "station_id",
         "seq",
         "t_us",
@@ -305,7 +294,7 @@ def ingest_counters(spark: SparkSession, landing: str, max_files_per_trigger: in
 
 def current_counters(changes: DataFrame) -> DataFrame:
     """The current counters from the change rows written by the stream."""
-    newest = changes.groupBy("station_id").agg(F.max_by(F.struct("received", "accepted", "rejected", "last_t"), F.col("last_seq")).alias("c"))
+    newest = changes.groupBy("station_id").agg(F.max(F.struct("received", "accepted", "rejected", "last_t")).alias("c"))
     return newest.select(
         "station_id", "c.received", "c.accepted", "c.rejected", F.timestamp_micros(F.col("c.last_t")).alias("last_received_at")
     )

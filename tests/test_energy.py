@@ -150,14 +150,3 @@ def test_stream_batch_twin_flags_late(spark):
     rows = energy.gated_energy_in_landing_order(d).orderBy("seq").collect()
     assert [r.late for r in rows] == [False, False, True, False]
     assert [r.sw_kwh for r in rows] == pytest.approx([0.0, 0.002, None, 0.01])
-
-
-def test_sized_buckets_split_a_hot_station(spark):
-    from swapyard.operators.sequence import sized_buckets
-
-    h = _midnight_meter(spark)
-    m = energy.meter_readings(h)
-    sized, bucket = sized_buckets(m, ["station_id"], F.unix_micros(F.col("created_at")), target_rows=3)
-    assert sized.select(bucket.alias("b")).distinct().count() >= 3
-    rows = energy.integrate_power(m, target_rows=2).orderBy("seq").collect()
-    assert [round(r.total_kwh, 6) for r in rows] == pytest.approx(MIDNIGHT_GATED)

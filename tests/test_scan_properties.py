@@ -1,6 +1,5 @@
 """Ordered scans equal a sequential pandas computation whatever the bucket
-layout: fixed widths, widths sized per key (map literal or broadcast table)
-and the fixed-width fallback."""
+width."""
 
 import numpy as np
 import pandas as pd
@@ -8,8 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from swapyard.operators import sequence
-from swapyard.operators.sequence import Sized, ordered_scan, seq_bucket_of
+from swapyard.operators.sequence import ordered_scan, seq_bucket_of
 
 ROWS = st.lists(
     st.tuples(st.integers(0, 90), st.integers(0, 10_000), st.one_of(st.none(), st.integers(-50, 50))),
@@ -61,14 +59,8 @@ def test_fixed_buckets(spark, rows, width):
     _check(spark, rows, seq_bucket_of("pos", width))
 
 
-@FAST
-@given(rows=ROWS, target=st.sampled_from([1, 3, 50]))
-def test_sized_buckets(spark, rows, target):
-    _check(spark, rows, Sized(F.col("pos"), seq_bucket_of("pos", 1000), target))
-
-
-def test_sized_buckets_with_many_keys_and_fallback(spark, monkeypatch):
-    rows = [(k, (k * 37) % 500 + j, (j % 7) - 3) for k in range(70) for j in range(5)]
-    _check(spark, rows, Sized(F.col("pos"), seq_bucket_of("pos", 1000), 2))
-    monkeypatch.setattr(sequence, "MAX_SIZED_KEYS", 10)
-    _check(spark, rows, Sized(F.col("pos"), seq_bucket_of("pos", 100), 2))
+def test_one_very_early_row_leaves_a_busy_key_split(spark):
+    rows = [(0, 0, 1)] + [(0, 1_000_000 + i, i % 7) for i in range(200)]
+    _check(spark, rows, seq_bucket_of("pos", 50))
+    crowded = spark.createDataFrame(rows, "k long, pos long, v long").groupBy(seq_bucket_of("pos", 50)).count()
+    assert crowded.agg({"count": "max"}).first()[0] == 50

@@ -151,3 +151,20 @@ def test_replay_matches_gated_energy_of_its_own_history(spark):
         assert (stored is None) == (want[r.seq] is None)
         if stored is not None:
             assert abs(stored - want[r.seq]) < 1e-9
+
+
+def test_packets_that_land_out_of_order_are_all_stored_once(spark, tmp_path):
+    """Later files hold lower ``seq`` numbers and a copy; the service is
+    stopped between the files."""
+    t0 = 1_700_000_000_000_000
+    made = lambda seqs: [("S", i, "SMN/EDU" if i % 2 else "SMN/DCU/1/SLOT/1", bytearray(b'{"p_total": 10}' if i != 4 else b"{")) for i in seqs]
+    folders = services.Folders(str(tmp_path / "out"))
+    for name, seqs in (("c0", [1, 2, 5, 6]), ("c1", [3, 4, 1]), ("c2", [4, 7, 6])):
+        rows = spark.createDataFrame(made(seqs), "station_id string, seq long, topic string, value binary")
+        rows = rows.withColumn("received_at", F.timestamp_micros(F.lit(t0) + F.col("seq") * 1_000_000)).select(*schemas.PACKETS.names)
+        rows.coalesce(1).write.parquet(str(tmp_path / "landing" / name))
+        services.wait_all(services.logger_ingest(spark, str(tmp_path / "landing" / "c*"), folders, ONCE))
+    history = spark.read.parquet(folders.out("history")).orderBy("seq").collect()
+    assert [r.seq for r in history] == [1, 2, 3, 5, 6, 7]
+    assert ["sw_calculated_energy" in json.loads(r.payload) for r in history] == [True, False, False, True, False, True]
+    assert [r.seq for r in spark.read.parquet(folders.out("quarantine")).collect()] == [4]
