@@ -90,7 +90,8 @@ def site_posteriors(scored: DataFrame, strength: float = STRENGTH) -> DataFrame:
     sums are aggregated in parts before they move, so a host with most of
     the corpus costs no more than others.
     """
-    paths = scored.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("p").alias("good"))
+    # Written, so that the texts are not scored again for each later step.
+    paths = stored(scored.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("p").alias("good")), "paths")
     hosts = paths.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("good").alias("host_good"))
     total = hosts.agg(F.sum("host_n"), F.sum("host_good")).first()
     prior = (total[1] + 1) / (total[0] + 2) if total[0] else 0.5
