@@ -200,6 +200,30 @@ def daily_energy_balance(
     )
 
 
+def energy_drift_alerts(
+    history: DataFrame, tolerance_kwh: float = 5.0, max_gap_s: float = DEFAULT_MAX_GAP_S, bucket_s: int = DEFAULT_BUCKET_S
+) -> DataFrame:
+    """Station-days on which the gated software energy and the change of the
+    hardware register differ by more than ``tolerance_kwh``.  Rows without a
+    register reading do not count as 0; a day without any is no alert."""
+    keys = ("energy", "hw_energy", "hw")
+    read = J.is_present(F.col("_v"), keys[0]) | J.is_present(F.col("_v"), keys[1]) | J.is_present(F.col("_v"), keys[2])
+    meter = (
+        history.filter(is_meter(F.col("topic")))
+        .withColumn("_v", J.parse(F.col("payload"), ("p_total", *keys)))
+        .withColumn("power_w", J.number_or(F.col("_v"), "p_total", 0.0))
+        .withColumn("hw_kwh", F.when(read, raw_energy_kwh(F.col("_v"))))
+        .drop("_v")
+    )
+    rank = F.when(F.col("hw_kwh").isNotNull(), F.struct("created_at", "seq"))
+    days = integrate_power(meter, max_gap_s, bucket_s=bucket_s).groupBy("station_id", "event_date").agg(
+        F.coalesce(F.sum("inc_wus") / F.lit(WUS_PER_KWH), F.lit(0.0)).alias("sw_added_kwh"),
+        (F.max_by("hw_kwh", rank) - F.min_by("hw_kwh", rank)).alias("hw_added_kwh"),
+    )
+    drift = days.withColumn("drift_kwh", F.col("sw_added_kwh") - F.col("hw_added_kwh"))
+    return drift.filter(round_half_up(F.abs(F.col("drift_kwh")), 4) > F.lit(tolerance_kwh))
+
+
 def stored_energy_audit(
     history: DataFrame, max_gap_s: float = DEFAULT_MAX_GAP_S, bucket_s: int = DEFAULT_BUCKET_S, tolerance: float = 1e-4
 ) -> DataFrame:

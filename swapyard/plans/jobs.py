@@ -128,6 +128,11 @@ def daily_energy_balance(spark, tables_dir):
     return energy.daily_energy_balance(_history(spark, tables_dir))
 
 
+def energy_drift_alerts(spark, tables_dir):
+    """Station-days whose software energy and hardware register drift apart by over 5 kWh."""
+    return energy.energy_drift_alerts(_history(spark, tables_dir))
+
+
 def stored_energy_audit(spark, tables_dir):
     """Stored software energy against the recomputed gated value, per station-day."""
     return energy.stored_energy_audit(_history(spark, tables_dir))

@@ -150,3 +150,9 @@ def test_stream_batch_twin_flags_late(spark):
     rows = energy.gated_energy_in_landing_order(d).orderBy("seq").collect()
     assert [r.late for r in rows] == [False, False, True, False]
     assert [r.sw_kwh for r in rows] == pytest.approx([0.0, 0.002, None, 0.01])
+
+
+def test_drift_alerts_skip_rows_without_a_register_reading(spark):
+    found = energy.energy_drift_alerts(_midnight_meter(spark), tolerance_kwh=0.015).orderBy("event_date").collect()
+    assert [(r.sw_added_kwh, r.hw_added_kwh, r.drift_kwh) for r in found] == [pytest.approx((0.02, 0.05, -0.03)), pytest.approx((0.04, 0.02, 0.02))]
+    assert energy.energy_drift_alerts(_midnight_meter(spark), tolerance_kwh=0.025).count() == 1
