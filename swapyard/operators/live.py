@@ -40,12 +40,11 @@ def station_status(
     present null or non-numeric value gives NULL.  No fallback keys.
     Software energy is current kW times uptime hours, unrounded; with
     ``stored_software`` it is instead the figure stored on the newest meter
-    payload (first of ``sw_calculated_energy``, ``sw_energy``, ``sw``, else 0),
-    as the older station page showed it.
+    payload (``sw_calculated_energy``), as the older station page showed it.
     """
     s = stations.select("station_id").join(newest, "station_id", "left")
     mv = J.parse(
-        F.col("meter_payload"), ("p_total", "energy", "gen1_mask", "gen2_mask", "sw_calculated_energy", "sw_energy", "sw")
+        F.col("meter_payload"), ("p_total", "energy", "gen1_mask", "gen2_mask", "sw_calculated_energy")
     )
     hv = J.parse(F.col("heartbeat_payload"), ("uptime", "system"))
     s = s.withColumn("_m", mv).withColumn("_h", hv)
@@ -62,7 +61,7 @@ def station_status(
         format_uptime(uptime, with_seconds).alias("uptime_text"),
         system.alias("system"),
         (
-            J.first_present_number(F.col("_m"), ["sw_calculated_energy", "sw_energy", "sw"], 0.0)
+            J.number_or(F.col("_m"), "sw_calculated_energy", 0.0)
             if stored_software
             else load_kw * (uptime.cast("double") / F.lit(3600.0))
         ).alias("sw_kwh"),
@@ -75,6 +74,13 @@ def station_dashboard_live(history: DataFrame, stations: DataFrame) -> DataFrame
     return station_status(newest_meter_and_heartbeat(history), stations)
 
 
+def station_dashboard_stored(history: DataFrame, stations: DataFrame) -> DataFrame:
+    """The older live station page, with the software energy that the ingest
+    service stored on the newest meter row."""
+    page = station_status(newest_meter_and_heartbeat(history), stations, stored_software=True)
+    return page.select("station_id", "load_kw", "sw_kwh", "hw_wh", "uptime_text", "system", "power_source")
+
+
 def phases_of(newest_meter: DataFrame) -> DataFrame:
     """Three rows per station from its newest meter payload
     (``station_id, payload``); none when the payload is ``{}``."""

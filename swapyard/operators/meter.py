@@ -192,3 +192,23 @@ def generator_runtime_daily(history: DataFrame, max_gap_s: float = 5.0, bucket_s
         F.count_if(F.col("on_generator")).alias("generator_rows"),
         F.sum(counted).alias("generator_seconds"),
     )
+
+
+def phase_balance_hourly(history: DataFrame) -> DataFrame:
+    """Mean current of each phase and load imbalance per station and UTC hour.
+
+    Only rows with a number for all three currents count.  The imbalance of a
+    reading is the largest distance of a current from their mean, in percent
+    of that mean; without a mean above 0 there is none."""
+    names = ("i1", "i2", "i3")
+    amps = F.struct(*[J.number(F.col("_v"), name).alias(name) for name in names])
+    m = _meter_rows(history, keys=names).select("station_id", utc_hour(F.col("created_at")).alias("hour"), F.inline(F.array(amps)))
+    mean = (F.col("i1") + F.col("i2") + F.col("i3")) / F.lit(3.0)
+    off = F.greatest(*[F.abs(F.col(name) - F.col("mean")) for name in names])
+    m = m.dropna(subset=list(names)).withColumn("mean", mean).withColumn("imbalance", F.when(F.col("mean") > 0, off / F.col("mean") * 100.0))
+    return m.groupBy("station_id", "hour").agg(
+        F.count("*").alias("readings"),
+        *[F.avg(name).alias(f"{name}_mean") for name in names],
+        F.avg("imbalance").alias("imbalance_mean_pct"),
+        F.max("imbalance").alias("imbalance_max_pct"),
+    )

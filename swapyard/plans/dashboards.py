@@ -26,6 +26,11 @@ def station_dashboard_live(history: DataFrame, stations: DataFrame) -> Page:
     return Page(live.station_dashboard_live(history, stations), {"slot_grid": slots.slot_grid_by_status(history, stations)})
 
 
+def station_dashboard_stored(history: DataFrame, stations: DataFrame) -> Page:
+    """Older live station page with the status-rule slot grid beside it."""
+    return Page(live.station_dashboard_stored(history, stations), {"slot_grid": slots.slot_grid_by_status(history, stations)})
+
+
 def station_dashboard_history(history: DataFrame, day, bms_id: str | None) -> Page:
     """History page of one UTC day: every station's meter series, the day's
     battery ids, closing readings, and a chosen pack's trace."""

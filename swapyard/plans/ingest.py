@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from swapyard.functions import json as J
 from swapyard.functions.time import utc_date
 from swapyard.functions.topics import is_heartbeat, is_meter
+from swapyard.operators.delivery import second_copies
 from swapyard.operators.energy import (
     DEFAULT_BUCKET_S,
     DEFAULT_MAX_GAP_S,
@@ -123,6 +124,15 @@ def recompute_history_in_place(spark: SparkSession, path: str, max_gap_s: float
     write_history(rewritten, path)
 
 
+def clean_history(history: DataFrame, folder: str) -> None:
+    """Write ``history`` without second copies to ``folder/history``, by day,
+    and the rows left out to ``folder/removed``."""
+    second_copies(history).write.parquet(f"{folder}/copies")
+    copies = history.sparkSession.read.schema("station_id string, seq bigint").parquet(f"{folder}/copies")
+    write_history(history.join(copies, ["station_id", "seq"], "left_anti"), f"{folder}/history")
+    write_history(history.join(copies, ["station_id", "seq"], "left_semi"), f"{folder}/removed")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -143,6 +153,7 @@ __all__ = [
     "replay_ingest_batch",
     "write_history",
     "recompute_history_in_place",
+    "clean_history",
     "checkpoint_root",
     "run_folder",
 ]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from swapyard.functions import json as J
 from swapyard.functions.topics import is_meter, is_strict_slot
-from swapyard.operators import delivery, energy, health, heartbeat, live, meter, packs, slots
+from swapyard.operators import delivery, energy, health, heartbeat, live, meter, packs, positions, report, slots
 from swapyard.operators.efficiency import slot_efficiency_model as _efficiency_model
 from swapyard.plans import dashboards
 from swapyard.plans import ingest as ingest_plan
@@ -429,3 +429,40 @@ def generator_runtime_daily(spark, tables_dir):
 def pack_charge_sessions(spark, tables_dir):
     """Charging sessions of each pack by the current rule."""
     return packs.pack_charge_sessions(_history(spark, tables_dir))
+
+
+# Operations ---------------------------------------------------------------------
+
+
+def battery_swaps(spark, tables_dir):
+    """Every battery swap at a slot position."""
+    return positions.battery_swaps(_history(spark, tables_dir))
+
+
+def slot_fault_episodes(spark, tables_dir):
+    """Runs of fault readings at a slot position, for maintenance."""
+    return positions.slot_fault_episodes(_history(spark, tables_dir))
+
+
+def phase_balance_hourly(spark, tables_dir):
+    """Mean phase currents and load imbalance per station and hour."""
+    return meter.phase_balance_hourly(_history(spark, tables_dir))
+
+
+def fleet_daily_report(spark, tables_dir):
+    """Energy, load, metered time, reboots, swaps and faults per station and day."""
+    return report.fleet_daily_report(_history(spark, tables_dir), _stations(spark, tables_dir))
+
+
+def station_dashboard_stored(spark, tables_dir):
+    """The older live station page; its slot grid is written beside it."""
+    page = dashboards.station_dashboard_stored(_history(spark, tables_dir), _stations(spark, tables_dir))
+    dashboards.write_side_outputs(page, ingest_plan.run_folder(spark, "station_dashboard_stored"))
+    return page.main
+
+
+def clean_history(spark, tables_dir):
+    """History without packets stored twice; the rows left out are written beside it."""
+    folder = ingest_plan.run_folder(spark, "clean_history")
+    ingest_plan.clean_history(_history(spark, tables_dir), folder)
+    return read_history(spark, f"{folder}/history")

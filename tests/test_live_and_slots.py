@@ -96,8 +96,11 @@ def test_stored_software_variant_and_last_row(spark):
     )
     st = _stations(spark, ["S"])
     live_kwh = live.station_status(live.newest_meter_and_heartbeat(h), st).first().sw_kwh
-    stored_kwh = live.station_status(live.newest_meter_and_heartbeat(h), st, stored_software=True).first().sw_kwh
-    assert (live_kwh, stored_kwh) == (2.0, 7.25)
+    # The stored figure is that of the newest meter row alone: here null, one row earlier missing.
+    assert (live_kwh, live.station_dashboard_stored(h, st).first().sw_kwh) == (2.0, None)
+    assert live.station_dashboard_stored(h.filter("seq < 3"), st).first().sw_kwh == 0.0
+    stored = history_df(spark, [(0, "SMN/EDU", '{"p_total":1000,"sw_calculated_energy":"7.25"}')])
+    assert live.station_dashboard_stored(stored, st).first().sw_kwh == 7.25
     newest = last_row(h, ["station_id", "topic"]).orderBy("topic").collect()
     assert [(r.topic, r.seq) for r in newest] == [("SMN/EDU", 3), ("SMN/HEARTBEAT", 2)]
 
