@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Iterable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -14,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from swapyard.llm.workers import kept
+
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 #: A-Z become a-z, every other ASCII byte that is no word byte a space.
 PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
@@ -36,21 +37,14 @@ def windows(text: bytes, length: int) -> list[bytes]:
     return [b" ".join(own[i : i + length]) for i in range(max(1, len(own) - length + 1))] if own else []
 
 
-@lru_cache(maxsize=1)
-def _automaton(search: str, number: int) -> list:
-    return []
-
-
-def automaton(search: str, number: int, patterns: tuple[tuple[str, tuple[str, ...]], ...]) -> ahocorasick.Automaton:
+def automaton(patterns: Iterable[tuple[str, tuple[str, ...]]]) -> ahocorasick.Automaton:
     """Finds windows that begin and end at word borders; its values are the
-    number of words and the items of a window.  Built once per worker."""
-    if not (built := _automaton(search, number)):
-        found = ahocorasick.Automaton()
-        for window, items in patterns:
-            found.add_word(f" {window} ", (window.count(" ") + 1, items))
-        found.make_automaton()
-        built.append(found)
-    return built[0]
+    number of words and the items of a window."""
+    found = ahocorasick.Automaton()
+    for window, items in patterns:
+        found.add_word(f" {window} ", (window.count(" ") + 1, items))
+    found.make_automaton()
+    return found
 
 
 def scan(own: list[bytes], search: ahocorasick.Automaton) -> tuple[np.ndarray, set[str]]:
@@ -103,8 +97,8 @@ class Search:
 
     def hits(self, text: bytes) -> tuple[np.ndarray, set[str]]:
         hit, items = np.zeros(len(own := words(text)), bool), set()
-        for number, block in enumerate(self.blocks.value):
-            new, more = scan(own, automaton(self.name, number, block))
+        for search in kept(("benchmark", self.name), lambda: [automaton(block) for block in self.blocks.value]):
+            new, more = scan(own, search)
             hit, items = hit | new, items | more
         return hit, items
 

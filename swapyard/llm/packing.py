@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,12 +12,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from swapyard.llm.workers import kept
+
 TOKENIZER = "word_bpe_49k.json"
 #: Pieces packed together; a group this large leaves little padding and fits
 #: any worker's memory.
 GROUP = 8192
 #: Distinct words whose ids a worker remembers (about 200 bytes each).
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 ID_BYTES = 4
 CLOSING = re.compile(r"(?<=[^\W_])([.,])(?=\s|$)")
 
@@ -57,12 +58,6 @@ class WordEncoder:
         return [b"".join([fresh[word] if word in fresh else known[word] for word in words]) for words in split]
 
 
-@lru_cache(maxsize=1)
-def word_encoder(path: str) -> WordEncoder:
-    """One encoder for all tasks of a worker."""
-    return WordEncoder(path)
-
-
 def token_pieces(
     docs: DataFrame, tokenizer: str | None = None, length: int = 2048, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -75,7 +70,8 @@ def token_pieces(
     names = ["doc_id", "start", "length", "doc_tokens", "ids"]
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+        path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+        encoder = kept(("encoder", path), lambda: WordEncoder(path))
         end, step = end_id.to_bytes(ID_BYTES, "little"), length * ID_BYTES
         for part in parts:
             for first in range(0, part.num_rows, 256):
