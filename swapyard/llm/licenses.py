@@ -1,23 +1,15 @@
-"""Licence notices in documents, retrieved by MinHash bands over windows."""
+"""Licence notices in documents, retrieved by the MinHash of windows."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swapyard.llm.storage import stored
 
-#: Words in a shingle, and shingles in the pieces that notices are cut into.
+#: Words in a shingle, and most shingles in the pieces that notices are cut into.
 SHINGLE, PIECE = 3, 3
-#: Shingles in a window of text, and how far apart windows begin.  A piece
-#: lies whole in some window wherever it stands.
-WINDOW = 6
-STEP = WINDOW - PIECE + 1
-#: How surely a piece and a window that holds it share a band.
-CERTAINTY = 0.999
-#: Share of a piece's shingles, and of a notice's pieces, that must be there.
+#: Share of a notice's pieces that must be there.
 CONTAINED = 0.8
 
 #: Licence and the notice that grants it.
@@ -40,75 +32,54 @@ def notices(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(NOTICES, "license string, text string")
 
 
-def band_count(similarity: float, certainty: float = CERTAINTY) -> int:
-    """Bands of one MinHash each such that two sets of the given Jaccard
-    similarity share at least one band with the given probability."""
-    return math.ceil(math.log(1 - certainty) / math.log(1 - similarity)) if similarity < 1 else 1
-
-
-BANDS = band_count(PIECE / WINDOW)
-
-
 def words(text: Column) -> Column:
     return F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+")
 
 
 def shingles(own: Column, count: int) -> list[Column]:
-    """The first ``count`` runs of words; null where the words end."""
-    return [F.when(F.size(own) >= i + SHINGLE, F.concat_ws(" ", *[F.get(own, F.lit(i + k)) for k in range(SHINGLE)])) for i in range(count)]
-
-
-def with_bands(cut: DataFrame, count: int) -> DataFrame:
-    """One row for each ``band`` of the first ``count`` shingles in ``words``:
-    the lowest of their hashes under one hash function."""
-    first, *others = [F.xxhash64(run) for run in shingles(F.col("words"), count)]
-    # At the end of a text the first shingle stands in for those that are missing.
-    there = [F.when(F.size("words") >= i + SHINGLE, h).otherwise(first) for i, h in enumerate(others, 1)]
-    # Inlined, so that each shingle is hashed once and not once per band.
-    hashed = cut.select("*", F.inline(F.array(F.struct(*[h.alias(f"_{i}") for i, h in enumerate([first, *there])]))))
-    names = [f"_{i}" for i in range(count)]
-    lowest = [F.least(*[F.xxhash64(name, F.lit(number)) for name in names]) for number in range(BANDS)]
-    return hashed.select(*cut.columns, F.explode(F.array(*lowest)).alias("band"))
-
-
-def windows(texts: DataFrame, length: int, step: int) -> DataFrame:
-    """Replace ``words`` by every run of ``length`` of them, ``step`` apart,
-    and add ``first_word``, where it begins."""
-    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - SHINGLE, F.lit(0)), F.lit(step))
-    cut = F.transform(starts, lambda i: F.struct(i.alias("first_word"), F.slice("words", i + 1, F.lit(length)).alias("words")))
+    """The first ``count`` runs of words."""
+    return [F.concat_ws(" ", *[F.get(own, F.lit(i + k)) for k in range(SHINGLE)]) for i in range(count)]
+
+
+def windows(texts: DataFrame, count: int, step: int = 1) -> DataFrame:
+    """Replace ``words`` by every run of ``count`` shingles, ``step`` apart:
+    ``first_word``, where it begins, ``run``, its words, and ``band``, the
+    MinHash of its shingles.  The last run begins early enough to be whole."""
+    length = count + SHINGLE - 1
+    last = F.size("words") - length
+    starts = F.transform(F.sequence(F.lit(0), last + step - 1, F.lit(step)), lambda i: F.least(i, last))
+    cut = F.transform(starts, lambda i: F.struct(i.alias("first_word"), F.slice("words", i + 1, F.lit(length)).alias("run")))
     others = [c for c in texts.columns if c != "words"]
-    return texts.where(F.size("words") >= SHINGLE).select(*others, F.inline(cut))
-
-
-def pieces(templates: DataFrame) -> DataFrame:
-    """Notices cut into pieces of a few shingles: ``license``, ``notice``,
-    ``shingles`` and one row for each ``band``."""
-    own = templates.select("license", F.col("text").alias("notice"), F.filter(words(F.col("text")), lambda w: w != "").alias("words"))
-    cut = with_bands(windows(own.distinct(), PIECE + SHINGLE - 1, PIECE), PIECE)
-    runs = F.array_compact(F.array(*shingles(F.col("words"), PIECE)))
-    return cut.select("license", "notice", F.col("first_word").alias("piece"), runs.alias("shingles"), "band")
+    whole = texts.where(F.size("words") >= length).select(*others, F.inline(cut))
+    hashes = [F.xxhash64(shingle) for shingle in shingles(F.col("run"), count)]
+    return whole.withColumn("band", F.least(*hashes) if count > 1 else hashes[0])
 
 
 def licenses(docs: DataFrame, templates: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Notices found in documents: ``doc_id``, ``license``, ``notice``,
-    ``first_word`` (the place of the first window that holds a piece of it)
+    ``first_word`` (the place of the first piece of it)
     and ``containment`` (share of the notice's pieces found).
 
-    Overlapping windows run over every whole text.  A window retrieves the
-    pieces with which it shares a MinHash band; then the shingles themselves
-    are compared.  If the notices are few, nothing but matches is shuffled.
+    Notices are cut into pieces, all of as many shingles, and windows of that
+    size begin at every word of a text.  So a piece and the window that holds
+    it are the same set and always share their MinHash; then the words
+    themselves are compared.  If the notices are few, nothing but matches is
+    shuffled.
 
     Null, empty and very short texts hold no notice; repeated documents and
     repeated notices are one result; a template of fewer than three words is
     never found; no templates give no rows.
     """
+    given = notices(docs.sparkSession) if templates is None else templates
+    named = given.select("license", F.col("text").alias("notice"), F.filter(words(F.col("text")), lambda w: w != "").alias("words"))
+    named = named.where(F.size("words") >= SHINGLE).distinct()
+    shortest = named.agg(F.min(F.size("words"))).first()[0] or SHINGLE
+    count = min(PIECE, shortest - SHINGLE + 1)
     # Written first, so that their real size decides whether they are broadcast.
-    known = stored(pieces(notices(docs.sparkSession) if templates is None else templates), "notices")
+    known = stored(windows(named, count, count).withColumnRenamed("first_word", "piece"), "notices")
     whole = known.groupBy("license", "notice").agg(F.count_distinct("piece").alias("pieces"))
     own = docs.select(F.col(id_col).alias("doc_id"), F.inline(F.array(F.struct(words(F.col(text_col)).alias("words")))))
-    near = with_bands(windows(own, WINDOW + SHINGLE - 1, STEP), WINDOW)
-    there = F.size(F.array_intersect("shingles", F.array(*shingles(F.col("words"), WINDOW)))) / F.size(F.array_distinct("shingles"))
-    found = near.join(known, "band").where(there >= CONTAINED)
+    found = windows(own, count).join(known, ["band", "run"])
     counted = found.groupBy("doc_id", "license", "notice").agg(F.min("first_word").alias("first_word"), F.count_distinct("piece").alias("n"))
     return (
         counted.join(whole, ["license", "notice"])

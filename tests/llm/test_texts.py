@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from swapyard.llm.decontaminate import contamination, without_benchmark
 from swapyard.llm.language import language_profiles, languages
-from swapyard.llm.licenses import licenses
+from swapyard.llm.licenses import NOTICES, licenses
 from swapyard.llm.packing import first_fit_decreasing, pack, token_pieces
 from swapyard.llm.quality import quality
 from tests.conftest import data_dir
@@ -131,3 +131,19 @@ def test_licences_wherever_they_stand(spark):
     found = licenses(spark.createDataFrame([*docs, docs[-1]], "doc_id long, text string"))
     assert {(r.doc_id, r.license) for r in found.collect()} == expected
     assert licenses(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([], "license string, text string")).count() == 0
+
+
+def test_every_notice_is_found_at_any_place(spark):
+    """Among words that differ from text to text, at its end and before more text."""
+    short = [("short", "all rights reserved"), ("short", "no rights are reserved")]
+    docs, expected = [], set()
+    for i in range(60):
+        for j, (name, notice) in enumerate([*NOTICES, *short]):
+            before, after = (" ".join(f"{side}{i}x{k}" for k in range(count)) for side, count in (("a", i % 7), ("b", i % 2 * 9)))
+            docs.append((100 * i + j, f"{before} {notice} {after}"))
+            expected.add((100 * i + j, notice))
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    found = licenses(table, spark.createDataFrame([*NOTICES, *short], "license string, text string"))
+    assert expected <= {(r.doc_id, r.notice) for r in found.collect()}
+    own = {(i, notice) for i, notice in expected if ("short", notice) not in short}
+    assert own <= {(r.doc_id, r.notice) for r in licenses(table).collect()}
