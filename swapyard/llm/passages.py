@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from swapyard.llm.simhash import LOWER
 from swapyard.llm.storage import stored
 
-#: Words in a seed, and seeds of which the one with the lowest hash is kept.
-#: Any 14 equal words in a row share a kept seed.
-SEED, SAMPLED = 5, 10
+#: Words in a seed.
+SEED = 5
+#: Bytes of text in one group of seeds on average, and the fewest groups.
+GROUP, GROUPS = 4 << 20, 256
+#: Seeds that a task deals out to the groups at once.
+CHUNK = 1 << 21
 #: Score of a seed in a chain, and cost of each word that a chain skips.
 WORTH, SKIP = 5.0, 0.05
 #: Words beside a chain in which its passage may still go on.
@@ -23,39 +26,108 @@ MARGIN = 32
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def seeds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of a text's seeds and the words at which they begin: of every
-    ``SAMPLED`` neighbours the lowest, each hash at its first place only."""
+def mixed(hashes: list[np.ndarray]) -> np.ndarray:
+    """One hash of several, in their order."""
+    made = np.zeros(len(hashes[0]), np.uint64)
+    for one in hashes:
+        made = (made ^ one) * MULTIPLIER
+        made ^= made >> np.uint64(29)
+    return made
+
+
+def seeds(text: bytes) -> np.ndarray:
+    """Hashes of a text's seeds; one begins at every word."""
     own = text.translate(LOWER).split()
-    if len(own) < SEED:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     words = np.fromiter(map(xxhash.xxh64_intdigest, own), np.uint64, len(own))
-    runs = len(own) - SEED + 1
-    hashes = np.zeros(runs, np.uint64)
-    for i in range(SEED):
-        hashes = (hashes ^ words[i : i + runs]) * MULTIPLIER
-        hashes ^= hashes >> np.uint64(29)
-    width = min(SAMPLED, runs)
-    near = np.lib.stride_tricks.sliding_window_view(hashes, width)
-    places = np.unique(np.arange(len(near)) + near.argmin(axis=1))
-    found, first = np.unique(hashes[places], return_index=True)
-    return found, places[first]
+    runs = max(len(own) - SEED + 1, 0)
+    return mixed([words[i : i + runs] for i in range(SEED)])
+
+
+def edges(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last index of every run of equal values."""
+    first = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])[: len(values)])
+    return first, np.append(first[1:], len(values))[: len(first)] - 1
+
+
+def repeated(values: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Which values have more than one owner; owners are in ascending order."""
+    order = np.argsort(values, kind="stable")
+    first, last = edges(values[order])
+    found = np.zeros(len(values), bool)
+    found[order] = np.repeat(owners[order[first]] != owners[order[last]], last - first + 1)
+    return found
+
+
+def dealt(ids: pa.Array, made: list[np.ndarray], groups: int) -> pa.RecordBatch:
+    """Seeds of some texts, one row for each group.  A seed that several of
+    the texts have is ``known`` to be repeated: it may go to any group, and
+    only a mark of it to its own.  So a frequent seed fills no group."""
+    sizes = np.array([len(x) for x in made])
+    found, owner = np.concatenate(made), np.repeat(np.arange(len(made)), sizes)
+    place = np.arange(len(found)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    known = repeated(found, owner)
+    group = np.where(known, np.arange(len(found)) % groups, found % np.uint64(groups)).astype(np.int64)
+
+    def lists(of: np.ndarray, order: np.ndarray, values: pa.Array) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(of[order], np.arange(groups + 1)).astype(np.int32)), values)
+
+    order, marks = np.argsort(2 * group + ~known, kind="stable"), np.unique(found[known])
+    home = (marks % np.uint64(groups)).astype(np.int64)
+    by_home = np.argsort(home, kind="stable")
+    columns = {
+        "group": pa.array(np.arange(groups, dtype=np.int32)), "known": pa.array(np.bincount(group[known], minlength=groups).astype(np.int32)),
+        "seeds": lists(group, order, pa.array(found[order].view(np.int64))), "ids": lists(group, order, ids.take(pa.array(owner[order]))),
+        "places": lists(group, order, pa.array(place[order].astype(np.int32))), "marks": lists(home, by_home, pa.array(marks[by_home].view(np.int64))),
+    }
+    return pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
 
 def seed_table(docs: DataFrame) -> DataFrame:
-    """``seed``, ``doc_id`` and ``place`` of the kept seeds of all texts."""
+    """``seed``, ``doc_id`` and ``place`` of all seeds that stand in more than
+    one text, at every place."""
+    groups = max(GROUPS, (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GROUP)
+    kind = docs.schema["doc_id"].dataType.simpleString()
 
-    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, made, count = [], [], 0
         for part in parts:
-            for first in range(0, part.num_rows, 512):
-                some = part.slice(first, 512)
-                made = [seeds(text or b"") for text in some.column(1).to_pylist()]
-                rows = np.repeat(np.arange(len(made)), [len(places) for _, places in made])
-                found, places = (np.concatenate(x) for x in zip(*made))
-                columns = [pa.array(found.view(np.int64)), some.column(0).take(pa.array(rows)), pa.array(places.astype(np.int32))]
-                yield pa.RecordBatch.from_arrays(columns, names=["seed", "doc_id", "place"])
+            for first in range(0, part.num_rows, 64):
+                some = part.slice(first, 64)
+                ids.append(some.column(0))
+                made += [seeds(text or b"") for text in some.column(1).to_pylist()]
+                count += sum(map(len, made[-some.num_rows :]))
+                if count >= CHUNK:
+                    yield dealt(pa.concat_arrays(ids), made, groups)
+                    ids, made, count = [], [], 0
+        if count:
+            yield dealt(pa.concat_arrays(ids), made, groups)
+
+    def compared(group: pa.Table) -> pa.Table:
+        flat = lambda name: pa.concat_arrays([chunk.flatten() for chunk in group[name].chunks])
+        sizes = np.array([len(x) for x in group["seeds"]])
+        found, chunk = flat("seeds").to_numpy(zero_copy_only=False), np.repeat(np.arange(len(sizes)), sizes)
+        at = np.arange(len(found)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        kept = at < group["known"].to_numpy()[chunk]
+        rest = np.flatnonzero(~kept)
+        kept[rest] = repeated(found[rest], chunk[rest]) | np.isin(found[rest], flat("marks").to_numpy(zero_copy_only=False))
+        rows = pa.array(np.flatnonzero(kept))
+        return pa.table({"seed": flat("seeds").take(rows), "doc_id": flat("ids").take(rows), "place": flat("places").take(rows)})
+
+    lists = docs.mapInArrow(deal, f"group int, known int, seeds array<long>, ids array<{kind}>, places array<int>, marks array<long>")
+    return lists.groupBy("group").applyInArrow(compared, f"seed long, doc_id {kind}, place int")
+
+
+def linked(found: DataFrame) -> DataFrame:
+    """Add the first document that has a seed, and its first place there."""
+    first = found.groupBy("seed").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last"))
+    shared = first.where("first.doc_id != last").select("seed", F.col("first.doc_id").alias("other_id"), F.col("first.place").alias("other_place"))
+    return found.join(shared, "seed")
+
 
-    return docs.mapInArrow(batches, f"seed long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, place int")
+def thinned(matches: set[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Matches in order; where both texts go on alike, the first, the last
+    and one for every ``SEED`` words between them."""
+    return sorted((a, b) for a, b in matches if a % SEED == 0 or (a - 1, b - 1) not in matches or (a + 1, b + 1) not in matches)
 
 
 def chains(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
@@ -153,7 +225,7 @@ def _regions(matches: DataFrame, least: int) -> DataFrame:
         for part in parts:
             rows = []
             for at, found in enumerate(part.column(2).to_pylist()):
-                for chain in chains([(x["place"], x["other_place"]) for x in found]):
+                for chain in chains(thinned({(x["place"], x["other_place"]) for x in found})):
                     if chain[-1][0] - chain[0][0] + SEED + 2 * MARGIN >= least and len(chain) > 1:
                         rows.append((at, [{"a": a, "b": b} for a, b in chain]))
             at = pa.array([x for x, _ in rows], pa.int64())
@@ -173,10 +245,9 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     earlier one: ``doc_id``, ``start`` and ``end`` (words), ``other_id``,
     ``other_start``, ``other_end`` and ``identity``, the share of equal words.
 
-    Each seed links every document that has it to the first one only.  So a
-    passage in any number of documents gives one row for each of them, never
-    all pairs, and the documents that share it are connected through the
-    first.  Seeds of a pair are chained, and the words along a chain aligned.
+    Each seed links every document that has it to the first one only, so
+    there are never all pairs.  Seeds of a pair are chained, and the words
+    along a chain aligned.
 
     Documents without id, text or five words share nothing; rows of one id
     are one document; a passage that repeats only inside its own document is
@@ -184,10 +255,8 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     named = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     found = stored(seed_table(named.withColumn("text", F.col("text").cast("binary"))), "seeds")
-    first = found.groupBy("seed").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last"))
-    shared = first.where("first.doc_id != last").select("seed", F.col("first.doc_id").alias("other_id"), F.col("first.place").alias("other_place"))
-    matches = found.join(shared, "seed").where("doc_id != other_id").groupBy("doc_id", "other_id")
-    matches = matches.agg(F.sort_array(F.collect_list(F.struct("place", "other_place"))).alias("matches")).where(F.size("matches") > 1)
+    matches = linked(found).where("doc_id != other_id").groupBy("doc_id", "other_id")
+    matches = matches.agg(F.collect_list(F.struct("place", "other_place")).alias("matches")).where(F.size("matches") > 1)
     regions = stored(_regions(matches, least).withColumn("region", F.monotonically_increasing_id()), "passages")
     ends = F.element_at("chain", -1)
 

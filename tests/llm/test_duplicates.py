@@ -137,3 +137,20 @@ def test_passages(spark):
     assert [(r.doc_id, r.start, r.end, r.other_id, r.other_start, r.other_end) for r in found] == [(3, 0, 80, 1, 90, 170), (4, 15, 94, 1, 90, 170)]
     assert found[0].identity == 1 and found[1].identity == pytest.approx(78 / 80)
     assert shared_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_changed_passages(spark):
+    """Passages of 40 words, five of them changed at random places between
+    the first and the last five."""
+    rng = random.Random(8)
+    text = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    rows = []
+    for i in range(300):
+        passage = text(40)
+        changed = list(passage)
+        for at in rng.sample(range(5, 35), 5):
+            changed[at] = "new"
+        rows += [(i, text(20) + passage + text(20)), (1000 + i, text(30) + changed + text(9))]
+    found = shared_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in rows], "doc_id long, text string")).collect()
+    missing = set(range(300)) - {r.other_id for r in found if r.doc_id == r.other_id + 1000}
+    assert not missing
