@@ -139,6 +139,15 @@ def test_passages(spark):
     assert shared_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_passage_twice_in_one_document(spark):
+    rng = random.Random(7)
+    text = lambda n: [f"w{rng.randrange(3000)}" for _ in range(n)]
+    passage = text(50)
+    rows = [(1, text(20) + passage), (2, passage + text(100) + passage + text(9))]
+    found = shared_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in rows], "doc_id long, text string")).collect()
+    assert sorted((r.start, r.end, r.other_start, r.other_end) for r in found) == [(0, 50, 20, 70), (150, 200, 20, 70)]
+
+
 def test_changed_passages(spark):
     """Passages of 40 words, five of them changed at random places between
     the first and the last five."""
