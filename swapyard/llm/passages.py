@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -124,6 +125,43 @@ def linked(found: DataFrame) -> DataFrame:
     return found.join(shared, "seed")
 
 
+def long_runs(links: DataFrame, least: int) -> DataFrame:
+    """Longer seeds, of up to ``least`` words, where the links of the short
+    ones do not lead to one passage: ``seed``, ``doc_id``, ``place`` and
+    ``reach``, from the first short seed in it to the last."""
+    kind = links.schema["doc_id"].dataType.simpleString()
+    reaches = [r for r in (SEED << i for i in range(30)) if r < least - SEED] + [max(least - SEED, 1)]
+
+    def made(rows: pa.Table, starts: int) -> Iterator[pa.RecordBatch]:
+        differ = lambda name: pc.not_equal(rows[name].slice(1), rows[name].slice(0, len(rows) - 1)).to_numpy()
+        place, other = rows["place"].to_numpy().astype(np.int64), rows["other_place"].to_numpy()
+        text = np.concatenate([[0], np.cumsum(differ("doc_id"))])
+        turns = np.concatenate([[0], np.cumsum(differ("other_id") | (np.diff(other - place) != 0))])
+        hashes = rows["seed"].to_numpy().view(np.uint64)
+        for reach in reaches:
+            at = np.arange(min(starts, len(rows) - reach))
+            at = at[(text[at] == text[at + reach]) & (place[at + reach] - place[at] == reach) & (turns[at] != turns[at + reach])]
+            if len(at):
+                seed = mixed([hashes[at + i] for i in [*range(0, reach, SEED), reach]])
+                columns = [pa.array(seed.view(np.int64)), rows["doc_id"].take(pa.array(at)).combine_chunks(), pa.array(place[at].astype(np.int32)), pa.array(np.full(len(at), reach, np.int32))]
+                yield pa.RecordBatch.from_arrays(columns, names=["seed", "doc_id", "place", "reach"])
+
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for part in parts:
+            rows = pa.Table.from_batches([part])
+            rows = (pa.concat_tables([rest, rows]) if rest else rows).combine_chunks()
+            done = max(len(rows) - reaches[-1], 0)
+            if done:
+                yield from made(rows, done)
+            rest = rows.slice(done)
+        if rest:
+            yield from made(rest.combine_chunks(), len(rest))
+
+    ordered = links.select("doc_id", "place", "seed", "other_id", "other_place").repartition("doc_id").sortWithinPartitions("doc_id", "place")
+    return ordered.mapInArrow(batches, f"seed long, doc_id {kind}, place int, reach int")
+
+
 def thinned(matches: set[tuple[int, int]]) -> list[tuple[int, int]]:
     """Matches in order; where both texts go on alike, the first, the last
     and one for every ``SEED`` words between them."""
@@ -246,8 +284,10 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``other_start``, ``other_end`` and ``identity``, the share of equal words.
 
     Each seed links every document that has it to the first one only, so
-    there are never all pairs.  Seeds of a pair are chained, and the words
-    along a chain aligned.
+    there are never all pairs.  Where the seeds of a passage lead to different
+    documents, longer ones, up to ``least`` words, lead to the first document
+    that has more of it.  Seeds of a pair are chained, and the words along a
+    chain aligned.
 
     Documents without id, text or five words share nothing; rows of one id
     are one document; a passage that repeats only inside its own document is
@@ -255,7 +295,10 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     named = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     found = stored(seed_table(named.withColumn("text", F.col("text").cast("binary"))), "seeds")
-    matches = linked(found).where("doc_id != other_id").groupBy("doc_id", "other_id")
+    links = stored(linked(found), "seed-links")
+    longer = linked(stored(long_runs(links, least), "long-seeds")).withColumn("i", F.explode(F.array(F.lit(0), F.col("reach"))))
+    longer = longer.select("doc_id", "other_id", (F.col("place") + F.col("i")).alias("place"), (F.col("other_place") + F.col("i")).alias("other_place"))
+    matches = links.select(*longer.columns).union(longer).where("doc_id != other_id").groupBy("doc_id", "other_id")
     matches = matches.agg(F.collect_list(F.struct("place", "other_place")).alias("matches")).where(F.size("matches") > 1)
     regions = stored(_regions(matches, least).withColumn("region", F.monotonically_increasing_id()), "passages")
     ends = F.element_at("chain", -1)

@@ -139,6 +139,15 @@ def test_passages(spark):
     assert shared_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_whole_passages_beside_earlier_parts_of_them(spark):
+    rng = random.Random(6)
+    text = lambda n: [f"w{rng.randrange(3000)}" for _ in range(n)]
+    passage = text(60)
+    rows = [(1, passage[:30] + text(50)), (2, text(50) + passage[30:]), (3, text(50) + passage), (4, passage + text(50))]
+    found = shared_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in rows], "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.start, r.end, r.other_id, r.other_start, r.other_end) for r in found] == [(4, 0, 60, 3, 50, 110)]
+
+
 def test_passage_twice_in_one_document(spark):
     rng = random.Random(7)
     text = lambda n: [f"w{rng.randrange(3000)}" for _ in range(n)]
