@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from swapyard.llm import decontaminate
 from swapyard.llm.decontaminate import contamination, without_benchmark
 from swapyard.llm.language import language_profiles, languages
 from swapyard.llm.licenses import NOTICES, licenses
@@ -119,6 +120,20 @@ def test_contamination_matches_a_plain_search(spark):
     assert contamination(spark.createDataFrame(docs, "doc_id long, text string"), bench.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_a_large_benchmark_is_searched_in_blocks(spark, monkeypatch):
+    rng = random.Random(9)
+    text = lambda n: " ".join(rng.choice("abcdefgh") for _ in range(n))
+    items = [(i, text(25)) for i in range(20)]
+    docs = [(i % 50, f"{text(9)} {items[i % 20][1]} {text(i)} {items[i % 7][1][:31]}" if i % 3 else text(30)) for i in range(60)] + [(None, None)]
+    docs, bench = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    rows = lambda: (sorted(map(str, contamination(docs, bench).collect())), sorted(map(str, without_benchmark(docs, bench).collect())))
+    whole = rows()
+    monkeypatch.setattr(decontaminate, "AUTOMATON", 100)
+    sizes = [block.count() for block in decontaminate.window_blocks(bench, 10, "item_id", "text")]
+    assert len(sizes) == 4 and max(sizes) < 150
+    assert rows() == whole
+
+
 def test_licences_wherever_they_stand(spark):
     notices = {
         "MIT": "Released under the MIT License.", "Apache-2.0": "licensed under the APACHE license,\nversion 2.0", "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
