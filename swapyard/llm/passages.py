@@ -273,9 +273,9 @@ def _regions(matches: DataFrame, least: int) -> DataFrame:
     return matches.mapInArrow(batches, f"doc_id {kinds}, other_id {kinds}, chain array<struct<a:int,b:int>>")
 
 
-def _words(text: Column) -> Column:
-    """The same words as those that ``seeds`` counts."""
-    return F.split(F.trim(F.translate(F.lower(text), "\t\n\x0b\x0c\r", "     ")), " +")
+def _plain(text: Column) -> Column:
+    """The same words as those that ``seeds`` counts, with one space between."""
+    return F.trim(F.regexp_replace(F.translate(F.lower(text), "\t\n\x0b\x0c\r", "     "), " +", " "))
 
 
 def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = 40, identity: float = 0.8) -> DataFrame:
@@ -303,10 +303,15 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     regions = stored(_regions(matches, least).withColumn("region", F.monotonically_increasing_id()), "passages")
     ends = F.element_at("chain", -1)
 
+    plain = named.select("doc_id", _plain(F.col("text")).alias("text")).withColumn("count", F.length("text") - F.length(F.replace("text", F.lit(" "))) + 1)
+
     def cut(side: str, owner: str) -> DataFrame:
         start = F.greatest(F.col("chain")[0][side] - MARGIN, F.lit(0))
         wanted = regions.select("region", F.col(owner).alias("doc_id"), start.alias("from"), (ends[side] + SEED + MARGIN - start).alias("length"))
-        return wanted.join(named, "doc_id").select("region", F.lit(side).alias("side"), "from", F.slice(_words(F.col("text")), F.col("from") + 1, F.col("length")).alias("words"))
+        # Only the passage is split, not the whole text for each of its passages.
+        last = F.least(F.col("from") + F.col("length"), F.col("count"))
+        passage = F.call_function("substring_index", F.call_function("substring_index", "text", F.lit(" "), last), F.lit(" "), F.col("from") - last)
+        return wanted.join(plain, "doc_id").where(F.col("from") < F.col("count")).select("region", F.lit(side).alias("side"), "from", F.split(passage, " ").alias("words"))
 
     sides = cut("a", "doc_id").union(cut("b", "other_id")).groupBy("region")
     sides = sides.agg(*[F.min(F.when(F.col("side") == side, F.struct("from", "words"))).alias(side) for side in "ab"])
