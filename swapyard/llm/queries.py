@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swapyard.llm import chat, decontaminate, exact_dedup, language, licenses, links, packing, passages, quality, simhash
+from swapyard.llm import chat, decontaminate, exact_dedup, language, licenses, links, packing, passages, phrases, quality, simhash
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -91,3 +91,8 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of documents that stand in an earlier document too."""
     return passages.shared_passages(table(spark, tables_dir, "documents"))
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best collocations of every language over all documents."""
+    return phrases.collocations(table(spark, tables_dir, "documents"))
