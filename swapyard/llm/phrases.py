@@ -20,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from swapyard.llm.storage import stored
 from swapyard.llm.words import Words, bounded, byte_table
@@ -31,7 +32,6 @@ UNKNOWN = "und"
 #: (as powers of two).  A full filter costs time and changes no result.
 ROOM, LEAST_BITS, MOST_BITS = 16, 18, 29
 BUCKET_BITS = 32_768
-COUNTED = "lang string, phrase string, words int, hash long, n long"
 
 
 @dataclass
@@ -64,46 +64,62 @@ def mixed(hashes: np.ndarray, more: np.ndarray) -> np.ndarray:
     return (out ^ (out >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
 
 
+def word_hashes(words: pa.Array) -> np.ndarray:
+    return pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False)
+
+
+@F.pandas_udf(LongType())
+def phrase_hash(keys: pd.Series) -> pd.Series:
+    """The hash of a phrase and its language, as the scans compute it."""
+    parts = keys.str.split("\t", n=1)
+    rows = np.repeat(np.arange(len(keys)), words := parts.str[0].str.count(" ") + 1)
+    place = np.arange(len(rows)) - np.repeat(np.cumsum(words) - words, words)
+    own = word_hashes(pa.array([word for phrase in parts.str[0] for word in phrase.split(" ")], pa.string()))
+    hashes = word_hashes(pa.array(parts.str[1], pa.string()))
+    for at in range(max(words, default=0)):
+        hashes[rows[place == at]] = mixed(hashes[rows[place == at]], own[place == at])
+    return pd.Series(hashes.view(np.int64))
+
+
 def counted_phrases(batch: pa.RecordBatch, longest: int, words_too: bool, now: Filter | None, before: Filter | None) -> Iterator[pa.RecordBatch]:
     """Counts of the phrases that are active in a scan: those whose parts are
-    in the filter ``now`` and were not all there a cycle ago (``before``)."""
-    texts = Words(batch.column(0), SPACES, BREAKS)
-    coded = batch.column(1).dictionary_encode()
-    langs, size = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)[texts.rows], max(1, len(texts.distinct))
-    seeds = pd.util.hash_array(np.array(coded.dictionary.to_pylist(), object), categorize=False)
-    word_hashes = pd.util.hash_array(np.array(texts.distinct.to_pylist(), object), categorize=False)
-    own = word_hashes[texts.codes] if len(texts.codes) else np.zeros(0, np.uint64)
-    hashes = mixed(seeds[langs], own) if len(own) else own
-    # Positions at which a phrase of the present length starts whose parts are all frequent, now and a cycle ago.
-    alive = np.ones(len(hashes), bool)
-    old = np.zeros(len(hashes), bool)
-    ids = langs
-    for length in range(1, longest + 1):
-        if length > 1:
-            if now is None:
-                return
-            inside = texts.pieces[: 1 - length or None][: len(hashes) - 1] == texts.pieces[length - 1 :]
-            frequent = now.has(hashes) & alive
-            earlier = before.has(hashes) & (old if length > 2 else True) if before else np.zeros(len(hashes), bool)
-            alive, old = frequent[:-1] & frequent[1:] & inside, earlier[:-1] & earlier[1:] & inside
-            hashes, ids = mixed(hashes[:-1], own[length - 1 :]), ids[:-1]
-        at = np.flatnonzero(alive)
+    in the filter ``now`` and were not all there a cycle ago (``before``).  A
+    key is a phrase, a tab and its language."""
+    texts, coded = Words(batch.column(0), SPACES, BREAKS), batch.column(1).dictionary_encode()
+    codes, size = texts.codes, len(texts.distinct)
+    langs = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)[texts.rows]
+
+    def counts(at: np.ndarray, length: int) -> pa.RecordBatch:
+        """How often each phrase of a length stands at the given positions."""
+        ids = langs[at]
+        for place in range(length):
+            ids, distinct = pd.factorize(ids * size + codes[at + place])
+        first = np.zeros(len(distinct), np.int64)
+        first[ids[::-1]] = at[::-1]
+        words = [texts.distinct.take(pa.array(codes[first + place])) for place in range(length)]
+        phrases = pc.binary_join_element_wise(*words, pa.scalar(" ", pa.large_string())) if length > 1 else words[0]
+        keys = pc.binary_join_element_wise(phrases.cast(pa.string()), coded.dictionary.take(pa.array(langs[first])).cast(pa.string()), "\t")
+        return pa.RecordBatch.from_arrays([keys, pa.array(np.bincount(ids, minlength=len(distinct)))], names=["key", "n"])
+
+    if words_too and len(codes):
+        yield counts(np.arange(len(codes)), 1)
+    if now is None or not len(codes):
+        return
+    own = word_hashes(texts.distinct)[codes]
+    # Where phrases start whose parts are all frequent, their hashes, and whether that was so a cycle ago.
+    at, hashes, old = np.arange(len(codes)), mixed(word_hashes(coded.dictionary)[langs], own), np.full(len(codes), before is not None)
+    for length in range(2, longest + 1):
+        frequent = now.has(hashes)
+        at, hashes, old = at[frequent], hashes[frequent], old[frequent]
+        if before:
+            old = old & before.has(hashes)
+        pairs = np.flatnonzero(np.diff(at) == 1)
+        pairs = pairs[texts.pieces[at[pairs]] == texts.pieces[at[pairs] + length - 1]]
+        at, hashes, old = at[pairs], mixed(hashes[pairs], own[at[pairs] + length - 1]), old[pairs] & old[pairs + 1]
         if not len(at):
             return
-        # Exact ids of the phrases that stand here: the id without the last word, and that word.
-        named, distinct = pd.factorize(ids[at] * size + texts.codes[at + length - 1])
-        ids = np.zeros(len(hashes), np.int64)
-        ids[at] = named
-        active = ~old[at] if length > 1 else np.full(len(at), words_too)
-        counts = np.bincount(named[active], minlength=len(distinct))
-        first = np.zeros(len(distinct), np.int64)
-        first[named[::-1]] = at[::-1]
-        shown = np.flatnonzero(counts)
-        first = first[shown]
-        parts = [texts.distinct.take(pa.array(texts.codes[first + i])) for i in range(length)]
-        phrases = pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())) if length > 1 else parts[0]
-        columns = [coded.dictionary.take(pa.array(langs[first])), phrases.cast(pa.string()), pa.array(np.full(len(first), length, np.int32))]
-        yield pa.RecordBatch.from_arrays([*columns, pa.array(hashes[first].view(np.int64)), pa.array(counts[shown])], names=["lang", "phrase", "words", "hash", "n"])
+        if not old.all():
+            yield counts(at[~old], length)
 
 
 def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", shards: int = SHARDS) -> tuple[DataFrame, DataFrame]:
@@ -114,6 +130,7 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, id_col
         F.col(text_col).cast("string").alias("text"), F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN)).alias("lang"), F.pmod(F.xxhash64(id_col), F.lit(shards)).alias("shard")
     )
     context = docs.sparkSession.sparkContext
+    phrase, lang = F.substring_index("key", "\t", 1), F.expr("substring(key, locate('\t', key) + 1)")
     # One filter for every scan: what had been frequent before it.
     filters: list[Filter | None] = [None]
     open_counts, complete, totals = None, [], None
@@ -127,19 +144,19 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, id_col
                 for some in bounded(part, 0):
                     yield from counted_phrases(some, longest, words_too, *sent.value)
 
-        found = texts.where(F.col("shard") == scan % shards).select("text", "lang").mapInArrow(counted, COUNTED).withColumn("since", F.lit(scan))
+        found = texts.where(F.col("shard") == scan % shards).select("text", "lang").mapInArrow(counted, "key string, n long").withColumn("since", F.lit(scan))
         both = found if open_counts is None else found.unionByName(open_counts)
-        merged = stored(both.groupBy("lang", "phrase", "words").agg(F.first("hash").alias("hash"), F.sum("n").alias("n"), F.min("since").alias("since")), "phrases")
-        ended = F.col("since") == scan - shards + 1
-        complete.append(merged.where(ended & (F.col("n") >= least)).select("lang", "phrase", "words", "n"))
+        merged = stored(both.groupBy("key").agg(F.sum("n").alias("n"), F.min("since").alias("since")), "phrases")
+        ended, frequent = F.col("since") == scan - shards + 1, F.col("n") >= least
+        complete.append(merged.where(ended & frequent).select("key", "n"))
         open_counts = merged.where(~ended)
         if scan == 0:
             tokens = merged.agg(F.sum("n")).first()[0] or 0
             power = min(MOST_BITS, max(LEAST_BITS, (ROOM * shards * tokens // least).bit_length()))
             now = Filter(power, np.zeros((1 << power) // 8, np.uint8))
         if scan == shards - 1:
-            totals = stored(merged.where("words = 1").groupBy("lang").agg(F.sum("n").alias("words")), "word-totals")
-        filters.append(now.with_all(merged.where((F.col("n") >= least) & (F.col("words") < longest))))
+            totals = stored(merged.where(~phrase.contains(" ")).groupBy(lang.alias("lang")).agg(F.sum("n").alias("words")), "word-totals")
+        filters.append(now.with_all(merged.where(frequent).select(phrase_hash("key").alias("hash"))))
         sent.unpersist()
         scan += 1
         if scan >= shards:
@@ -149,10 +166,10 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, id_col
             if np.array_equal(filters[scan].bits, cycle_ago.bits if cycle_ago else np.zeros_like(filters[scan].bits)):
                 break
     # Phrases that first stood in a later shard than the one from which they were counted.
-    every = open_counts.where(F.col("n") >= least).select("lang", "phrase", "words", "n")
+    every = open_counts.where(frequent).select("key", "n")
     for some in complete:
         every = every.union(some)
-    return stored(every, "frequent-phrases"), totals
+    return stored(every.select(lang.alias("lang"), phrase.alias("phrase"), F.size(F.split(phrase, " ")).alias("words"), "n"), "frequent-phrases"), totals
 
 
 def collocations(

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 
 #: Bytes of text that are split at once, unless one text alone is longer.
 AT_ONCE = 8 << 20
-UPPER = slice(ord("A"), ord("Z") + 1)
+LOWER = bytes(range(256)).lower()
 
 
 def byte_table(codes: bytes) -> np.ndarray:
@@ -45,18 +45,18 @@ class Words:
         offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
         raw = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
         offsets = offsets - offsets[0]
-        inside = ~(spaces if breaks is None else spaces | breaks)[raw]
+        inside = ~(ends_words := spaces if breaks is None else spaces | breaks)[raw]
         edges = np.zeros(len(raw) + 1, bool)
         edges[offsets] = True
         before, after = np.append(False, inside), np.append(inside, False)
         starts = np.flatnonzero(after & (edges | ~before))
         ends = np.flatnonzero(before & (edges | ~after))
-        self.rows = np.searchsorted(offsets, starts, "right") - 1
-        lower = np.arange(256, dtype=np.uint8)
-        lower[UPPER] += 32
-        joined = lower[raw[inside]]
+        self.rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, offsets)))
+        joined = raw.tobytes().translate(LOWER, np.flatnonzero(ends_words).astype(np.uint8).tobytes())
         sizes = np.append(0, np.cumsum(ends - starts))
         coded = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(sizes), pa.py_buffer(joined)).dictionary_encode()
         self.distinct, self.codes = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
         if breaks is not None:
-            self.pieces = self.rows + np.searchsorted(np.flatnonzero(breaks[raw]), starts)
+            borders = np.zeros(len(starts) + 1, np.int32)
+            borders[np.searchsorted(starts, np.append(np.flatnonzero(breaks[raw]), offsets))] = 1
+            self.pieces = np.cumsum(borders[:-1])
