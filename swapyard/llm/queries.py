@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swapyard.llm import chat, decontaminate, exact_dedup, language, licenses, links, packing, passages, phrases, quality, simhash
+from swapyard.llm import chat, decontaminate, exact_dedup, language, licenses, likelihood, links, packing, passages, phrases, quality, simhash
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -96,3 +96,11 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The best collocations of every language over all documents."""
     return phrases.collocations(table(spark, tables_dir, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is, by a model that learns from six in seven
+    of them; the others are held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    found = likelihood.likelihoods(table(spark, tables_dir, "documents"), ~held_out)
+    return found.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
