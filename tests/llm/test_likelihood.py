@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from swapyard.llm import words
+from swapyard.llm import likelihood, words
 from swapyard.llm.likelihood import DISCOUNTED, discounts, likelihoods
 
 DOCS = "doc_id long, text string, learned boolean, shard string"
@@ -39,7 +39,7 @@ class Plain:
         followers = {w: n for (v, w), n in self.pairs.items() if v == before}
         if not followers:
             return self.alone(word)
-        size = self.words[before] + (min(followers.values()) > DISCOUNTED)
+        size = self.words[before] + (self.words[before] > DISCOUNTED)
         lowered = {w: self.factors[min(n, DISCOUNTED + 1)] * n / size for w, n in followers.items()}
         rest = (1 - sum(lowered.values())) / (1 - sum(map(self.alone, followers)))
         return lowered.get(word, rest * self.alone(word))
@@ -58,6 +58,7 @@ def made_up(count, seed):
 
 def test_scores_equal_a_plain_model(spark, monkeypatch):
     monkeypatch.setattr(words, "AT_ONCE", 500)
+    monkeypatch.setattr(likelihood, "AT_ONCE", 500)
     rows = [*made_up(150, 1), (7, "w1 w2", True, None), (900, None, True, None), (901, "new words", None, None), (902, " \x85 ", False, None)]
     rows += [(903 + i, "always together", True, "") for i in range(9)] + [(950, "always apart", False, "")]
     model = Plain([text for _, text, learn, _ in rows if learn])
