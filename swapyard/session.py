@@ -12,12 +12,26 @@ def ship_to_executors(spark: SparkSession) -> None:
     pandas and numpy.  Nothing is written to disk."""
     from pyspark import cloudpickle
 
-    from swapyard.streaming import folds, jobs
+    from swapyard.streaming import copies, folds, jobs
 
-    for module in (folds, jobs):
+    for module in (copies, folds, jobs):
         cloudpickle.register_pickle_by_value(module)
 
 
+#: What a stream remembers lies on the executors' disks, not in their memory.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Streams that this session starts from now on keep their state on disk.
+    One that goes on from a checkpoint keeps it as it did before."""
+    for key, value in STATE_ON_DISK.items():
+        spark.conf.set(key, value)
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "swapyard") -> SparkSession:
     """A local session configured as the jobs expect: UTC session time,
     adaptive execution, no web UI."""

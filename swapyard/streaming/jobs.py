@@ -29,9 +29,12 @@ from swapyard.functions.topics import (
     matches_subscription,
     slot_address,
 )
+from swapyard.operators import stalls
 from swapyard.operators.energy import DEFAULT_MAX_GAP_S, WUS_PER_KWH
 from swapyard.sources.packets import read_packets, rejection_reason
 from swapyard.streaming import folds
+from swapyard.streaming.copies import once
+from swapyard.streaming.snapshots import Snapshot
 
 LIVE_REFRESH = "2 seconds"
 WATCHDOG_INTERVAL_S = 30
@@ -52,17 +55,10 @@ def packet_stream(
     )
 
 
-def once(packets: DataFrame) -> DataFrame:
-    """Drop copies of packets that have landed before, in any micro-batch and
-    any order.  The state keeps the keys of all packets, so that none is lost
-    and none stored twice however late its copy lands."""
-    return packets.dropDuplicates(["station_id", "seq"])
-
-
 def other_history(accepted: DataFrame) -> DataFrame:
     """History rows of packets that no ingest changes.  They do not take part
     in a per-station fold."""
-    return once(accepted).select(
+    return once(accepted.select("station_id", "seq", "received_at", "topic", "payload")).select(
         "station_id", "seq", F.col("received_at").alias("created_at"), "topic", "payload", utc_date(F.col("received_at")).alias("event_date")
     )
 
@@ -102,7 +98,7 @@ def with_gated_energy(accepted: DataFrame, max_gap_s: float = DEFAULT_MAX_GAP_S)
     meter = is_meter(F.col("topic"))
     v = J.parse(F.col("payload"), ("p_total", "energy"))
     rows = (
-        once(accepted).withColumn("_v", F.when(meter, v))
+        once(accepted.select("station_id", "seq", "t_us", "topic", "payload")).withColumn("_v", F.when(meter, v))
         .withColumn("is_meter", meter)
         .withColumn("power_w", J.number_or(F.col("_v"), "p_total", 0.0))
         .withColumn("energy_wh", J.number_or(F.col("_v"), "energy", 0.0))
@@ -150,7 +146,8 @@ def logger_history(packets: DataFrame, max_gap_s: float = DEFAULT_MAX_GAP_S) ->
 
 def quarantine_stream(packets: DataFrame) -> DataFrame:
     """Rejected packets, each once, with reason and raw bytes."""
-    return once(packets.filter(~F.col("accepted"))).select(
+    rejected = packets.filter(~F.col("accepted")).select("station_id", "seq", "received_at", "topic", "reason", "value")
+    return once(rejected).select(
         "station_id", "seq", "received_at", "topic", "reason", "value", utc_date(F.col("received_at")).alias("event_date")
     )
 
@@ -175,7 +172,7 @@ def with_uptime_energy(accepted: DataFrame) -> DataFrame:
     meter = is_meter(topic)
     v = J.parse(F.col("payload"), ("p_total", "uptime"))
     rows = (
-        once(accepted).withColumn("_v", v)
+        once(accepted.select("station_id", "seq", "t_us", "topic", "payload")).withColumn("_v", v)
         .withColumn("is_meter", meter)
         .withColumn("power_w", F.when(meter, J.number_or(F.col("_v"), "p_total", 0.0)))
         .withColumn(
@@ -242,11 +239,12 @@ def live_state(packets: DataFrame) -> DataFrame:
 
 
 def start_live_state(packets: DataFrame, snapshot: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep a snapshot table of the live state, rewritten after every
+    """Keep a snapshot table of the live state, written anew after every
     micro-batch (every 2 seconds by default)."""
+    table = Snapshot(packets.sparkSession, snapshot)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(snapshot)
+        table.write(batch, batch_id)
 
     return (
         live_state(packets)
@@ -276,13 +274,8 @@ def ingest_counters(spark: SparkSession, landing: str, max_files_per_trigger: in
     counters change; the row with the most packets received is
     current.  All topics count as received."""
     s = packet_stream(spark, landing, topic_filter=None, max_files_per_trigger=max_files_per_trigger)
-    rows = once(s).select(
-        "station_id",
-        "seq",
-        "t_us",
-        matches_subscription(F.col("topic"), DEFAULT_SUBSCRIPTION).alias("inside"),
-        "accepted",
-    )
+    inside = matches_subscription(F.col("topic"), DEFAULT_SUBSCRIPTION).alias("inside")
+    rows = once(s.select("station_id", "seq", "t_us", inside, "accepted"))
     return rows.groupBy("station_id").applyInPandasWithState(
         _counters_fn,
         "station_id string, last_seq long, received long, accepted long, rejected long, last_t long",
@@ -300,6 +293,26 @@ def current_counters(changes: DataFrame) -> DataFrame:
     )
 
 
+# Stalls ------------------------------------------------------------------------------
+
+
+def start_stall_alerts(packets: DataFrame, runs: str, alerts: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+    """Keep a snapshot table of all stalls of all stations.  Any station's
+    packet moves the time on, so a silent station is warned about while it is
+    silent, and a late packet corrects what was reported."""
+    known, reported = Snapshot(packets.sparkSession, runs), Snapshot(packets.sparkSession, alerts)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        before = known.current()
+        # After a crash the last micro-batch comes again; its packets may have been counted.
+        if before is None or before[0] < batch_id:
+            new = stalls.activity_runs(batch)
+            known.write(stalls.merged_runs(new if before is None else new.unionByName(known.read())), batch_id)
+        reported.write(stalls.stall_alerts(known.read()), batch_id)
+
+    return once(stalls.signs_of_life(packets)).writeStream.option("checkpointLocation", checkpoint).foreachBatch(update).trigger(**trigger).start()
+
+
 # Watchdog ----------------------------------------------------------------------------
 
 
@@ -374,6 +387,7 @@ __all__ = [
     "start_live_state",
     "ingest_counters",
     "current_counters",
+    "start_stall_alerts",
     "watchdog",
     "start_to_parquet",
 ]

@@ -19,7 +19,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from swapyard.operators.energy import DEFAULT_MAX_GAP_S
-from swapyard.session import ship_to_executors
+from swapyard.session import keep_state_on_disk, ship_to_executors
+from swapyard.sources.packets import read_packets
 from swapyard.streaming import jobs
 
 MAX_FILES_PER_TRIGGER = 64
@@ -38,6 +39,11 @@ class Folders:
         return f"{self.root.rstrip('/')}/_checkpoints/{name}"
 
 
+def prepare(spark: SparkSession) -> None:
+    ship_to_executors(spark)
+    keep_state_on_disk(spark)
+
+
 def logger_ingest(
     spark: SparkSession,
     landing: str,
@@ -49,7 +55,7 @@ def logger_ingest(
     """The logger: accepted packets with gated energy on meter payloads are
     appended to ``history`` (partitioned by ``event_date``); rejected packets
     go to ``quarantine`` with their reason."""
-    ship_to_executors(spark)
+    prepare(spark)
     packets = jobs.packet_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
     history = jobs.start_to_parquet(
         jobs.logger_history(packets, max_gap_s), folders.out("history"), folders.checkpoint("history"), trigger, "event_date"
@@ -67,7 +73,7 @@ def combined_ingest(
     """The second dashboard's ingest: history with uptime-based energy on
     meter payloads, the rejected packets with their reason, and the raw
     accepted packets fed to the live state before any enrichment."""
-    ship_to_executors(spark)
+    prepare(spark)
     def packets():
         return jobs.packet_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
 
@@ -83,7 +89,7 @@ def combined_ingest(
 
 def gated_energy_stream(spark, landing, folders: Folders, trigger, max_gap_s=DEFAULT_MAX_GAP_S, max_files_per_trigger=MAX_FILES_PER_TRIGGER):
     """Gated energy per meter packet, appended to ``gated_energy``."""
-    ship_to_executors(spark)
+    prepare(spark)
     packets = jobs.packet_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
     return [
         jobs.start_to_parquet(
@@ -94,7 +100,7 @@ def gated_energy_stream(spark, landing, folders: Folders, trigger, max_gap_s=DEF
 
 def uptime_energy_stream(spark, landing, folders: Folders, trigger, max_files_per_trigger=MAX_FILES_PER_TRIGGER):
     """Uptime-based energy per meter packet, appended to ``uptime_energy``."""
-    ship_to_executors(spark)
+    prepare(spark)
     packets = jobs.packet_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
     return [
         jobs.start_to_parquet(
@@ -104,22 +110,33 @@ def uptime_energy_stream(spark, landing, folders: Folders, trigger, max_files_pe
 
 
 def live_state_stream(spark, landing, folders: Folders, trigger=None, max_files_per_trigger=MAX_FILES_PER_TRIGGER):
-    """The live state snapshot ``live_state``, rewritten every 2 seconds by default."""
-    ship_to_executors(spark)
+    """The live state snapshot ``live_state``, written anew every 2 seconds by default."""
+    prepare(spark)
     packets = jobs.packet_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
     return [jobs.start_live_state(packets, folders.out("live_state"), folders.checkpoint("live_state"), trigger)]
 
 
 def ingest_health_stream(spark, landing, folders: Folders, trigger, max_files_per_trigger=MAX_FILES_PER_TRIGGER):
     """Per-station counter changes appended to ``ingest_counters``; the newest row per station is current."""
-    ship_to_executors(spark)
+    prepare(spark)
     changes = jobs.ingest_counters(spark, landing, max_files_per_trigger=max_files_per_trigger)
     return [jobs.start_to_parquet(changes, folders.out("ingest_counters"), folders.checkpoint("ingest_counters"), trigger)]
 
 
+def packet_stall_alerts(spark, landing, folders: Folders, trigger=None, max_files_per_trigger=MAX_FILES_PER_TRIGGER):
+    """The snapshot ``stall_alerts``: every station's stalls of 30 seconds or
+    more, brought up to date every 30 seconds by default."""
+    prepare(spark)
+    packets = read_packets(spark, landing, topic_filter=None, streaming=True, max_files_per_trigger=max_files_per_trigger)
+    started = jobs.start_stall_alerts(
+        packets, folders.out("activity_runs"), folders.out("stall_alerts"), folders.checkpoint("stall_alerts"), trigger or {"processingTime": "30 seconds"}
+    )
+    return [started]
+
+
 def watchdog_stream(spark, landing, folders: Folders, trigger=None, interval_s=jobs.WATCHDOG_INTERVAL_S, max_files_per_trigger=MAX_FILES_PER_TRIGGER):
     """Watchdog reports appended to ``watchdog``, every 30 s of silence per station in service mode."""
-    ship_to_executors(spark)
+    prepare(spark)
     catch_up = bool(trigger and (trigger.get("availableNow") or trigger.get("once")))
     reports = jobs.watchdog(spark, landing, interval_s, max_files_per_trigger=max_files_per_trigger, timeouts=not catch_up)
     return [

@@ -11,6 +11,7 @@ from swapyard.operators import energy
 from swapyard.sources import schemas
 from swapyard.sources.packets import decode_packets, read_packets
 from swapyard.streaming import jobs, services
+from swapyard.streaming.snapshots import Snapshot
 from tests.conftest import data_dir
 
 ONCE = {"availableNow": True}
@@ -101,7 +102,7 @@ def test_logger_ingest_history_and_quarantine(spark, landed):
 def test_live_state_stream_equals_batch(spark, landed):
     _land_rest(spark, landed)
     folders = _restart_run(spark, landed, services.live_state_stream, "live")
-    got = sorted(tuple(r) for r in spark.read.parquet(folders.out("live_state")).select("station_id", "entity", "dcu_id", "slot_id", "seq").collect())
+    got = sorted(tuple(r) for r in Snapshot(spark, folders.out("live_state")).read().select("station_id", "entity", "dcu_id", "slot_id", "seq").collect())
     batch = jobs.live_state(decode_packets(_batch_packets(spark)))
     want = sorted(tuple(r) for r in batch.select("station_id", "entity", "dcu_id", "slot_id", "seq").collect())
     assert got == want
@@ -134,7 +135,7 @@ def test_combined_ingest_uptime_energy_on_meter_payloads(spark, landed):
         assert (stored is None) == (want[r.seq] is None)
         if stored is not None:
             assert abs(stored - want[r.seq]) < 1e-9
-    assert spark.read.parquet(folders.out("live_state")).count() > 0
+    assert Snapshot(spark, folders.out("live_state")).read().count() > 0
 
 
 def test_replay_matches_gated_energy_of_its_own_history(spark):
