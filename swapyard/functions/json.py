@@ -200,7 +200,7 @@ def number_literal_variant(value: Column) -> Column:
     return F.parse_json(value.cast("string"))
 
 
-def _object_entries(payload: Column, drop: Sequence[str] = ()) -> Column:
+def object_entries(payload: Column, drop: Sequence[str] = ()) -> Column:
     """Entries ``(key, value VARIANT)`` of a JSON object in text order, a
     repeated key keeping only its last occurrence, without the ``drop``
     keys.  Objects without repeated keys (nearly all) skip the quadratic
@@ -222,7 +222,7 @@ def set_keys(payload: Column, values: dict[str, Column], remove: Sequence[str] =
     """Rewrite a JSON object: drop ``remove`` keys, then set each key of
     ``values`` to a number, or drop it where the value is NULL.  All other keys
     keep their values (a repeated key its last one)."""
-    kept = _object_entries(payload, tuple(remove) + tuple(values))
+    kept = object_entries(payload, tuple(remove) + tuple(values))
     added = F.filter(
         F.array(
             *[
@@ -245,6 +245,6 @@ def canonical_object(payload: Column, drop: Sequence[str] = ()) -> Column:
         return F.when(_is_numeric_kind(t), F.concat(F.lit("n:"), number)).otherwise(F.to_json(v))
 
     pairs = F.transform(
-        _object_entries(payload, drop), lambda e: F.struct(e["key"].alias("k"), value_text(e["value"]).alias("v"))
+        object_entries(payload, drop), lambda e: F.struct(e["key"].alias("k"), value_text(e["value"]).alias("v"))
     )
     return F.to_json(F.array_sort(pairs))

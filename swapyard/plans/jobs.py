@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from swapyard.functions import json as J
 from swapyard.functions.topics import is_meter, is_strict_slot
-from swapyard.operators import delivery, energy, health, heartbeat, live, meter, packs, positions, report, slots
+from swapyard.operators import consumption, delivery, energy, forecast, health, heartbeat, live, meter, packs, payload_keys, positions, report, slots
 from swapyard.operators.efficiency import slot_efficiency_model as _efficiency_model
 from swapyard.plans import dashboards
 from swapyard.plans import ingest as ingest_plan
+from swapyard.plans.archive import Archive
 from swapyard.sources import packets as packet_source
 from swapyard.sources.tables import on_day, read_history, read_table, table_path
 
@@ -466,3 +467,32 @@ def clean_history(spark, tables_dir):
     folder = ingest_plan.run_folder(spark, "clean_history")
     ingest_plan.clean_history(_history(spark, tables_dir), folder)
     return read_history(spark, f"{folder}/history")
+
+
+def archive_merge(spark, tables_dir):
+    """Merge all landed packets into an archive of the stored history; returns the archive."""
+    archive = Archive(spark, ingest_plan.run_folder(spark, "archive_merge"))
+    archive.merge(_history(spark, tables_dir))
+    archive.merge_packets(read_packets(spark, tables_dir))
+    return archive.read()
+
+
+# Planning -----------------------------------------------------------------------
+
+
+def station_load_forecast(spark, tables_dir):
+    """Expected mean load of every station for each hour of the coming week."""
+    folder = ingest_plan.run_folder(spark, "station_load_forecast")
+    forecast.hourly_load(_history(spark, tables_dir)).write.parquet(folder)
+    return forecast.station_load_forecast(spark.read.schema("station_id string, hour timestamp, kw double").parquet(folder))
+
+
+def hourly_consumption(spark, tables_dir):
+    """Consumption per station and hour by the hardware register, outages included."""
+    return consumption.hourly_consumption(_history(spark, tables_dir))
+
+
+def payload_key_history(spark, tables_dir):
+    """Which keys payloads carry, in which JSON types and since when."""
+    accepted = packet_source.decode_packets(read_packets(spark, tables_dir)).where("accepted")
+    return payload_keys.payload_key_history(_history(spark, tables_dir), accepted)
