@@ -33,6 +33,9 @@ SPACES = byte_table(b" \t\n\x0b\x0c\r")
 END = pd.util.hash_array(np.array([" "], object))[0]
 #: Pairs seen more often than this keep their whole frequency.
 DISCOUNTED = 5
+#: Pairs are told apart by 56 bits: of a trillion, one in 70,000 shares its
+#: count with another.
+PAIR_BITS = np.uint64(~0xFF & 0xFFFF_FFFF_FFFF_FFFF)
 WORD, PAIR, FIRST = "word", "pair", "first"
 #: Shards whose distinct words and pairs are added up together.
 RANGE_SHARDS = 2
@@ -71,6 +74,7 @@ class Shard:
         self.order = np.argsort(self.words)
         self.place = np.argsort(self.order)
         pairs = (self.words[self.before] * np.uint64(0x9E3779B97F4A7C15) ^ self.words[self.codes]) * np.uint64(0xD6E8FEB86659FD93)
+        pairs &= PAIR_BITS
         self.pairs, self.first_at, self.pair = np.unique(pairs, return_index=True, return_inverse=True)
 
     def counts(self) -> dict[str, tuple[np.ndarray, np.ndarray]]:
