@@ -208,16 +208,16 @@ def slot_analytics_pack_day(slot_analytics: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_packs_daily(slot_analytics: DataFrame, lg_config_k: int = 14) -> DataFrame:
-    """Estimated distinct valid packs per station-day from mergeable HLL
-    sketches (about 0.8% standard error at ``lg_config_k=14``).  Small
-    cardinalities are counted exactly by the sketch's coupon list; copies of
-    a row do not change a sketch."""
+def approx_distinct_packs_daily(slot_analytics: DataFrame, lg_entries: int = 14) -> DataFrame:
+    """Estimated distinct valid packs per station-day from mergeable theta
+    sketches.  A sketch keeps 64-bit hashes, so up to ``2 ** lg_entries`` packs
+    are counted exactly; beyond that the standard error is about 0.8%.  Copies
+    of a row do not change a sketch."""
     pack = F.when(valid_pack_id(F.col("bms_id")), F.col("bms_id"))
     agg = slot_analytics.groupBy("station_id", utc_date(F.col("created_at")).alias("day")).agg(
-        F.hll_sketch_agg(pack, lg_config_k).alias("_sketch")
+        F.theta_sketch_agg(pack, lg_entries).alias("_sketch")
     )
-    return agg.select("station_id", "day", F.hll_sketch_estimate("_sketch").cast("bigint").alias("packs"))
+    return agg.select("station_id", "day", F.theta_sketch_estimate("_sketch").cast("bigint").alias("packs"))
 
 
 def pack_charge_sessions(history: DataFrame, bucket_s: int = PACK_BUCKET_S) -> DataFrame:

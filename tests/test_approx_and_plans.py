@@ -26,6 +26,17 @@ def test_approx_distinct_packs_within_bounds(spark):
             assert abs(g - r.n) <= round(0.05 * r.n)
 
 
+def test_small_pack_counts_are_exact_in_very_many_groups(spark):
+    """99 packs in each of 40,000 station-days, and days without a valid one."""
+    rows = spark.range(40_000 * 99).select(
+        F.concat(F.lit("S"), F.floor(F.col("id") / 99)).alias("station_id"),
+        F.timestamp_micros(F.lit(0)).alias("created_at"),
+        F.concat(F.lit("P"), F.col("id")).alias("bms_id"),
+    )
+    assert packs.approx_distinct_packs_daily(rows).groupBy("packs").count().collect() == [(99, 40_000)]
+    assert [r.packs for r in packs.approx_distinct_packs_daily(rows.limit(3).withColumn("bms_id", F.lit("Unknown"))).collect()] == [0]
+
+
 def test_approx_quantiles_within_rank_bound(spark):
     h = read_table(spark, data_dir("sf0.01"), "telemetry_history")
     got = {(r.station_id, r.event_date): r for r in meter.approx_load_quantiles_daily(h).collect()}
