@@ -206,5 +206,5 @@ def collocations(
     # Products of three counts need more than 64 bits.
     scored = known.withColumn("score", F.expr("(cast(a as decimal(18)) * cast(n as decimal(18)) * 1000BD) div (cast(l as decimal(18)) * cast(r as decimal(18)))"))
     best = scored.groupBy("lang", "phrase").agg(F.min(F.struct("score", "cut", "a", "l", "r", "n")).alias("best")).select("lang", "phrase", "best.*")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")).cast("long")
     return best.withColumn("rank", rank).where(F.col("rank") <= top).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
