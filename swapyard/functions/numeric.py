@@ -1,4 +1,4 @@
-"""Rounding and unit conversion."""
+"""Rounding."""
 
 from __future__ import annotations
 
@@ -15,13 +15,3 @@ def round_half_up(col: Column, places: int) -> Column:
     """
     finite = col.isNotNull() & ~F.isnan(col) & (F.abs(col) != F.lit(float("inf")))
     return F.when(finite, F.round(col, places))
-
-
-def to_kilo(col: Column) -> Column:
-    """W to kW, Wh to kWh."""
-    return col / F.lit(1000.0)
-
-
-def seconds_to_hours(col: Column) -> Column:
-    """Seconds to hours."""
-    return col / F.lit(3600.0)

@@ -15,11 +15,6 @@ MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 
-def micros(ts: Column) -> Column:
-    """Epoch microseconds of a timestamp."""
-    return F.unix_micros(ts)
-
-
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
@@ -36,11 +31,6 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(float(MICROS_PER_SECOND))
 
 
-def time_bucket(ts: Column, bucket_s: int) -> Column:
-    """Index of the fixed-width time bucket holding ``ts`` (epoch aligned)."""
-    return F.floor(F.unix_micros(ts) / F.lit(bucket_s * MICROS_PER_SECOND))
-
-
 def to_utc_timestamp_literal(value) -> Column:
     """A timestamp literal from a ``datetime`` or ISO text.
 

@@ -112,8 +112,3 @@ def canonical_slot_address(topic: Column) -> tuple[Column, Column]:
         F.when(ok, F.get(parts, 2).try_cast("int")),
         F.when(ok, F.get(parts, 4).try_cast("int")),
     )
-
-
-def slot_topic(rack: Column, slot: Column) -> Column:
-    """Topic of a grid position."""
-    return F.format_string("SMN/DCU/%d/SLOT/%d", rack, slot)

@@ -10,11 +10,6 @@ from pyspark.sql import functions as F
 TIME_ORDER = ("created_at", "seq")
 
 
-def chronological(df: DataFrame, keys: Sequence[str] = ("station_id",), order: Sequence[str] = TIME_ORDER) -> DataFrame:
-    """Ascending time order per key; meant as the last step of a series."""
-    return df.orderBy(*keys, *order)
-
-
 def last_row(df: DataFrame, keys: Sequence[str], order: Sequence[str] = TIME_ORDER) -> DataFrame:
     """The newest row per key by ``order`` (whole rows, never merged).
 

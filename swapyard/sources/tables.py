@@ -26,16 +26,6 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.HISTORY).parquet(path)
 
 
-def read_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The station list."""
-    return read_table(spark, tables_dir, "stations")
-
-
-def read_slot_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The flat slot analytics readings."""
-    return read_table(spark, tables_dir, "slot_analytics")
-
-
 def distinct_copies(df: DataFrame, keys=("station_id", "seq")) -> DataFrame:
     """Keep one row of each group of copies.  Rows that agree on the key are
     whole copies of each other (a redelivered packet), so any one is kept."""
