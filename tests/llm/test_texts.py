@@ -162,3 +162,52 @@ def test_every_notice_is_found_at_any_place(spark):
     assert expected <= {(r.doc_id, r.notice) for r in found.collect()}
     own = {(i, notice) for i, notice in expected if ("short", notice) not in short}
     assert own <= {(r.doc_id, r.notice) for r in licenses(table).collect()}
+
+
+def test_changed_notices_and_mentions_of_other_licences(spark):
+    texts = {
+        "Licensed under the GNU General Public License, version 2. It cannot be combined with code under the GNU General Public License, version 3": {"GPL-2.0"},
+        "Permission is hereby granted, without charge, to any person obtaining a copy of this software and associated documentation files": {"MIT"},
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that these conditions are met": {"BSD"},
+        "Licensed under the permissive Apache License, Version 2.0": {"Apache-2.0"},
+        "The Apache License, Version 2.0 was published in 2004": set(),
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = defaultdict(set)
+    for row in licenses(docs).collect():
+        found[row.doc_id].add(row.license)
+    assert [found[i] for i in range(len(texts))] == list(texts.values())
+
+
+def test_licences_match_a_plain_scan(spark):
+    """Notices with words changed, added and left out, among their own words."""
+    rng = random.Random(5)
+    split = lambda text: [w for w in re.split(r"[\W_]+", text.lower()) if w]
+    joined = lambda own: {f"{a} {b}" for a, b in zip(own, own[1:])}
+    vocabulary = sorted({w for _, text in NOTICES for w in split(text)})
+    docs = [(0, None), (1, ""), (2, "license"), (3, "of the " * 3000)]
+    for i in range(4, 250):
+        own = []
+        for _ in range(rng.randint(1, 4)):
+            own += rng.choices(vocabulary, k=rng.randint(0, 12))
+            for word in split(rng.choice(NOTICES)[1]):
+                own += rng.choices([[word], [], [word, rng.choice(vocabulary)], [rng.choice(vocabulary)]], [40, 1, 1, 1])[0]
+        docs.append((i, rng.choice(["", "(", " "]) + " ".join(own)))
+    expected = {}
+    for name, notice in NOTICES:
+        pairs, needed = joined(split(notice)), set().union(*(joined(split(x)) for x in re.findall(r"\{(.*?)\}", notice)))
+        span = 1
+        while span < 1.25 * len(split(notice)):
+            span *= 2
+        for i, text in docs:
+            own = split(text or "")
+            placed = [f"{a} {b}" for a, b in zip(own, own[1:])]
+            for first in (p for p, pair in enumerate(placed) if pair in pairs):
+                window = set(placed[first : first + span + 1])
+                share = len(pairs & window) / len(pairs)
+                if share >= 0.8 and needed <= window:
+                    expected[i, name, notice] = max(expected.get((i, name, notice), (0, 0)), (share, first))
+    found = licenses(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert len(expected) > 200
+    assert {k: v[0] for k, v in expected.items()} == {(r.doc_id, r.license, r.notice): r.containment for r in found}
+    assert all(r.first_word >= expected[r.doc_id, r.license, r.notice][1] for r in found)
