@@ -9,7 +9,8 @@ from swapyard.llm.storage import stored
 
 #: Share of a host's rank that flows on over its links.
 DAMPING = 0.85
-ROUNDS = 12
+#: Share of the seeds' weight that may still be on its way at the end.
+TOLERANCE = 1e-3
 ALLOW, BLOCK = "allow", "block"
 
 
@@ -40,7 +41,7 @@ def host_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     links = pages.select(url_host(F.col(url_col)).alias("src"), F.explode_outer(hosts).alias("dst"))
     counted = stored(links.where("src != ''").groupBy("src", F.coalesce("dst", F.lit("")).alias("dst")).agg(F.count("*").alias("n")), "host-links")
     sites = counted.select("src").distinct()
-    above = sites.select(F.col("src").alias("sub"), F.explode(F.slice(parents(F.col("src")), 2, 100)).alias("dst"))
+    above = sites.select(F.col("src").alias("sub"), F.explode(F.slice(parents(F.col("src")), 2, F.size(F.split("src", r"\.")))).alias("dst"))
     above = above.join(sites.select(F.col("src").alias("dst")), "dst").groupBy("sub").agg(F.max_by("dst", F.length("dst")).alias("home"))
     inner = counted.join(above, counted.src == above["sub"], "left").select(
         "src", F.when(F.col("dst") == "", F.coalesce("home", "src")).otherwise(F.col("dst")).alias("dst"), "n"
@@ -48,27 +49,32 @@ def host_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     return inner.groupBy("src", "dst").agg(F.sum("n").alias("n"))
 
 
-def propagated(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, rounds: int = ROUNDS) -> DataFrame:
+def propagated(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
     """Personalised PageRank of every ``host`` for several ``kind`` of seeds
     at once, in the unit of the seeds' ``weight``.  ``links`` has ``kind``,
     ``src``, ``dst`` and ``n``; ``seeds`` has ``kind``, ``host`` and
     ``weight``.
 
-    In each round a host's rank is divided over its links by their number,
-    and the seeds get a share of ``1 - damping`` anew.  What is sent to a
-    host is summed in parts before it moves, so a host with very many links
-    is no single task.
+    In each round what reached a host in the round before flows on over its
+    links, divided by their number, and is added to the ranks on its way.
+    Rounds end when no more than ``tolerance`` of all weight can still arrive,
+    however long the chains of links are.  What is sent to a host is summed in
+    parts before it moves, so a host with very many links is no single task.
     """
     out = links.groupBy("kind", "src").agg(F.sum("n").alias("all"))
     shares = stored(links.join(out, ["kind", "src"]).select("kind", "src", "dst", (damping * F.col("n") / F.col("all")).alias("share")), "link-shares")
-    rank = seeds = stored(seeds.select("kind", "host", F.col("weight").cast("double").alias("rank")), "seeds")
-    back = seeds.withColumn("rank", (1 - damping) * F.col("rank"))
-    for done in range(1, rounds + 1):
-        sent = rank.withColumnRenamed("host", "src").join(shares, ["kind", "src"]).select("kind", F.col("dst").alias("host"), (F.col("rank") * F.col("share")).alias("rank"))
-        rank = sent.union(back).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
-        if done % 4 == 0:
-            rank = rank.checkpoint()
-    return rank
+    first = (1 - damping) * F.col("weight").cast("double")
+    rank = stored(seeds.select("kind", "host", first.alias("rank"), first.alias("flow")), "seeds")
+    left = whole = rank.agg(F.sum("flow")).first()[0] or 0.0
+    while left * damping > tolerance * whole:
+        for _ in range(4):
+            flow = (F.col("flow") * F.col("share")).alias("flow")
+            sent = rank.where("flow > 0").select("kind", F.col("host").alias("src"), "flow").join(shares, ["kind", "src"]).select("kind", F.col("dst").alias("host"), flow)
+            both = sent.select("kind", "host", F.col("flow").alias("rank"), "flow").union(rank.withColumn("flow", F.lit(0.0)))
+            rank = both.groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("flow").alias("flow"))
+        rank = rank.checkpoint()
+        left = rank.agg(F.sum("flow")).first()[0]
+    return rank.drop("flow")
 
 
 def page_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:

@@ -43,16 +43,18 @@ def test_a_crowded_first_turn_is_cut_into_trees(spark):
 
 
 def test_rank_matches_plain_iteration(spark):
-    edges = [("a", "b", 3), ("a", "c", 1), ("b", "a", 1), ("c", "c", 2)]
+    chain = [(f"h{i}", f"h{i + 1}", 1) for i in range(20)]
+    edges = [("a", "b", 3), ("a", "c", 1), ("b", "a", 1), ("c", "c", 2), ("b", "h0", 1), *chain]
     rank = {"a": 2.0}
-    for _ in range(12):
+    for _ in range(300):
         new = {"a": 0.15 * 2.0}
         for src, dst, n in edges:
             new[dst] = new.get(dst, 0) + 0.85 * rank.get(src, 0) * n / sum(m for s, _, m in edges if s == src)
         rank = new
     links = spark.createDataFrame([(True, *edge) for edge in edges], "kind boolean, src string, dst string, n long")
-    found = propagated(links, spark.createDataFrame([(True, "a", 2)], "kind boolean, host string, weight long")).collect()
-    assert {r.host: r["rank"] for r in found} == pytest.approx(rank)
+    found = propagated(links, spark.createDataFrame([(True, "a", 2)], "kind boolean, host string, weight long"), tolerance=1e-9).collect()
+    assert {r.host: r["rank"] for r in found} == pytest.approx(rank, rel=1e-6)
+    assert rank["h20"] > 0
 
 
 def test_rules_and_links_decide(spark):
