@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from swapyard.functions import json as J
 from swapyard.functions.time import MICROS_PER_DAY, date_literal, utc_date
 from swapyard.functions.topics import is_loose_slot, is_strict_slot, slot_address
+from swapyard.operators.ordering import with_rank
 from swapyard.operators.sequence import by_time, ordered_scan
 
 # A pack reports from one slot at a time, so no pack is a hot key: fixed
@@ -85,8 +86,7 @@ def valid_pack_ids(slot_analytics: DataFrame, day=None) -> DataFrame:
         F.min(F.struct("created_at", "seq")).alias("_f")
     )
     first = first.select("day", "bms_id", F.col("_f.created_at").alias("first_seen_at"), F.col("_f.seq").alias("first_seq"))
-    w = Window.partitionBy("day").orderBy("first_seen_at", "first_seq", "bms_id")
-    return first.withColumn("rank", F.row_number().over(w))
+    return with_rank(first, ["day"], ["first_seen_at", "first_seq", "bms_id"])
 
 
 def pack_timeline(slot_analytics: DataFrame, bms_id: str, day=None) -> DataFrame:

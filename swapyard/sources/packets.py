@@ -16,6 +16,9 @@ from swapyard.functions.topics import DEFAULT_SUBSCRIPTION, matches_subscription
 from swapyard.sources import schemas
 from swapyard.sources.tables import distinct_copies
 
+#: Bytes of landed files that a stream takes in one micro-batch.
+MAX_BYTES_PER_TRIGGER = 1 << 30
+
 REASONS = ("bad_utf8", "bad_json", "not_object")
 
 
@@ -25,18 +28,19 @@ def read_packets(
     topic_filter: str | None = DEFAULT_SUBSCRIPTION,
     streaming: bool = False,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int = MAX_BYTES_PER_TRIGGER,
 ) -> DataFrame:
     """Read landed packets with the declared schema and keep those under the
     subscribed topic filter (``None`` keeps every topic).
 
     In batch, copies of a packet are reduced to one row.  A stream leaves that
-    to its stateful consumer, which can do it with bounded state.
+    to its stateful consumer, which can do it with bounded state.  Its
+    micro-batches are bounded by the size of the files, whatever their number,
+    or by a number of files where one is given.
     """
     if streaming:
-        reader = spark.readStream.schema(schemas.PACKETS)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        df = reader.parquet(path)
+        bound = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", max_bytes_per_trigger)
+        df = spark.readStream.schema(schemas.PACKETS).option(*bound).parquet(path)
     else:
         df = spark.read.schema(schemas.PACKETS).parquet(path)
     if topic_filter is not None:

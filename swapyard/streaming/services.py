@@ -5,10 +5,10 @@ landing folder.
 ``{"processingTime": "10 seconds"}`` for a service, ``{"availableNow": True}``
 to process what has landed and stop.
 
-Each micro-batch takes at most ``max_files_per_trigger`` landed files
-(``MAX_FILES_PER_TRIGGER`` by default), so catching up on a backlog runs as
-many bounded micro-batches rather than one that holds a busy station's whole
-backlog in one task.
+Each micro-batch takes about a gigabyte of landed files, or at most
+``max_files_per_trigger`` files where that is given, so catching up on a
+backlog runs as many bounded micro-batches rather than one that holds a busy
+station's whole backlog in one task.
 """
 
 from __future__ import annotations
@@ -23,8 +23,6 @@ from swapyard.session import keep_state_on_disk, ship_to_executors
 from swapyard.sources.packets import read_packets
 from swapyard.streaming import jobs
 
-MAX_FILES_PER_TRIGGER = 64
-
 
 @dataclass
 class Folders:
@@ -50,7 +48,7 @@ def logger_ingest(
     folders: Folders,
     trigger: dict,
     max_gap_s: float = DEFAULT_MAX_GAP_S,
-    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
+    max_files_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
     """The logger: accepted packets with gated energy on meter payloads are
     appended to ``history`` (partitioned by ``event_date``); rejected packets
@@ -68,7 +66,7 @@ def logger_ingest(
 
 
 def combined_ingest(
-    spark: SparkSession, landing: str, folders: Folders, trigger: dict, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
+    spark: SparkSession, landing: str, folders: Folders, trigger: dict, max_files_per_trigger: int | None = None
 ) -> list[StreamingQuery]:
     """The second dashboard's ingest: history with uptime-based energy on
     meter payloads, the rejected packets with their reason, and the raw
@@ -87,7 +85,7 @@ def combined_ingest(
     return [history, rejected, live]
 
 
-def gated_energy_stream(spark, landing, folders: Folders, trigger, max_gap_s=DEFAULT_MAX_GAP_S, max_files_per_trigger=MAX_FILES_PER_TRIGGER):
+def gated_energy_stream(spark, landing, folders: Folders, trigger, max_gap_s=DEFAULT_MAX_GAP_S, max_files_per_trigger=None):
     """Gated energy per meter packet, appended to ``gated_energy``."""
     prepare(spark)
     packets = jobs.packet_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
@@ -98,7 +96,7 @@ def gated_energy_stream(spark, landing, folders: Folders, trigger, max_gap_s=DEF
     ]
 
 
-def uptime_energy_stream(spark, landing, folders: Folders, trigger, max_files_per_trigger=MAX_FILES_PER_TRIGGER):
+def uptime_energy_stream(spark, landing, folders: Folders, trigger, max_files_per_trigger=None):
     """Uptime-based energy per meter packet, appended to ``uptime_energy``."""
     prepare(spark)
     packets = jobs.packet_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
@@ -109,21 +107,21 @@ def uptime_energy_stream(spark, landing, folders: Folders, trigger, max_files_pe
     ]
 
 
-def live_state_stream(spark, landing, folders: Folders, trigger=None, max_files_per_trigger=MAX_FILES_PER_TRIGGER):
+def live_state_stream(spark, landing, folders: Folders, trigger=None, max_files_per_trigger=None):
     """The live state snapshot ``live_state``, written anew every 2 seconds by default."""
     prepare(spark)
     packets = jobs.packet_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
     return [jobs.start_live_state(packets, folders.out("live_state"), folders.checkpoint("live_state"), trigger)]
 
 
-def ingest_health_stream(spark, landing, folders: Folders, trigger, max_files_per_trigger=MAX_FILES_PER_TRIGGER):
+def ingest_health_stream(spark, landing, folders: Folders, trigger, max_files_per_trigger=None):
     """Per-station counter changes appended to ``ingest_counters``; the newest row per station is current."""
     prepare(spark)
     changes = jobs.ingest_counters(spark, landing, max_files_per_trigger=max_files_per_trigger)
     return [jobs.start_to_parquet(changes, folders.out("ingest_counters"), folders.checkpoint("ingest_counters"), trigger)]
 
 
-def packet_stall_alerts(spark, landing, folders: Folders, trigger=None, max_files_per_trigger=MAX_FILES_PER_TRIGGER):
+def packet_stall_alerts(spark, landing, folders: Folders, trigger=None, max_files_per_trigger=None):
     """The snapshot ``stall_alerts``: every station's stalls of 30 seconds or
     more, brought up to date every 30 seconds by default."""
     prepare(spark)
@@ -134,7 +132,7 @@ def packet_stall_alerts(spark, landing, folders: Folders, trigger=None, max_file
     return [started]
 
 
-def watchdog_stream(spark, landing, folders: Folders, trigger=None, interval_s=jobs.WATCHDOG_INTERVAL_S, max_files_per_trigger=MAX_FILES_PER_TRIGGER):
+def watchdog_stream(spark, landing, folders: Folders, trigger=None, interval_s=jobs.WATCHDOG_INTERVAL_S, max_files_per_trigger=None):
     """Watchdog reports appended to ``watchdog``, every 30 s of silence per station in service mode."""
     prepare(spark)
     catch_up = bool(trigger and (trigger.get("availableNow") or trigger.get("once")))

@@ -75,3 +75,19 @@ def test_approx_distinct_is_zero_without_valid_ids(spark):
     # Made-up readings whose ids are all placeholders.
     rows = [("Unknown", 1.0, 1.0, 1.0), ("", 1.0, 1.0, 1.0), (None, 1.0, 1.0, 1.0)]
     assert packs.approx_distinct_packs_daily(_analytics(spark, rows)).first().packs == 0
+
+
+def test_rank_over_ranges_equals_a_plain_sort(spark):
+    """One key with most rows, over several ranges; another key begins inside one."""
+    from swapyard.operators.ordering import with_rank
+
+    rows = [("busy", (i * 7919) % 5000) for i in range(5000)] + [("quiet", i) for i in (3, 1, 2)] + [(f"k{i}", 0) for i in range(50)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranked = with_rank(spark.createDataFrame(rows, "key string, at long"), ["key"], ["at"]).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(ranked) == len(rows)
+    for row in ranked:
+        assert row["rank"] == {"busy": row["at"] + 1, "quiet": row["at"]}.get(row["key"], 1)
+    assert with_rank(spark.createDataFrame([], "key string, at long"), ["key"], ["at"]).count() == 0

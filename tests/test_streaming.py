@@ -169,3 +169,17 @@ def test_packets_that_land_out_of_order_are_all_stored_once(spark, tmp_path):
     assert [r.seq for r in history] == [1, 2, 3, 5, 6, 7]
     assert ["sw_calculated_energy" in json.loads(r.payload) for r in history] == [True, False, False, True, False, True]
     assert [r.seq for r in spark.read.parquet(folders.out("quarantine")).collect()] == [4]
+
+
+def test_micro_batches_are_bounded_by_bytes(spark, tmp_path):
+    """Eight files of about one size, read in pairs."""
+    landing = str(tmp_path / "landing")
+    packets = read_packets(spark, os.path.join(data_dir("sf0.001"), "packets.parquet"), topic_filter=None).limit(800).cache()
+    for i in range(8):
+        packets.coalesce(1).write.parquet(f"{landing}/c{i}")
+    size = max(f.stat().st_size for f in (tmp_path / "landing").glob("c*/*.parquet"))
+    stream = read_packets(spark, f"{landing}/c*", topic_filter=None, streaming=True, max_bytes_per_trigger=2 * size + size // 2)
+    batches = []
+    query = stream.writeStream.foreachBatch(lambda batch, _: batches.append(batch.count())).trigger(**ONCE)
+    query.option("checkpointLocation", str(tmp_path / "checkpoint")).start().awaitTermination()
+    assert batches == [2 * packets.count()] * 4
