@@ -24,6 +24,9 @@ CHUNK = 1 << 21
 WORTH, SKIP = 5.0, 0.05
 #: Words beside a chain in which its passage may still go on.
 MARGIN = 32
+#: How far the count of equal words may fall behind where a passage is
+#: followed to its end, and how many more words one text may have there.
+DIP, AHEAD = 6, 3
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -223,18 +226,30 @@ def common(a: list[str], b: list[str]) -> int:
 
 def extended(a: list[str], b: list[str]) -> tuple[int, int, int]:
     """How far two texts go on alike from their beginning: words of each, and
-    equal ones.  One changed, added or missing word is passed over if three
-    equal ones follow."""
-    i = j = same = 0
-    while True:
-        while i < len(a) and j < len(b) and a[i] == b[j]:
-            i, j, same = i + 1, j + 1, same + 1
-        for x, y in ((1, 1), (1, 0), (0, 1)):
-            if len(next_a := a[i + x : i + x + 3]) == 3 and next_a == b[j + y : j + y + 3]:
-                i, j = i + x, j + y
-                break
-        else:
-            return i, j, same
+    equal ones.  An equal word counts 1, a changed, added or missing one -1;
+    the end is where the sum is highest.  It may fall by up to ``DIP`` on the
+    way, so changed words near the end of a passage do not cut it short."""
+    same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+    best = (0, same, same, same)
+    # Sum and equal words for each number of words that the second text is ahead.
+    row = {ahead: (-ahead, same) for ahead in range(AHEAD + 1)}
+    for i, word in enumerate(a[same:], same + 1):
+        new = {}
+        for ahead in range(max(-AHEAD, same - i), min(AHEAD, len(b) - i) + 1):
+            ways = []
+            if ahead in row:
+                equal = word == b[i + ahead - 1]
+                ways.append((row[ahead][0] + (1 if equal else -1), row[ahead][1] + equal))
+            for one in (row.get(ahead + 1), new.get(ahead - 1)):
+                if one:
+                    ways.append((one[0] - 1, one[1]))
+            if ways:
+                new[ahead] = max(ways)
+                best = max(best, (new[ahead][0], i, i + ahead, new[ahead][1]), key=lambda end: end[0])
+        row = new
+        if not row or max(row.values())[0] < best[0] - DIP:
+            break
+    return best[1:]
 
 
 def align(a: list[str], b: list[str], chain: list[tuple[int, int]]) -> tuple[int, int, int, int, float]:

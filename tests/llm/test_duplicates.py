@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from swapyard.llm.components import connected_components
 from swapyard.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from swapyard.llm.passages import align, chains, shared_passages
+from swapyard.llm.passages import align, chains, extended, shared_passages
 from swapyard.llm.simhash import PAIRED, drop_near_duplicates, near_duplicates, near_links
 
 DOCS = "doc_id long, text string, locator string"
@@ -172,3 +172,28 @@ def test_changed_passages(spark):
     found = shared_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in rows], "doc_id long, text string")).collect()
     missing = set(range(300)) - {r.other_id for r in found if r.doc_id == r.other_id + 1000}
     assert not missing
+
+
+def test_passages_changed_at_any_place(spark):
+    """Passages of 45 words, seven of them changed, at the ends too."""
+    rng = random.Random(9)
+    text = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    rows = []
+    for i in range(300):
+        passage = text(45)
+        changed = list(passage)
+        for at in rng.sample(range(45), 7):
+            changed[at] = "new"
+        rows += [(i, text(20) + passage + text(20)), (1000 + i, text(30) + changed + text(9))]
+    found = shared_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in rows], "doc_id long, text string")).collect()
+    assert len({r.other_id for r in found if r.doc_id == r.other_id + 1000}) >= 270
+
+
+def test_ends_of_passages():
+    same, other = list("abcdefgh"), list("ABCDEFGH")
+    assert extended(same, same) == (8, 8, 8)
+    assert extended(same, other) == (0, 0, 0) == extended([], same)
+    assert extended([*same, "x", "1", "2", "3", *other], [*same, "y", "1", "2", "3", "z"]) == (12, 12, 11)
+    assert extended([*same, "x", "1", "2"], [*same, "1", "2"]) == (11, 10, 10)
+    assert extended([*same, "1", "2"], [*same, "x", "1", "2"]) == (10, 11, 10)
+    assert extended([*same, "x", "1", "y", "2", "3", "4"], [*same, "z", "1", "z", "2", "3", "4"]) == (14, 14, 12)
