@@ -57,16 +57,23 @@ def propagated(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tol
 
     In each round what reached a host in the round before flows on over its
     links, divided by their number, and is added to the ranks on its way.
-    Rounds end when no more than ``tolerance`` of all weight can still arrive,
-    however long the chains of links are.  What is sent to a host is summed in
-    parts before it moves, so a host with very many links is no single task.
+    Most links of a host lead to itself; what they keep there is a geometric
+    series and added at once.  Rounds end when no more than ``tolerance`` of
+    all weight can still arrive, however long the chains of links are.  What
+    is sent to a host is summed in parts before it moves, so a host with very
+    many links is no single task.
     """
-    out = links.groupBy("kind", "src").agg(F.sum("n").alias("all"))
-    shares = stored(links.join(out, ["kind", "src"]).select("kind", "src", "dst", (damping * F.col("n") / F.col("all")).alias("share")), "link-shares")
-    first = (1 - damping) * F.col("weight").cast("double")
-    rank = stored(seeds.select("kind", "host", first.alias("rank"), first.alias("flow")), "seeds")
-    left = whole = rank.agg(F.sum("flow")).first()[0] or 0.0
-    while left * damping > tolerance * whole:
+    own = F.sum(F.when(F.col("src") == F.col("dst"), F.col("n")).otherwise(0))
+    out = stored(links.groupBy("kind", "src").agg(F.sum("n").alias("all"), (1 / (1 - damping * own / F.sum("n"))).alias("visits")), "link-counts")
+    visits = out.select("kind", F.col("src").alias("host"), "visits")
+    again = F.coalesce("visits", F.lit(1.0))
+    sent = links.where("src != dst").join(out.drop("visits"), ["kind", "src"]).withColumnRenamed("dst", "host").join(visits, ["kind", "host"], "left")
+    shares = stored(sent.select("kind", "src", F.col("host").alias("dst"), (damping * F.col("n") / F.col("all") * again).alias("share")), "link-shares")
+    first = (1 - damping) * F.col("weight").cast("double") * again
+    rank = stored(seeds.join(visits, ["kind", "host"], "left").select("kind", "host", "weight", first.alias("rank"), first.alias("flow")), "seeds")
+    left, whole = rank.agg(F.coalesce(F.sum("flow"), F.lit(0.0)), F.coalesce(F.sum("weight"), F.lit(0))).first()
+    rank = rank.drop("weight")
+    while left * damping / (1 - damping) > tolerance * whole:
         for _ in range(4):
             flow = (F.col("flow") * F.col("share")).alias("flow")
             sent = rank.where("flow > 0").select("kind", F.col("host").alias("src"), "flow").join(shares, ["kind", "src"]).select("kind", F.col("dst").alias("host"), flow)
