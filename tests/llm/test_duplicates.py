@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from swapyard.llm.components import connected_components
 from swapyard.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from swapyard.llm.passages import align, chains, extended, shared_passages
-from swapyard.llm.simhash import PAIRED, drop_near_duplicates, near_duplicates, near_links
+from swapyard.llm.simhash import PAIRED, _shared_variants, drop_near_duplicates, near_duplicates, near_links
 
 DOCS = "doc_id long, text string, locator string"
 
@@ -107,6 +107,15 @@ def test_crowded_buckets_lose_no_link(spark):
     assert {n: found.get(n, n) for n in near} == expected
 
 
+def test_variants_are_not_sent_through_the_driver(spark):
+    prints = spark.createDataFrame([(i,) for i in range(300)], "fingerprint long")
+    members = _shared_variants(prints)
+    assert members.where("n < 2").isEmpty()
+    assert members.collect()
+    plan = members._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_one_near_duplicate_stays(spark):
     left = drop_near_duplicates(odd_docs(spark))
     assert left.columns == ["doc_id", "text", "locator"]
