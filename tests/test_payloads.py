@@ -64,6 +64,11 @@ def test_decode_reasons(spark):
         (b'{"a":1}] x', "bad_json"),
         (b'{"a":1}} x', "bad_json"),
         (b'{"a":1},"b":2}', "bad_json"),
+        (b'{"a":1},{"b":2}', "bad_json"),
+        (b'{"a":1},', "bad_json"),
+        (b'{"a":[1,{"b":"]"}]}', None),
+        (b'{"a":[1]}] x', "bad_json"),
+        (b"  ", "bad_json"),
         (b"", "bad_json"),
         (None, "bad_json"),
         (b'{"a":NaN}', "bad_json"),
