@@ -87,3 +87,12 @@ def test_decode_reasons(spark):
         assert r == reason, (value, r)
         assert accepted == (reason is None)
         assert (payload is not None) == (reason is None)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_setting_keys_parses_a_payload_once(spark):
+    payloads = spark.createDataFrame([('{"a":1}',)], "payload string")
+    assert _plan(payloads.select(J.set_keys(F.col("payload"), {"b": F.lit(2.0)}))).count("from_json") == 1
