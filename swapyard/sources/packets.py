@@ -87,9 +87,15 @@ def decoded_columns(decoded: DataFrame) -> DataFrame:
     return decoded.select("station_id", "seq", "received_at", "topic", "accepted", "reason", "payload")
 
 
+def accepted_packets(decoded: DataFrame) -> DataFrame:
+    """The accepted packets of a decoded frame.  Their payload is taken from
+    the bytes as it is, so they are not checked again for it."""
+    return decoded.filter(F.col("accepted")).withColumn("payload", F.col("value").cast("string"))
+
+
 def split_decoded(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected) halves of a decoded frame."""
-    return decoded.filter(F.col("accepted")), decoded.filter(~F.col("accepted"))
+    return accepted_packets(decoded), decoded.filter(~F.col("accepted"))
 
 
 def quarantine_rows(rejected: DataFrame) -> DataFrame:

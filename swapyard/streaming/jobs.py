@@ -31,7 +31,7 @@ from swapyard.functions.topics import (
 )
 from swapyard.operators import stalls
 from swapyard.operators.energy import DEFAULT_MAX_GAP_S, WUS_PER_KWH
-from swapyard.sources.packets import read_packets, rejection_reason
+from swapyard.sources.packets import accepted_packets, decode_packets, read_packets
 from swapyard.streaming import folds
 from swapyard.streaming.copies import once
 from swapyard.streaming.snapshots import Snapshot
@@ -46,13 +46,7 @@ def packet_stream(
     """Decoded packet stream: the packet columns plus ``t_us`` (receipt time
     in epoch microseconds), ``reason``, ``accepted`` and ``payload``."""
     s = read_packets(spark, landing, topic_filter=topic_filter, streaming=True, max_files_per_trigger=max_files_per_trigger)
-    reason = rejection_reason(F.col("value"))
-    return (
-        s.withColumn("t_us", F.unix_micros(F.col("received_at")))
-        .withColumn("reason", reason)
-        .withColumn("accepted", F.col("reason").isNull())
-        .withColumn("payload", F.when(F.col("accepted"), F.col("value").cast("string")))
-    )
+    return decode_packets(s.withColumn("t_us", F.unix_micros(F.col("received_at"))))
 
 
 def other_history(accepted: DataFrame) -> DataFrame:
@@ -118,7 +112,7 @@ def with_gated_energy(accepted: DataFrame, max_gap_s: float = DEFAULT_MAX_GAP_S)
 def gated_energy_stream(packets: DataFrame, max_gap_s: float = DEFAULT_MAX_GAP_S) -> DataFrame:
     """Per meter packet: ``station_id, seq, received_at, late, sw_kwh,
     energy_difference``."""
-    meter = packets.filter(F.col("accepted") & is_meter(F.col("topic")))
+    meter = accepted_packets(packets.filter(is_meter(F.col("topic"))))
     out = with_gated_energy(meter, max_gap_s)
     return out.select("station_id", "seq", "received_at", "late", "sw_kwh", "energy_difference")
 
@@ -126,8 +120,8 @@ def gated_energy_stream(packets: DataFrame, max_gap_s: float = DEFAULT_MAX_GAP_S
 def logger_history(packets: DataFrame, max_gap_s: float = DEFAULT_MAX_GAP_S) -> DataFrame:
     """History rows of accepted packets; meter payloads carry the gated
     ``sw_calculated_energy`` and ``energy_difference`` (absent where NULL)."""
-    accepted, meter = packets.filter(F.col("accepted")), is_meter(F.col("topic"))
-    out = with_gated_energy(accepted.filter(meter), max_gap_s)
+    meter = is_meter(F.col("topic"))
+    out = with_gated_energy(accepted_packets(packets.filter(meter)), max_gap_s)
     rewritten = J.set_keys(
         F.col("payload"), {"sw_calculated_energy": F.col("sw_kwh"), "energy_difference": F.col("energy_difference")}
     )
@@ -138,7 +132,7 @@ def logger_history(packets: DataFrame, max_gap_s: float = DEFAULT_MAX_GAP_S) ->
         "topic",
         F.when(F.col("is_meter"), rewritten).otherwise(F.col("payload")).alias("payload"),
         utc_date(F.col("received_at")).alias("event_date"),
-    ).unionByName(other_history(accepted.filter(~meter)))
+    ).unionByName(other_history(accepted_packets(packets.filter(~meter))))
 
 
 # Rejected packets ----------------------------------------------------------------
@@ -195,15 +189,15 @@ def with_uptime_energy(accepted: DataFrame) -> DataFrame:
 def uptime_energy_stream(packets: DataFrame) -> DataFrame:
     """Per meter packet: ``station_id, seq, received_at, uptime_s, kwh``."""
     topic = F.col("topic")
-    out = with_uptime_energy(packets.filter(F.col("accepted") & (is_meter(topic) | is_heartbeat(topic))))
+    out = with_uptime_energy(accepted_packets(packets.filter(is_meter(topic) | is_heartbeat(topic))))
     return out.filter(F.col("is_meter")).select("station_id", "seq", "received_at", "uptime_s", "kwh")
 
 
 def combined_history(packets: DataFrame) -> DataFrame:
     """History rows of the second dashboard's ingest: meter payloads carry
     ``sw_calculated_energy`` = kW x uptime hours; other rows unchanged."""
-    accepted, folded = packets.filter(F.col("accepted")), is_meter(F.col("topic")) | is_heartbeat(F.col("topic"))
-    enriched = with_uptime_energy(accepted.filter(folded))
+    folded = is_meter(F.col("topic")) | is_heartbeat(F.col("topic"))
+    enriched = with_uptime_energy(accepted_packets(packets.filter(folded)))
     rewritten = J.set_keys(F.col("payload"), {"sw_calculated_energy": F.col("kwh")})
     return enriched.select(
         "station_id",
@@ -212,7 +206,7 @@ def combined_history(packets: DataFrame) -> DataFrame:
         "topic",
         F.when(F.col("is_meter"), rewritten).otherwise(F.col("payload")).alias("payload"),
         utc_date(F.col("received_at")).alias("event_date"),
-    ).unionByName(other_history(accepted.filter(~folded)))
+    ).unionByName(other_history(accepted_packets(packets.filter(~folded))))
 
 
 # Live state ----------------------------------------------------------------------
@@ -223,13 +217,13 @@ def live_state(packets: DataFrame) -> DataFrame:
     the heartbeat, and each parsed slot address."""
     topic = F.col("topic")
     rack, slot = slot_address(topic)
-    accepted = packets.filter(F.col("accepted")).withColumn("_rack", rack).withColumn("_slot", slot)
+    placed = packets.withColumn("_rack", rack).withColumn("_slot", slot)
     entity = (
         F.when(is_meter(topic), F.lit("meter"))
         .when(is_heartbeat(topic), F.lit("heartbeat"))
         .when(is_loose_slot(topic) & F.col("_rack").isNotNull() & F.col("_slot").isNotNull(), F.lit("slot"))
     )
-    rows = accepted.withColumn("entity", entity).filter(F.col("entity").isNotNull())
+    rows = accepted_packets(placed.withColumn("entity", entity).filter(F.col("entity").isNotNull()))
     is_slot = F.col("entity") == "slot"
     rows = rows.withColumn("dcu_id", F.when(is_slot, F.col("_rack"))).withColumn("slot_id", F.when(is_slot, F.col("_slot")))
     agg = rows.groupBy("station_id", "entity", "dcu_id", "slot_id").agg(

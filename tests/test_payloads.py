@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from swapyard.functions import json as J
-from swapyard.sources.packets import decode_packets
+from swapyard.sources.packets import decode_packets, split_decoded
 from tests.conftest import packets_df
 
 
@@ -93,6 +93,12 @@ def _plan(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_accepted_packets_are_checked_once(spark):
+    packets = packets_df(spark, [(0, "SMN/EDU", b'{"a":1}')])
+    once = _plan(decode_packets(packets).select("reason")).count("parseJson")
+    assert once and _plan(split_decoded(decode_packets(packets))[0].select("payload")).count("parseJson") == once
+
+
 def test_setting_keys_parses_a_payload_once(spark):
     payloads = spark.createDataFrame([('{"a":1}',)], "payload string")
     assert _plan(payloads.select(J.set_keys(F.col("payload"), {"b": F.lit(2.0)}))).count("from_json") == 1
