@@ -60,7 +60,9 @@ class Archive:
     def merge_packets(self, packets: DataFrame) -> None:
         """Merge landed packets, copies and late ones too.  Those that do not
         decode go to ``quarantine`` below the archive, each once."""
-        accepted, rejected = split_decoded(decode_packets(packets.dropDuplicates(KEY)))
+        # Packets are checked once and stored with the outcome, which both halves read.
+        landed = decode_packets(packets.dropDuplicates(KEY)).drop("payload")
+        accepted, rejected = split_decoded(self._stored(landed, f"{self.root}/merges/landed-{uuid.uuid4().hex}"))
         rejected, quarantine = quarantine_rows(rejected), Snapshot(self.spark, f"{self.root}/quarantine")
         known = quarantine.read()
         if known is not None:

@@ -67,3 +67,13 @@ def test_only_changed_days_are_written(spark, tmp_path):
     third = archive.day_folders()
     assert [a == b for a, b in zip(second.values(), third.values())] == [True, False, True]
     assert archive.read(list(third)[:1]).count() == 3
+
+
+def test_landed_packets_are_checked_once(spark, tmp_path, monkeypatch):
+    merged = []
+    monkeypatch.setattr(Archive, "merge", lambda self, rows: merged.append(rows))
+    root = str(tmp_path / "once")
+    Archive(spark, root).merge_packets(packets_df(spark, [(0, "SMN/EDU", b'{"p_total":1}'), (1, "SMN/EDU", b"x")]))
+    assert merged[0].count() == 1
+    # The history rows come from the packets that were stored with their outcome.
+    assert merged[0].inputFiles() and all(root in file for file in merged[0].inputFiles())
