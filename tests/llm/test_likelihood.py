@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 import re
 from collections import Counter
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from swapyard.llm import likelihood, words
 from swapyard.llm.likelihood import DISCOUNTED, discounts, likelihoods
+from swapyard.llm.storage import stored
 
 DOCS = "doc_id long, text string, learned boolean, shard string"
 
@@ -88,3 +91,19 @@ def test_nothing_to_learn_from(spark):
     assert likelihoods(spark.createDataFrame([], DOCS), F.lit(True)).collect() == []
     row = likelihoods(spark.createDataFrame([(1, "a b", None, None)], DOCS), F.lit(None).cast("boolean")).first()
     assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score, row.score) == (3, 0, 0, 0, 0)
+
+
+def test_stored_shards_are_smaller_than_their_texts(spark, monkeypatch):
+    sizes = {}
+
+    def measured(df, name, **options):
+        out = stored(df, name, **options)
+        sizes[name] = sum(os.path.getsize(urlparse(file).path) for file in out.inputFiles())
+        return out
+
+    monkeypatch.setattr(likelihood, "stored", measured)
+    some = random.Random(1)
+    texts = [" ".join(f"w{some.randrange(5000)}" for _ in range(2000)) for _ in range(50)]
+    docs = spark.createDataFrame([(i, text, True, "x") for i, text in enumerate(texts)], DOCS).coalesce(1)
+    assert likelihoods(docs, F.col("learned")).count() == len(texts)
+    assert sizes["text-shards"] < sum(map(len, texts))
