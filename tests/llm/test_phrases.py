@@ -8,7 +8,9 @@ from collections import Counter
 
 import pyarrow as pa
 
+from swapyard.llm import phrases
 from swapyard.llm.phrases import BREAKS, SPACES, collocations, frequent_phrases
+from swapyard.llm.storage import stored
 from swapyard.llm.words import Words, byte_table
 
 DOCS = "doc_id long, text string, lang string, words int, n string"
@@ -70,6 +72,16 @@ def test_frequent_phrases_are_counted_whole(spark):
         assert {r.lang: r.words for r in totals.collect()} == dict(words)
 
 
+def test_the_longest_phrases_cause_no_further_scan(spark, monkeypatch):
+    names = []
+    monkeypatch.setattr(phrases, "stored", lambda df, name: names.append(name) or stored(df, name))
+    rows = [(i, "new york", "en", 1, "x") for i in range(100)]
+    found, _ = frequent_phrases(spark.createDataFrame(rows, DOCS), 10, 2)
+    assert {r.phrase: r.n for r in found.collect()} == {"new": 100, "york": 100, "new york": 100}
+    # Two shards: both words are frequent after the first scan, and pairs are counted in the next two.
+    assert names.count("phrases") == 3
+
+
 def test_collocations_equal_a_plain_version(spark):
     rows = [*made_up(300, 5)]
     found = {tuple(row) for row in collocations(spark.createDataFrame(rows, DOCS), 5, 5, 25).collect()}
