@@ -7,13 +7,14 @@ import random
 import re
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from swapyard.llm.components import connected_components
 from swapyard.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from swapyard.llm.passages import align, chains, extended, shared_passages
+from swapyard.llm.passages import FREQUENT, SEED, align, chains, common, extended, most_equal, seed_links, shared_passages, word_codes
 from swapyard.llm.simhash import PAIRED, _shared_variants, drop_near_duplicates, near_duplicates, near_links
 
 DOCS = "doc_id long, text string, locator string"
@@ -157,6 +158,39 @@ def test_whole_passages_beside_earlier_parts_of_them(spark):
     assert [(r.doc_id, r.start, r.end, r.other_id, r.other_start, r.other_end) for r in found] == [(4, 0, 60, 3, 50, 110)]
 
 
+def test_seeds_lead_to_their_first_document(spark):
+    """Also those that stand at too many places for one group."""
+    rng = random.Random(10)
+    often = "so it goes on and on"
+    texts = {i: " ".join([often, *(f"w{rng.randrange(4)}" for _ in range(12)), often]) for i in range(FREQUENT)} | {900: "x " * 3 * FREQUENT, 901: "a b"}
+    places = {}
+    for i, text in texts.items():
+        words = text.split()
+        for at in range(len(words) - SEED + 1):
+            places.setdefault(tuple(words[at : at + SEED]), []).append((i, at))
+    expected = [(*place, *min(found)) for found in places.values() if len({i for i, _ in found}) > 1 for place in found]
+    found = seed_links(word_codes(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))).collect()
+    assert sorted((r.doc_id, r.place, r.other_id, r.other_place) for r in found) == sorted(expected)
+
+
+def test_no_alignment_has_more_equal_words_than_expected():
+    """In texts that go on for at most ``MARGIN`` words beside the chain."""
+    rng = random.Random(11)
+    for _ in range(300):
+        a = [rng.randrange(9) for _ in range(50)]
+        b = [x for x in a if rng.random() < 0.9]
+        at = next(((i, j) for i in range(15, 30) for j in range(15, 30) if a[i : i + SEED] == b[j : j + SEED]), None)
+        if at:
+            start, end, other_start, other_end, same = align(a, b, [at])
+            chain, one, other = (pa.array([x]) for x in ([{"a": at[0], "b": at[1]}], {"from": 0, "words": a}, {"from": 0, "words": b}))
+            assert most_equal(chain, one, other)[0] >= round(same * max(end - start, other_end - other_start))
+
+
+def test_common_words_in_order():
+    assert common(list("abcab"), list("xbacb")) == 3 == common(list("xbacb"), list("abcab"))
+    assert common([], list("ab")) == 0 == common(list("ab"), []) == common(list("ab"), list("cd"))
+
+
 def test_passage_twice_in_one_document(spark):
     rng = random.Random(7)
     text = lambda n: [f"w{rng.randrange(3000)}" for _ in range(n)]
